@@ -1,0 +1,89 @@
+"""Parquet tables that a stream writes exactly once per batch.
+
+Spark may repeat a batch after a failure. Each batch is stored under its number, so a repeat
+takes the place of the first try, and reads can ask for the table as it was ``before`` a batch.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rankroute.sources.snapshots import Snapshots
+
+# An upsert table is rewritten whole once this many batches of changes have piled up.
+COMPACT_EVERY = 16
+
+
+def _paths_before(snapshots: Snapshots, batch: int | None) -> dict[int, str]:
+    return {n: path for n, path in snapshots.complete().items() if batch is None or n < batch}
+
+
+class AppendTable:
+    """All rows of all batches."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
+        self._spark, self._schema = spark, StructType.fromDDL(schema)
+        self._batches = Snapshots(spark, folder, "batch")
+
+    def append(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Store the rows of a batch and return their scan."""
+        return self._batches.write(batch, rows.to(self._schema))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        paths = _paths_before(self._batches, before).values()
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+
+class UpsertTable:
+    """One row per key. A batch writes only the rows that it changes, and reads merge them.
+
+    The row with the highest ``precedence`` columns wins, and then the one of the later batch.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        precedence: Sequence[str] = (),
+        compact_every: int = COMPACT_EVERY,
+    ):
+        self._spark, self._schema = spark, StructType.fromDDL(f"{schema}, _batch LONG")
+        self._keys, self._precedence, self._compact_every = keys, precedence, compact_every
+        self._changes = Snapshots(spark, folder, "batch")
+        self._compacted = Snapshots(spark, folder, "through")
+
+    def upsert(self, batch: int, rows: DataFrame) -> None:
+        """Store the changes of a batch, which must hold each key at most once."""
+        self._changes.write(batch, rows.withColumn("_batch", F.lit(batch)).to(self._schema))
+        paths = self._paths(before=batch + 1)
+        if len(paths) > self._compact_every:
+            self._compacted.write(batch, self._merge(paths))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows. Filters on the keys reach the scan."""
+        return self._merge(self._paths(before)).drop("_batch")
+
+    def is_new(self) -> bool:
+        """Whether nothing has been stored yet."""
+        return not self._paths(before=None)
+
+    def _paths(self, before: int | None) -> list[str]:
+        compacted = _paths_before(self._compacted, before)
+        changes = _paths_before(self._changes, before)
+        if not compacted:
+            return list(changes.values())
+        through = max(compacted)
+        return [compacted[through], *(path for n, path in changes.items() if n > through)]
+
+    def _merge(self, paths: list[str]) -> DataFrame:
+        rows = self._spark.read.schema(self._schema).parquet(*paths)
+        if len(paths) <= 1:
+            return rows
+        values = [name for name in rows.columns if name not in self._keys]
+        winner = F.max_by(F.struct(*values), F.struct(*self._precedence, "_batch")).alias("winner")
+        merged = rows.groupBy(*self._keys).agg(winner).select(*self._keys, "winner.*")
+        return merged.select(*rows.columns)
