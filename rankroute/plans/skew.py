@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -43,22 +44,21 @@ class HotKeys:
         partitions, floor = SHUFFLE_PARTITIONS.of(spark), HOT_KEY_ROWS.of(spark)
         observation = Observation()
         largest = (
-            counts.observe(observation, F.expr("coalesce(sum(n_rows), 0) AS total"))
-            .where(f"n_rows > {floor}")
+            counts.observe(observation, F.expr("sum(n_rows) AS total"))
             .orderBy(F.desc("n_rows"))
             .limit(partitions)
-            .collect()
+            .toArrow()
         )
-        total = observation.get["total"]
+        total = observation.get["total"] if largest.num_rows else 0
         fair_share = max(floor, total // partitions)
-        hot = [row for row in largest if row.n_rows > fair_share]
-        if not hot:
+        hot = largest.filter(pc.field("n_rows") > fair_share)
+        if not hot.num_rows:
             return cls(tuple(keys), None, total)
-        sizes = spark.createDataFrame(hot, counts.schema).selectExpr(
+        sizes = spark.createDataFrame(hot).selectExpr(
             *(f"{key} AS _hot_{key}" for key in keys),
             f"int(ceil(n_rows * {SLICES_PER_PARTITION} / {fair_share})) AS _slices",
         )
-        return cls(tuple(keys), spark.createDataFrame(sizes.toArrow()), total)
+        return cls(tuple(keys), sizes, total)
 
     def __bool__(self) -> bool:
         return self.sizes is not None

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +17,11 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def text_of(folder: str | Path) -> str:
+    """The text files of a folder, joined in name order."""
+    return "".join(part.read_text() for part in sorted(Path(folder).glob("part-*")))
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [value for value in row if not isinstance(value, float)]
     return repr(exact), [value for value in row if isinstance(value, float)]
