@@ -5,9 +5,9 @@ from rankroute.jobs.runs import PathRun, RankRun
 from rankroute.jobs.text_jobs import run_paths_job, run_rank_job
 from rankroute.operators.graph import (
     adjacency,
-    adjacency_blocks,
     dangling_vertices,
     degrees,
+    join_blocks,
     out_degrees,
     vertex_count,
     vertices,
@@ -31,6 +31,7 @@ from rankroute.operators.ranking import (
     rank_contributions,
     ranks_above,
 )
+from rankroute.plans.scratch import scratch_scope
 from rankroute.session import build_session
 from rankroute.sources.edge_text import read_unweighted_edges, read_weighted_edges, write_edges
 from rankroute.sources.result_text import (
@@ -48,7 +49,6 @@ __all__ = [
     "PathRun",
     "RankRun",
     "adjacency",
-    "adjacency_blocks",
     "bounded_shortest_paths",
     "build_session",
     "converged_pagerank",
@@ -57,6 +57,7 @@ __all__ = [
     "degrees",
     "init_distances",
     "init_ranks",
+    "join_blocks",
     "order_by_id",
     "out_degrees",
     "pagerank",
@@ -72,6 +73,7 @@ __all__ = [
     "relax_edges",
     "run_paths_job",
     "run_rank_job",
+    "scratch_scope",
     "shortest_path_step",
     "shortest_paths",
     "snapshot_state",

@@ -84,9 +84,10 @@ class LinkHistory:
 
     def propose(self, weights: Mapping[str, float], count: int) -> DataFrame:
         """``(src, position, dst, score)``: the ``count`` best new targets of each linking page."""
-        back = self.known.selectExpr("dst AS src", "src AS dst").join(self.known, _PAIR, "left_anti")
+        back = self.known.selectExpr("dst AS src", "src AS dst")
         candidates = materialize(
-            back.unionByName(self._most_linked_open(["site"], count))
+            back.join(self.known, _PAIR, "left_anti")
+            .unionByName(self._most_linked_open(["site"], count))
             .unionByName(self._most_linked_open([], count))
             .distinct()
         )

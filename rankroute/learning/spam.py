@@ -36,7 +36,7 @@ def link_features(edges: DataFrame, trusted: DataFrame) -> DataFrame:
             "log1p(out_degree) AS log_out",
             "log1p(in_degree) AS log_in",
             f"ln(rank + {RANK_FLOOR}) AS log_rank",
-            f"ln(trust + {RANK_FLOOR}) AS log_trust",
+            f"ln(rank_trusted + {RANK_FLOOR}) AS log_trust",
             "coalesce(1 / (hops + 1), 0) AS nearness",
             "double(out_degree = 0) AS dangling",
             "double(in_degree = 0) AS unlinked",
@@ -60,19 +60,12 @@ def link_features(edges: DataFrame, trusted: DataFrame) -> DataFrame:
 
 def _rank_and_trust(edges: DataFrame, trusted: DataFrame) -> DataFrame:
     """Damped ranks with jumps to any vertex, and with jumps to the trusted ones only."""
+    seeds = trusted.selectExpr("source_id AS id", "true AS trusted").distinct()
     with RankGraph(edges) as graph:
-        seeds, figures = measure(
-            graph.vertices.join(trusted.selectExpr("source_id AS id"), "id", "left_semi"),
-            n="count(*)",
-        )
-
-        def settle(start: DataFrame) -> DataFrame:
-            jumps = start.withColumn("rank", F.col("rank") * ALPHA)
-            return graph.iterate(start, RANK_ITERATIONS, jumps, ALPHA)
-
-        rank = settle(graph.uniform(graph.size))
-        trust = settle(seeds.select("id", F.lit(graph.size / max(figures["n"], 1)).alias("rank")))
-    return rank.join(trust.withColumnRenamed("rank", "trust"), "id", "left").fillna({"trust": 0.0})
+        marked, figures = measure(graph.vertices.join(seeds, "id", "left"), n="count(trusted)")
+        trust = graph.size / max(figures["n"], 1)
+        start = marked.selectExpr("id", "1D AS rank", f"if(trusted, {trust}D, 0) AS rank_trusted")
+        return graph.iterate(start, RANK_ITERATIONS, ALPHA)
 
 
 def spam_scores(features: DataFrame, labels: DataFrame) -> DataFrame:

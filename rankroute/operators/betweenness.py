@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankroute.operators.graph import cheapest_edges, vertices
-from rankroute.operators.multi_source import distances_from
+from rankroute.operators.multi_source import distances_from, last_edges
 from rankroute.plans.edge_index import EdgeIndex
 from rankroute.plans.scratch import materialize, measure
-from rankroute.plans.skew import lookup_join, many_to_many_join
 from rankroute.settings import FUSED_ITERATIONS
 
 
@@ -20,19 +19,19 @@ def betweenness(edges: DataFrame, sources: DataFrame) -> DataFrame:
     by its fraction. Routes are counted but never listed, so ties cost nothing extra.
     """
     edges = materialize(cheapest_edges(edges))
-    best = distances_from(edges, sources, ties=["hops"])
-    on_routes, figures = measure(_edges_on_best_routes(edges, best), depth="coalesce(max(hops), 0)")
+    best = distances_from(edges, sources, with_hops=True)
+    on_routes, figures = measure(last_edges(edges, best), depth="coalesce(max(hops), 0)")
     depth = figures["depth"]
 
     routes = _sum_by_level(
-        on_routes.select("source_id", "src", "dst"),
+        on_routes.selectExpr("source_id", "prev AS src", "id AS dst"),
         best.selectExpr("source_id", "id", "hops AS level", "if(hops = 0, 1D, 0D) AS own"),
         depth,
     )
     # Each target hands 1 / (its routes) back along every route. What a vertex receives, times
     # the routes that lead to it, is the sum of the fractions of routes that pass it.
     credit = _sum_by_level(
-        on_routes.selectExpr("source_id", "dst AS src", "src AS dst"),
+        on_routes.selectExpr("source_id", "id AS src", "prev AS dst"),
         routes.selectExpr(
             "source_id", "id", f"{depth} - level AS level", "1 / (own + received) AS own"
         ),
@@ -46,15 +45,6 @@ def betweenness(edges: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
-def _edges_on_best_routes(edges: DataFrame, best: DataFrame) -> DataFrame:
-    before = best.selectExpr("source_id", "id AS src", "distance AS before", "hops + 1 AS hops")
-    offers = many_to_many_join(edges, before, ["src"]).selectExpr(
-        "source_id", "src", "dst", "before + weight AS distance", "hops"
-    )
-    keys = ["source_id", "dst", "distance", "hops"]
-    return lookup_join(offers, best.withColumnRenamed("id", "dst"), keys, "left_semi")
-
-
 def _sum_by_level(edges: DataFrame, amounts: DataFrame, depth: int) -> DataFrame:
     """Add ``received`` to ``amounts``, as each level passes all it holds along every edge.
 
@@ -77,13 +67,14 @@ def _sum_by_level(edges: DataFrame, amounts: DataFrame, depth: int) -> DataFrame
 
 
 def _pass_on(index: EdgeIndex, state: DataFrame) -> DataFrame:
+    arriving = "sum(if(moved, own + received, 0))"
     return (
         index.spread(state, "level = turn")
         .groupBy("source_id", F.expr("if(moved, dst, id) AS id"))
         .agg(
             F.expr("max(level) AS level"),
             F.expr("max(if(moved, NULL, own)) AS own"),
-            F.expr("max(if(moved, NULL, received)) + sum(if(moved, own + received, 0)) AS received"),
+            F.expr(f"max(if(moved, NULL, received)) + {arriving} AS received"),
             F.expr("max(turn) + 1 AS turn"),
         )
     )

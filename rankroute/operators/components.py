@@ -30,7 +30,8 @@ def weak_components(edges: DataFrame) -> DataFrame:
     while True:
         with EdgeIndex.of(_free(both_directions(edges).drop("forward"))) as index:
             search = Search(index, ties=())
-            progress = search.advance(search.start(_labelled(index.senders())), HOPS_PER_CONTRACTION)
+            start = search.start(_labelled(index.senders()))
+            progress = search.advance(start, HOPS_PER_CONTRACTION)
         phases.append(progress.state.selectExpr("id", "distance AS label"))
         if not progress.improved:
             break

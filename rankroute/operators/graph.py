@@ -13,7 +13,8 @@ from rankroute.plans.numbering import with_position
 from rankroute.plans.scratch import materialize
 from rankroute.plans.skew import lookup_join
 
-BLOCK_SIZE = 256
+# An adjacency list continues in a further row after this many neighbours.
+BLOCK_SIZE = 1024
 
 
 def links(edges: DataFrame, *keep: str) -> DataFrame:
@@ -119,7 +120,8 @@ def graph_summary(edges: DataFrame) -> DataFrame:
         "n_unlinked": "count_if(n_in = 0)",
         "max_out_degree": "max(n_out) FILTER (WHERE id IS NOT NULL)",
     }
-    return per_vertex.selectExpr(*(f"coalesce({sql}, 0) AS {name}" for name, sql in figures.items()))
+    columns = (f"coalesce({figure}, 0) AS {name}" for name, figure in figures.items())
+    return per_vertex.selectExpr(*columns)
 
 
 def collapse_parallel_edges(edges: DataFrame) -> DataFrame:
@@ -150,15 +152,19 @@ def relabel_edges(edges: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     return relabelled.drop("src", "dst").withColumnsRenamed(new_ends).select(*edges.columns)
 
 
-def neighbor_blocks(edges: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """``(id, block, neighbors)``: sorted targets in bounded blocks, one empty block if none."""
+def adjacency(edges: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """``(id, block, neighbors)``: each vertex's sorted targets, with repeats.
+
+    A list is cut into consecutive blocks of ``block_size``, numbered from 0, so that a hub needs
+    no huge row. A dangling vertex has one empty block.
+    """
     blocks = _blocks(links(edges), ["dst"], "dst", block_size)
     empty = dangling_vertices(edges).selectExpr("id", "0 AS block", "array() AS neighbors")
     return blocks.unionByName(empty)
 
 
-def adjacency_blocks(edges: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """``(id, block, neighbors)``: each source's sorted ``(dst, weight)`` in bounded blocks."""
+def weighted_adjacency(edges: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Like ``adjacency``, with ``(dst, weight)`` pairs. A dangling vertex has no row."""
     return _blocks(weighted_edges(edges), ["dst", "weight"], "struct(dst, weight)", block_size)
 
 
@@ -180,13 +186,3 @@ def join_blocks(blocks: DataFrame) -> DataFrame:
     return blocks.groupBy(*others).agg(
         F.expr("flatten(sort_array(collect_list(struct(block, neighbors))).neighbors) AS neighbors")
     )
-
-
-def adjacency(edges: DataFrame) -> DataFrame:
-    """``(id, neighbors)``: sorted targets with repeats, an empty list for a dangling vertex."""
-    return join_blocks(neighbor_blocks(edges))
-
-
-def weighted_adjacency(edges: DataFrame) -> DataFrame:
-    """``(id, neighbors)``: sorted ``(dst, weight)`` pairs. Dangling vertices have no row."""
-    return join_blocks(adjacency_blocks(edges))

@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 
 from rankroute.functions.numeric import checked_sum
 from rankroute.operators.graph import both_directions, links, vertices, weighted_edges
-from rankroute.operators.search import Search
+from rankroute.operators.search import LaneSearch, Search
 from rankroute.plans.edge_index import EdgeIndex
-from rankroute.plans.scratch import measure
-from rankroute.plans.skew import lookup_join
-
-# Up to this many searches cannot crowd a vertex enough to unbalance a partition.
-FEW_SEARCHES = 1_000
+from rankroute.plans.lanes import Lanes
+from rankroute.plans.scratch import materialize
+from rankroute.plans.skew import lookup_join, many_to_many_join
 
 
 def with_out_edges(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -26,26 +24,37 @@ def with_out_edges(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _search_each(
-    edges: DataFrame,
-    sources: DataFrame,
-    ties: Sequence[str] = (),
-    graph: Sequence[str] = (),
-    within: str | None = None,
+    edges: DataFrame, sources: DataFrame, ties: tuple[str, ...] = (), graph: Sequence[str] = ()
 ) -> DataFrame:
-    sources, figures = measure(sources, n="count(*)")
-    layout = EdgeIndex.of if figures["n"] <= FEW_SEARCHES else EdgeIndex.for_many_searches
-    keys = tuple(name for name in sources.columns if name not in graph)
-    with layout(weighted_edges(edges, *graph), graph) as index:
-        search = Search(index, keys, tuple(ties), within)
-        return search.converge(search.start(sources.withColumn("id", F.col("source_id"))))
+    """A few sources are searched in lanes. Any larger number gets a row per source and vertex."""
+    edges, starts = weighted_edges(edges, *graph), sources.selectExpr("*", "source_id AS id")
+    if lanes := Lanes.of(sources, "source_id"):
+        with EdgeIndex.of(edges, graph) as index:
+            return LaneSearch(index, ties=ties, lanes=lanes).run(starts)
+    with EdgeIndex.for_many_searches(edges, graph) as index:
+        search = Search(index, ("source_id",), ties)
+        return search.converge(search.start(starts))
+
+
+def distances_from(edges: DataFrame, sources: DataFrame, with_hops: bool = False) -> DataFrame:
+    """``(source_id, id, distance)`` for every source and each vertex that it reaches.
+
+    ``with_hops`` adds ``hops``, the fewest edges among the cheapest walks.
+    """
+    sources = with_out_edges(edges, sources.select("source_id"))
+    return _search_each(edges, sources, ("hops",) if with_hops else ())
 
 
-def distances_from(edges: DataFrame, sources: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
-    """``(source_id, id, distance, *ties)`` for every source and each vertex that it reaches.
+def last_edges(edges: DataFrame, best: DataFrame) -> DataFrame:
+    """``(source_id, id, distance, hops, prev)`` for each edge that ends one of the ``best`` walks.
 
-    ``ties`` may ask for ``hops``, or for ``hops`` and ``prev``, of the best walks.
+    ``best`` is the result of ``distances_from`` on ``edges``, with hops.
     """
-    return _search_each(edges, with_out_edges(edges, sources.select("source_id")), ties)
+    before = best.selectExpr("source_id", "id AS src", "distance", "hops")
+    offers = many_to_many_join(weighted_edges(edges), before, ["src"]).selectExpr(
+        "source_id", "dst AS id", "distance + weight AS distance", "hops + 1 AS hops", "src AS prev"
+    )
+    return lookup_join(materialize(offers), best, best.columns, "left_semi")
 
 
 def distances_both_ways(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -79,7 +88,9 @@ def service_areas(edges: DataFrame, sources: DataFrame) -> DataFrame:
     work follows the size of the areas, and weights must not be negative.
     """
     budgets = with_out_edges(edges, sources.where("budget >= 0").select("source_id", "budget"))
-    areas = _search_each(edges, budgets, within="distance <= budget")
+    with EdgeIndex.of(weighted_edges(edges)) as index:
+        search = Search(index, ("source_id", "budget"), ties=(), within="distance <= budget")
+        areas = search.converge(search.start(budgets.selectExpr("*", "source_id AS id")))
     overlap = areas.groupBy("id").agg(F.expr("count(*) AS n_sources"))
     return lookup_join(areas, overlap, ["id"]).select("source_id", "id", "distance", "n_sources")
 

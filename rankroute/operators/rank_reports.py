@@ -70,7 +70,9 @@ def main_supporters(contributions: DataFrame) -> DataFrame:
             F.expr("sum(amount) AS total"),
             F.expr(f"min(struct(-{rounded_order('amount')}, src, amount)) AS main"),
         )
-        .selectExpr("id", "n_supporters", "main.src AS supporter_id", "main.amount / total AS share")
+        .selectExpr(
+            "id", "n_supporters", "main.src AS supporter_id", "main.amount / total AS share"
+        )
     )
 
 
@@ -121,7 +123,7 @@ def pagerank_without_spam(edges: DataFrame, votes: DataFrame, iterations: int) -
 
 
 def rank_by_hops(ranks: DataFrame, depths: DataFrame) -> DataFrame:
-    """``(hops, n_vertices, rank_sum)`` for the ``depths (id, hops)``; null hops are out of reach."""
+    """``(hops, n_vertices, rank_sum)`` for ``depths (id, hops)``, null hops included."""
     return (
         ranks.join(depths.select("id", "hops"), "id", "left")
         .groupBy("hops")

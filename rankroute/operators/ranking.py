@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rankroute.errors import NotConvergedError, require_non_negative
 from rankroute.operators.graph import edge_ends, links, out_degrees
 from rankroute.plans.edge_index import EdgeIndex
+from rankroute.plans.lanes import Lanes
 from rankroute.plans.scratch import LoopStore, materialize, measure
 from rankroute.plans.skew import lookup_join
 from rankroute.settings import FUSED_ITERATIONS
@@ -25,7 +26,9 @@ class RankGraph:
     """A graph laid out for passing rank along its edges. Use it in a ``with`` block.
 
     Dangling vertices get a self-loop, which makes an iteration one join and one sum. Rank
-    tables have ``id`` and ``rank``; any further columns tell independent rankings apart.
+    tables have ``id`` and ``rank``. Several rankings run at once if they have a column each
+    whose name starts with ``rank``, or rows that are told apart by any further columns.
+
     ``graph`` names the columns that tell independent graphs in ``edges`` apart. If ``weighted``,
     rank splits in proportion to the weights, of which null and negative ones count as 0.
     """
@@ -73,36 +76,39 @@ class RankGraph:
 
         A vertex at which nothing arrives has no row unless ``base`` lists it.
         """
-        keys = [name for name in ranks.columns if name not in ("id", "rank")]
+        lanes = _lanes(ranks)
+        keys = [name for name in ranks.columns if name not in ("id", *lanes)]
         arriving = self._index.follow(ranks).selectExpr(
-            *keys, "dst AS id", f"rank / divisor * {1.0 - alpha}D AS rank"
+            *keys, "dst AS id", *(f"{name} / divisor * {1.0 - alpha}D AS {name}" for name in lanes)
         )
         if base is not None:
             arriving = arriving.unionByName(base)
-        return arriving.groupBy(*keys, "id").agg(F.expr("sum(rank) AS rank"))
-
-    def iterate(
-        self,
-        ranks: DataFrame,
-        iterations: int,
-        base: DataFrame | None = None,
-        alpha: float = 0.0,
-    ) -> DataFrame:
-        """Repeat ``step``, several iterations per query, and return the stored result.
+        sums = (F.expr(f"sum({name}) AS {name}") for name in lanes)
+        return arriving.groupBy(*keys, "id").agg(*sums)
 
-        Without ``base``, vertices of rank 0 are left out on the way and restored at the end.
+    def iterate(self, start: DataFrame, iterations: int, alpha: float = 0.0) -> DataFrame:
+        """The stored ranks after ``iterations``, of which several run in each query.
+
+        In each, the share ``alpha`` of all rank jumps back to where it was in ``start``. Without
+        jumps, vertices of rank 0 are left out on the way and get their rows back at the end.
         """
         require_non_negative("iterations", iterations)
-        store, fused = LoopStore(), FUSED_ITERATIONS.of(ranks.sparkSession)
-        zeros = ranks.withColumn("rank", F.lit(0.0))
+        if not 0 <= alpha <= 1:
+            raise ValueError(f"alpha must lie between 0 and 1, but is {alpha}")
+        store, fused = LoopStore(), FUSED_ITERATIONS.of(start.sparkSession)
+        ranks, jumps = start, start.withColumns({n: F.col(n) * float(alpha) for n in _lanes(start)})
         for done in range(1, iterations + 1):
             is_last = done == iterations
-            ranks = self.step(ranks, zeros if is_last and base is None else base, alpha)
+            ranks = self.step(ranks, jumps if alpha or is_last else None, alpha)
             if is_last or done % fused == 0:
                 ranks = store(ranks)
         return ranks
 
 
+def _lanes(ranks: DataFrame) -> list[str]:
+    return [name for name in ranks.columns if name.startswith("rank")]
+
+
 def init_ranks(edges: DataFrame) -> DataFrame:
     """The starting state ``(id, rank, out_degree)``, with 1/N for each of the N vertices."""
     state, figures = measure(out_degrees(edges), size="count(*)")
@@ -157,9 +163,8 @@ def weighted_pagerank(edges: DataFrame, iterations: int) -> DataFrame:
 
 def damped_pagerank(edges: DataFrame, iterations: int, alpha: float = 0.15) -> DataFrame:
     """Ranks for a walker that jumps to a random vertex with probability ``alpha``."""
-    _require_probability(alpha)
     with RankGraph(edges) as graph:
-        return graph.iterate(graph.uniform(), iterations, graph.uniform(alpha), alpha)
+        return graph.iterate(graph.uniform(), iterations, alpha)
 
 
 def converged_pagerank(
@@ -203,7 +208,6 @@ def topic_pagerank(
 
     All topics share each pass over the edges. Only vertices with a positive rank have a row.
     """
-    _require_probability(alpha)
     with RankGraph(edges) as graph:
         members = materialize(
             starts.where("topic IS NOT NULL")
@@ -213,8 +217,10 @@ def topic_pagerank(
         )
         sizes = members.groupBy("topic").agg(F.expr("1 / count(*) AS rank"))
         ranks = materialize(lookup_join(members, sizes, ["topic"]))
-        jumps = ranks.withColumn("rank", F.col("rank") * alpha)
-        return graph.iterate(ranks, iterations, jumps, alpha).where("rank > 0")
+        if lanes := Lanes.of(ranks, "topic"):
+            packed = graph.iterate(materialize(lanes.pack(ranks, ["rank"])), iterations, alpha)
+            return lanes.unpack(packed, ["rank"]).where("rank > 0")
+        return graph.iterate(ranks, iterations, alpha).where("rank > 0")
 
 
 def warm_start_pagerank(edges: DataFrame, old_ranks: DataFrame, iterations: int) -> DataFrame:
@@ -236,7 +242,7 @@ def warm_start_pagerank(edges: DataFrame, old_ranks: DataFrame, iterations: int)
 def rank_by_round(edges: DataFrame, iterations: int) -> DataFrame:
     """``(round, total_change, dangling_rank, max_rank, n_zero)`` for each undamped iteration."""
     require_non_negative("iterations", iterations)
-    store, report = LoopStore(), []
+    store, report, dangling = LoopStore(), [], 0.0
     with RankGraph(edges) as graph:
         state = graph.vertices.withColumn("rank", F.lit(1.0 / max(graph.size, 1)))
         for number in range(1, iterations + 1 if graph.size else 0):
@@ -250,15 +256,9 @@ def rank_by_round(edges: DataFrame, iterations: int) -> DataFrame:
                 max_rank="max(rank)",
                 n_zero="count_if(rank = 0)",
             )
-            if report:
-                # Dangling vertices never lose rank, so a fall could only be rounding in the sum.
-                figures["dangling_rank"] = max(figures["dangling_rank"], report[-1]["dangling_rank"])
-            report.append({"round": number, **figures})
+            # Dangling vertices never lose rank, so a fall could only be rounding in the sum.
+            dangling = max(dangling, figures["dangling_rank"])
+            report.append({**figures, "round": number, "dangling_rank": dangling})
     return edges.sparkSession.createDataFrame(
         report, "round INT, total_change DOUBLE, dangling_rank DOUBLE, max_rank DOUBLE, n_zero LONG"
     )
-
-
-def _require_probability(alpha: float) -> None:
-    if not 0 <= alpha <= 1:
-        raise ValueError(f"alpha must lie between 0 and 1, but is {alpha}")

@@ -4,22 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankroute.errors import NegativeCycleError, NotConvergedError
-from rankroute.functions.numeric import checked_sum
 from rankroute.operators.trees import unrooted
 from rankroute.plans.edge_index import EdgeIndex
+from rankroute.plans.lanes import Lanes
 from rankroute.plans.scratch import LoopStore, Store, materialize, measure
 from rankroute.settings import FUSED_ITERATIONS
 
 # What a state column becomes when a walk takes one more edge. Other columns are carried along.
 _AFTER_AN_EDGE = {
     "id": "dst",
-    "distance": checked_sum("distance", "weight"),
+    "distance": "distance + weight",
     "hops": "hops + 1",
     "prev": "id",
 }
@@ -66,11 +65,9 @@ class Search:
 
     def start(self, sources: DataFrame) -> DataFrame:
         """The first state of the searches ``(*group, id)``. Given state columns are kept."""
-        values = (
-            name if name in sources.columns else f"{_AT_THE_SOURCE[name]} AS {name}"
-            for name in ("distance", *self.ties)
-        )
-        return sources.selectExpr(*self.group, "id", *values, "true AS active")
+        missing = [name for name in ("distance", *self.ties) if name not in sources.columns]
+        values = (f"{_AT_THE_SOURCE[name]} AS {name}" for name in missing)
+        return sources.selectExpr("*", *values, "true AS active")
 
     def step(self, state: DataFrame) -> DataFrame:
         """One iteration: every vertex takes the best of its own walk and those offered to it."""
@@ -85,8 +82,7 @@ class Search:
         if not self.ties:
             # Plain longs aggregate in a hash table, whereas the minimum of a struct needs a sort.
             return per_vertex.agg(
-                F.expr("min(distance) AS distance"),
-                F.expr("NOT (min(distance) <=> min(if(moved, NULL, distance))) AS active"),
+                F.expr("min(distance) AS distance"), F.expr(f"{_fell('distance')} AS active")
             )
         best = f"min(struct(distance, {', '.join(self.ties)}, moved AS active)) AS best"
         return per_vertex.agg(F.expr(best)).select(*self.group, "id", "best.*")
@@ -102,13 +98,11 @@ class Search:
         store = store or LoopStore()
         stride = stride or FUSED_ITERATIONS.of(state.sparkSession)
         while True:
-            batch = min(stride, iterations)
-            for _ in range(batch):
-                state = self.step(state)
-            state, figures = measure(state, store, reached="count(*)", improved="count_if(active)")
-            iterations -= batch
-            if not iterations or not figures["improved"]:
-                return Progress(state, **figures)
+            steps = min(stride, iterations)
+            progress = self._run_fused(state, steps, store)
+            state, iterations = progress.state, iterations - steps
+            if not iterations or not progress.improved:
+                return progress
 
     def history(self, state: DataFrame, iterations: int) -> list[DataFrame]:
         """Like ``advance``, but keep and return ``state`` and the state after every step."""
@@ -138,24 +132,75 @@ class Search:
         raises ``NotConvergedError``.
         """
         store, done = store or LoopStore(), 0
-        for doublings in count():
-            target = patience << doublings
-            if max_iterations is not None:
-                target = min(target, max_iterations)
-            progress = self.advance(state, target - done, store, stride)
-            state, done = progress.state, target
+        stride = stride or FUSED_ITERATIONS.of(state.sparkSession)
+        while True:
+            steps = stride if max_iterations is None else min(stride, max_iterations - done)
+            progress = self._run_fused(state, steps, store)
+            state, done = progress.state, done + steps
             if not progress.improved:
-                break
+                return state.drop("active")
+            suspect = done >= patience
+            if suspect:
+                patience = 2 * done
             if on_suspicion:
-                state = on_suspicion(state)
-            elif done >= progress.reached or self._has_predecessor_cycle(state):
+                state = on_suspicion(state) if suspect else state
+            elif done >= progress.reached or (suspect and self._has_predecessor_cycle(state)):
                 raise NegativeCycleError("the source reaches a cycle of negative weight")
             if done == max_iterations:
                 raise NotConvergedError(f"distances still improve after {done} iterations")
-        return state.drop("active")
+
+    def _run_fused(self, state: DataFrame, steps: int, store: Store) -> Progress:
+        for _ in range(steps):
+            state = self.step(state)
+        stored, figures = measure(state, store, reached="count(*)", improved="count_if(active)")
+        return Progress(stored, **figures)
 
     def _has_predecessor_cycle(self, state: DataFrame) -> bool:
         """Such a cycle is always negative, and shows long before one iteration per vertex."""
         if "prev" not in self.ties or self.index.rows.where("weight < 0").isEmpty():
             return False
         return not unrooted(state, self.group).isEmpty()
+
+
+@dataclass(frozen=True, kw_only=True)
+class LaneSearch(Search):
+    """The searches from a few sources, with one row per vertex and one lane per source.
+
+    ``ties`` is empty or ``("hops",)``. A vertex is active if any of its lanes improved.
+    """
+
+    lanes: Lanes
+
+    def run(self, sources: DataFrame) -> DataFrame:
+        """Converge from ``sources (*graph, key, id)``, and return a row per search and vertex."""
+        values = ["distance", *self.ties]
+        packed = self.lanes.pack(self.start(sources), values).withColumn("iteration", F.lit(0))
+        return self.lanes.unpack(self.converge(packed).drop("iteration"), values)
+
+    def step(self, state: DataFrame) -> DataFrame:
+        distances = self.lanes.columns("distance")
+        hops = self.lanes.columns("hops") if self.ties else []
+        walks = self.index.spread(state, "active").selectExpr(
+            *self.group,
+            "if(moved, dst, id) AS id",
+            *(f"if(moved, {name} + weight, {name}) AS {name}" for name in distances),
+            *hops,
+            "moved",
+            "iteration",
+        )
+        # A walk that wins in iteration k has exactly k edges, or it would have won earlier.
+        following = [
+            *(f"min({name}) AS {name}" for name in distances),
+            *(
+                f"if({_fell(distance)}, max(iteration) + 1, max(if(moved, NULL, {name}))) AS {name}"
+                for distance, name in zip(distances, hops)
+            ),
+            f"{' OR '.join(map(_fell, distances))} AS active",
+            "max(iteration) + 1 AS iteration",
+        ]
+        return walks.groupBy(*self.group, "id").agg(*map(F.expr, following))
+
+
+def _fell(distance: str) -> str:
+    """An aggregate that tells whether an offer beats the vertex's own ``distance``."""
+    return f"(min({distance}) IS DISTINCT FROM min(if(moved, NULL, {distance})))"

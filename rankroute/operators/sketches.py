@@ -1,7 +1,6 @@
 """Estimates from Spark's mergeable summaries, for figures that are too dear to count exactly."""
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
@@ -82,7 +81,7 @@ def rank_percentiles(ranks: DataFrame, percentiles: Sequence[int]) -> DataFrame:
 
 
 def reach_counts(edges: DataFrame, max_hops: int) -> DataFrame:
-    """``(id, reach)``: about how many vertices, itself included, lie within ``max_hops`` of each."""
+    """``(id, reach)``: about how many vertices lie within ``max_hops``, the vertex included."""
     *_, (balls, _) = _growing_balls(edges, max_hops)
     return balls.select("id", "reach")
 

@@ -52,7 +52,7 @@ def route_totals(edges: DataFrame, steps: DataFrame) -> DataFrame:
 
 
 def route_costs(edges: DataFrame, steps: DataFrame, trips: DataFrame) -> DataFrame:
-    """``(trip_id, n_legs, n_broken, cost)`` for each of ``trips``; only whole routes have a cost."""
+    """``(trip_id, n_legs, n_broken, cost)`` for each trip. Only whole routes have a cost."""
     return (
         trips.select("trip_id")
         .distinct()

@@ -3,17 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from contextlib import ExitStack
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankroute.plans.overrides import overridden
 from rankroute.plans.scratch import materialize
 from rankroute.plans.skew import HotKeys
 from rankroute.settings import SHUFFLE_PARTITIONS
 
-# Partitions beyond one per core are worth their tasks only if each holds this many edges.
-MIN_PARTITION_EDGES = 50_000
+# Spare cores are worth a task for a few edges, further partitions only for many. None should
+# hold more edges than a task sorts with little spilling.
+EDGES_WORTH_A_CORE = 20_000
+EDGES_WORTH_A_PARTITION = 50_000
+MAX_PARTITION_EDGES = 10_000_000
+MAX_PARTITIONS = 100_000
+
+_LOOP_SETTINGS = {
+    # Sums of weights must fail beyond 64 bits instead of wrapping round.
+    "spark.sql.ansi.enabled": "true",
+    # All iterations generate the same code. Under one class name it is compiled only once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Inferred filters prune nothing in a loop, and keep iterations from sharing a shuffle.
+    "spark.sql.constraintPropagation.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -24,13 +39,18 @@ class EdgeIndex:
     moves only the state. The cache keeps its lineage, so a lost partition is rebuilt. Joins are
     sort-merge joins, which spill when memory runs short.
 
+    Inside the block the session shuffles into the same partitions as the edges. Since these are
+    fixed and balanced already, adaptive execution is paused: it could only plan the remaining
+    iterations again after every stage. The session's settings are restored on leaving.
+
     ``graph`` names the columns that tell independent graphs in one table apart.
     """
 
     rows: DataFrame
     graph: tuple[str, ...]
     hubs: HotKeys
-    cached: bool = True
+    partitions: int | None
+    _exits: ExitStack = field(default_factory=ExitStack, init=False)
 
     @classmethod
     def of(
@@ -43,39 +63,43 @@ class EdgeIndex:
             hubs = HotKeys.of(edges, keys)
         else:
             hubs = HotKeys.from_counts(out_degrees.selectExpr(*keys, "out_degree AS n_rows"), keys)
-        spark = edges.sparkSession
-        useful = max(spark.sparkContext.defaultParallelism, hubs.total_rows // MIN_PARTITION_EDGES)
+        partitions = _partitions_for(edges.sparkSession, hubs.total_rows)
         names = _edge_side_names(hubs)
         rows = (
             hubs.scatter(edges)
             .withColumnsRenamed(names)
-            .repartition(min(useful, SHUFFLE_PARTITIONS.of(spark)), *names.values())
+            .repartition(partitions, *names.values())
             .sortWithinPartitions(*names.values())
         )
-        return cls(rows, tuple(graph), hubs)
+        return cls(rows, tuple(graph), hubs, partitions)
 
     @classmethod
     def for_many_searches(cls, edges: DataFrame, graph: Sequence[str] = ()) -> EdgeIndex:
         """Index ``edges`` for a state in which any number of searches may meet at one vertex.
 
         Such a state is skewed in ways that change with every iteration. The edges are therefore
-        stored instead of cached: with a shuffle on both sides of the join, adaptive execution
-        splits the crowded partitions. Fused iterations share that one shuffle of the edges.
+        stored instead of cached, and adaptive execution stays on: with a shuffle on both sides
+        of the join it splits crowded partitions. Fused iterations share the edges' shuffle.
         """
         edges = edges.withColumnRenamed("src", "id")
         hubs = HotKeys.of(edges, [*graph, "id"])
         rows = materialize(hubs.scatter(edges).withColumnsRenamed(_edge_side_names(hubs)))
-        return cls(rows, tuple(graph), hubs, cached=False)
+        return cls(rows, tuple(graph), hubs, partitions=None)
 
     def __enter__(self) -> EdgeIndex:
-        if self.cached:
-            # The planner relies on the layout of a cached table only once it is filled.
-            self.rows.persist().count()
+        settings = dict(_LOOP_SETTINGS)
+        if self.partitions:
+            settings[SHUFFLE_PARTITIONS.key] = self.partitions
+            settings["spark.sql.adaptive.enabled"] = "false"
+        with ExitStack() as exits:
+            exits.enter_context(overridden(self.rows.sparkSession, settings))
+            if self.partitions:
+                exits.callback(self.rows.persist().unpersist)
+            self._exits.push(exits.pop_all())
         return self
 
     def __exit__(self, *_) -> None:
-        if self.cached:
-            self.rows.unpersist()
+        self._exits.close()
 
     def senders(self) -> DataFrame:
         """The vertices that have an out-edge: ``(*graph, id)``."""
@@ -94,15 +118,18 @@ class EdgeIndex:
     def spread(self, state: DataFrame, sends: str) -> DataFrame:
         """``follow`` the rows that meet the condition ``sends``, and keep every row as well.
 
-        ``moved`` is true where a row went along an edge and false where it stayed. A row that
-        stayed may come several times. Since ``state`` is used just once, the plan of successive
-        iterations grows by one join each instead of doubling, and they can run as one query.
+        ``moved`` is true where a row went along an edge and false where it stayed. A hub stays
+        once per slice. Since ``state`` is used just once, the plan of successive iterations
+        grows by one join each instead of doubling, and they can run as one query.
         """
+        roles = state.selectExpr(
+            "*", f"explode(if({sends}, array(false, true), array(false))) AS moved"
+        )
         return (
-            self.hubs.replicate(state)
+            self.hubs.replicate(roles)
             .hint("merge")
-            .join(self.rows, self._leaves(sends), "left")
-            .selectExpr("*", "explode(if(dst IS NULL, array(false), array(false, true))) AS moved")
+            .join(self.rows, self._leaves("moved"), "left")
+            .where("NOT moved OR dst IS NOT NULL")
         )
 
     def _leaves(self, condition: str) -> Column:
@@ -110,5 +137,13 @@ class EdgeIndex:
         return F.expr(" AND ".join([*same_keys, f"({condition})"]))
 
 
+def _partitions_for(spark: SparkSession, n_edges: int) -> int:
+    """The session's number of partitions, unless that is far too many or too few for the graph."""
+    cores = min(spark.sparkContext.defaultParallelism, 2 + n_edges // EDGES_WORTH_A_CORE)
+    useful = max(cores, n_edges // EDGES_WORTH_A_PARTITION)
+    needed = min(n_edges // MAX_PARTITION_EDGES, MAX_PARTITIONS)
+    return max(needed, min(useful, SHUFFLE_PARTITIONS.of(spark)))
+
+
 def _edge_side_names(hubs: HotKeys) -> dict[str, str]:
     return {key: f"_edge_{key}" for key in (*hubs.keys, *hubs.slice_columns)}

@@ -2,12 +2,15 @@
 
 Intermediate results are Parquet tables in the shared folder that ``spark.checkpoint.dir`` names.
 Unlike ``DataFrame.checkpoint()``, a table is compressed, can be read column by column and gives
-the planner its true size. Scratch tables are removed when the application ends.
+the planner its true size. Scratch tables are removed when the application ends, or earlier by a
+``scratch_scope``.
 """
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +22,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Store = Callable[[DataFrame], DataFrame]
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without one."""
@@ -38,8 +43,22 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> OwnedFolder:
-    """A new, empty folder in the shared folder that lasts as long as the application."""
-    return OwnedFolder(spark, fresh_path(spark, "scratch"))
+    """A new, empty folder in the shared folder."""
+    folder = OwnedFolder(spark, fresh_path(spark, "scratch"))
+    if removals := _scope.get():
+        removals.callback(folder.remove)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that are made in the block when it ends.
+
+    Results of operators read such tables, so write them elsewhere before leaving the block.
+    """
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
 
 
 def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rankroute.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
 # A slice is this much smaller than a partition, so that it matters little if slices collide.
-SLICES_PER_PARTITION = 4
+SLICES_PER_PARTITION = 16
 
 
 @dataclass(frozen=True)
@@ -50,13 +50,13 @@ class HotKeys:
             .toArrow()
         )
         total = observation.get["total"] if largest.num_rows else 0
-        fair_share = max(floor, total // partitions)
-        hot = largest.filter(pc.field("n_rows") > fair_share)
+        fair_share = total / partitions
+        hot = largest.filter(pc.field("n_rows") > max(floor, int(fair_share)))
         if not hot.num_rows:
             return cls(tuple(keys), None, total)
         sizes = spark.createDataFrame(hot).selectExpr(
             *(f"{key} AS _hot_{key}" for key in keys),
-            f"int(ceil(n_rows * {SLICES_PER_PARTITION} / {fair_share})) AS _slices",
+            f"int(ceil(n_rows * {SLICES_PER_PARTITION} / {fair_share}D)) AS _slices",
         )
         return cls(tuple(keys), sizes, total)
 

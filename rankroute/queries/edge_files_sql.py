@@ -46,8 +46,8 @@ EXPORTED_LINES = f"""
 RANK_RECORDS = f"""
     SELECT id, 1 / count(*) OVER () AS rank, coalesce(neighbors, []) AS neighbors
     FROM {degrees(_TEXT_LINKS)}
-    LEFT JOIN (SELECT src AS id, list(dst ORDER BY dst) AS neighbors FROM {_TEXT_LINKS} GROUP BY src)
-    USING (id)"""
+    LEFT JOIN (SELECT src AS id, list(dst ORDER BY dst) AS neighbors
+               FROM {_TEXT_LINKS} GROUP BY src) USING (id)"""
 
 PATH_RECORDS = f"""
     SELECT src AS id, CASE WHEN src = 0 THEN 0::BIGINT END AS distance,

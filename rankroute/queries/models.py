@@ -18,7 +18,8 @@ def _held_out(key: str) -> str:
 
 
 def _roads_steps_and_trips(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in ("road_edges", "trip_steps", "road_trips")]
+    names = ("road_edges", "trip_steps", "road_trips")
+    return [read_table(spark, data_dir, name) for name in names]
 
 
 def spam_page_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

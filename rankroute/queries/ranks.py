@@ -18,7 +18,7 @@ from rankroute.queries.inputs import (
     votes,
 )
 from rankroute.sources import result_text, snapshots
-from rankroute.streaming.tables import UpsertTable
+from rankroute.sources.batch_tables import UpsertTable
 
 ITERATIONS = 10
 DAMPED_ITERATIONS = 20

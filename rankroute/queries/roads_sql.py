@@ -17,7 +17,8 @@ CHANGED_NETWORK = """(
             PARTITION BY edge_id ORDER BY changed_at DESC, change_id DESC) = 1)
     SELECT edge_id, src, dst, weight, changed_at, change_id FROM winners WHERE op = 'upsert'
     UNION ALL
-    SELECT edge_id, src, dst, weight, NULL, NULL FROM road_edges ANTI JOIN winners USING (edge_id))"""
+    SELECT edge_id, src, dst, weight, NULL, NULL
+    FROM road_edges ANTI JOIN winners USING (edge_id))"""
 
 CHANGED_ROADS = f"""(
     SELECT * FROM {CHANGED_NETWORK} WHERE src IS NOT NULL AND dst IS NOT NULL AND weight >= 0)"""

@@ -49,7 +49,7 @@ def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each vertex's targets."""
+    """List each vertex's targets. The list of a hub continues over several rows."""
     return graph.adjacency(link_edges(spark, data_dir))
 
 
@@ -59,8 +59,8 @@ def weighted_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adjacency_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut the weighted adjacency lists into blocks of 256, so that hubs fit in records."""
-    return graph.adjacency_blocks(link_edges(spark, data_dir))
+    """Cut the weighted adjacency lists into blocks of 256, for consumers with small records."""
+    return graph.weighted_adjacency(link_edges(spark, data_dir), block_size=256)
 
 
 def collapse_parallel_edges(

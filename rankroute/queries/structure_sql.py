@@ -2,6 +2,16 @@
 
 from rankroute.queries.shared_sql import LINKS, WEIGHTED_LINKS, degrees
 
+
+def _blocks(edges: str, neighbor: str, size: int) -> str:
+    return f"""
+        SELECT src AS id, ((place - 1) // {size})::INT AS block,
+               list({neighbor} ORDER BY place) AS neighbors
+        FROM (SELECT *, row_number() OVER (PARTITION BY src ORDER BY dst, weight) AS place
+              FROM {edges})
+        GROUP BY src, block"""
+
+
 DEGREES = f"SELECT id, out_degree, in_degree FROM {degrees(LINKS)}"
 
 DEGREES_BY_ID = f"{DEGREES} ORDER BY id"
@@ -33,20 +43,11 @@ GRAPH_SUMMARY = f"""
     FROM {degrees(LINKS)}"""
 
 ADJACENCY = f"""
-    SELECT src AS id, list(dst ORDER BY dst) AS neighbors FROM {LINKS} GROUP BY src
-    UNION ALL SELECT id, [] FROM ({DANGLING_VERTICES})"""
-
-WEIGHTED_ADJACENCY = f"""
-    SELECT src AS id, list(struct_pack(dst, weight) ORDER BY dst, weight) AS neighbors
-    FROM {WEIGHTED_LINKS} GROUP BY src"""
-
-ADJACENCY_BLOCKS = f"""
-    SELECT src AS id, block, list(struct_pack(dst, weight) ORDER BY dst, weight) AS neighbors
-    FROM (SELECT *,
-                 ((row_number() OVER (PARTITION BY src ORDER BY dst, weight) - 1) // 256)::INT
-                 AS block
-          FROM {WEIGHTED_LINKS})
-    GROUP BY src, block"""
+    {_blocks(LINKS, "dst", 1024)} UNION ALL SELECT id, 0, [] FROM ({DANGLING_VERTICES})"""
+
+WEIGHTED_ADJACENCY = _blocks(WEIGHTED_LINKS, "struct_pack(dst, weight)", 1024)
+
+ADJACENCY_BLOCKS = _blocks(WEIGHTED_LINKS, "struct_pack(dst, weight)", 256)
 
 COMPACT_EDGES = f"""
     SELECT src, dst, count(*) AS n_edges, min(weight) AS min_weight,

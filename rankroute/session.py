@@ -7,8 +7,6 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # All iterations generate the same code. Under one class name it is compiled only once.
-    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression slows down building long plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

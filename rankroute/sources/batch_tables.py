@@ -1,4 +1,4 @@
-"""Parquet tables that a stream writes exactly once per batch.
+"""Parquet tables that change in numbered batches, such as those of a stream.
 
 Spark may repeat a batch after a failure. Each batch is stored under its number, so a repeat
 takes the place of the first try, and reads can ask for the table as it was ``before`` a batch.

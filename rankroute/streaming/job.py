@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rankroute.plans.scratch import scratch_scope
 from rankroute.sources.tables import SCHEMAS
 
 
@@ -39,7 +40,7 @@ class StreamJob(ABC):
             self.transform(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(self.process)
+            .foreachBatch(self._process_and_tidy)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -65,3 +66,7 @@ class StreamJob(ABC):
             rows.write.mode("append" if number else "errorifexists").parquet(landing)
             self.catch_up(landing)
         return self.result()
+
+    def _process_and_tidy(self, rows: DataFrame, batch: int) -> None:
+        with scratch_scope():
+            self.process(rows, batch)

@@ -8,10 +8,10 @@ from rankroute.operators.graph import edge_ends, links, weighted_edges
 from rankroute.operators.paths import STATE_SCHEMA, improve_paths
 from rankroute.operators.ranking import pagerank
 from rankroute.plans.scratch import materialize, measure
+from rankroute.sources.batch_tables import AppendTable, UpsertTable
 from rankroute.sources.edge_text import malformed_lines, parse_lines, sound_edges
 from rankroute.sources.snapshots import Snapshots
 from rankroute.streaming.job import StreamJob
-from rankroute.streaming.tables import AppendTable, UpsertTable
 
 # A link is late if it is loaded more than this many hours after it was seen.
 LATE_AFTER_HOURS = 2

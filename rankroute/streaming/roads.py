@@ -8,9 +8,9 @@ from rankroute.operators.graph import non_negative_edges
 from rankroute.operators.paths import STATE_SCHEMA, improve_paths, surviving_paths
 from rankroute.plans.scratch import materialize
 from rankroute.plans.skew import lookup_join
+from rankroute.sources.batch_tables import AppendTable, UpsertTable
 from rankroute.sources.tables import SCHEMAS
 from rankroute.streaming.job import StreamJob
-from rankroute.streaming.tables import AppendTable, UpsertTable
 
 # The starting network is stored as the batch before the stream's first.
 INITIAL_BATCH = -1

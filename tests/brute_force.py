@@ -33,7 +33,7 @@ def ranks(edges, iterations, alpha=0.0, start=None) -> dict:
 
 
 def path_states(edges, source) -> Iterator[dict]:
-    """``{id: (distance, hops, prev)}`` after each iteration, up to the first that changes nothing."""
+    """``{id: (distance, hops, prev)}`` after each iteration, up to one that changes nothing."""
     state = {source: (0, 0, source)} if any(edge[0] == source for edge in edges) else {}
     while state:
         following = dict(state)

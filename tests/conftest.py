@@ -1,14 +1,19 @@
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from rankroute.plans.scratch import materialize
 from rankroute.session import build_session
 from rankroute.settings import HOT_KEY_ROWS
 from tests.odd_tables import parse_edges, write_odd_tables
 
 HAND_BUILT = "hand-built"
+# With this threshold even tiny tables have hot keys, so the code that splits them runs.
+TINY_HOT_KEY_ROWS = 4
+PARALLEL_QUERIES = 4
 
 
 def pytest_addoption(parser):
@@ -25,13 +30,21 @@ def pytest_generate_tests(metafunc):
         metafunc.parametrize("data_dir", names, indirect=True)
 
 
+def pytest_collection_modifyitems(items):
+    """The other tests go first, while the queries run in the background."""
+    items.sort(key=lambda test: "result" in test.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
         "rankroute tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            # The tables are tiny, so the JVM's optimising compiler would cost more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -62,8 +75,7 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def split_small_keys(configure) -> None:
-    """Treat even tiny tables as skewed, so that the code for hot keys runs."""
-    configure(HOT_KEY_ROWS.key, 4)
+    configure(HOT_KEY_ROWS.key, TINY_HOT_KEY_ROWS)
 
 
 @pytest.fixture
@@ -88,9 +100,35 @@ def sample_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+def tables_named(name: str, odd_tables: str) -> str:
+    return odd_tables if name == HAND_BUILT else os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+@pytest.fixture
+def data_dir(request, odd_tables) -> str:
+    return tables_named(request.param, odd_tables)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def started_queries(request, spark, odd_tables) -> Iterator[dict[str, Future]]:
+    """Run the ``query`` of every selected test ahead of time, as one alone leaves cores idle."""
+
+    def run(query: Callable, tables: str) -> DataFrame:
+        session = spark.newSession()
+        if tables == HAND_BUILT:
+            session.conf.set(HOT_KEY_ROWS.key, TINY_HOT_KEY_ROWS)
+        return materialize(query(session, tables_named(tables, odd_tables)))
+
+    with ThreadPoolExecutor(PARALLEL_QUERIES) as pool:
+        yield {
+            test.nodeid: pool.submit(run, *map(test.callspec.params.get, ("query", "data_dir")))
+            for test in request.session.items
+            if "result" in test.fixturenames
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
-def data_dir(request) -> str:
-    if request.param != HAND_BUILT:
-        return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
-    request.getfixturevalue("split_small_keys")
-    return request.getfixturevalue("odd_tables")
+def result(request, started_queries, query, data_dir) -> DataFrame:
+    """What ``query`` returns on ``data_dir``."""
+    return started_queries[request.node.nodeid].result()

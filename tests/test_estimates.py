@@ -4,6 +4,8 @@ import random
 from collections import Counter, defaultdict
 from itertools import islice
 
+import pytest
+
 from rankroute.operators.sketches import daily_summaries, vertex_growth
 from rankroute.queries import estimates
 from rankroute.queries.inputs import link_edges
@@ -12,11 +14,12 @@ from tests.compare import assert_rows, rows_of
 from tests.odd_tables import load
 
 
-def test_vertex_growth(spark, data_dir):
+@pytest.mark.parametrize("query", [estimates.approx_vertex_growth])
+def test_vertex_growth(result, data_dir):
     by_day = defaultdict(list)
     for src, dst, seen_at in load(data_dir, "link_edges", "src", "dst", "seen_at"):
         by_day[seen_at.date()].append((src, dst))
-    found, so_far = sorted(rows_of(estimates.approx_vertex_growth(spark, data_dir))), set()
+    found, so_far = sorted(rows_of(result)), set()
     assert [row[:2] for row in found] == sorted((day, len(rows)) for day, rows in by_day.items())
     for day, _, *estimated in found:
         today = brute_force.endpoints(by_day[day])
@@ -27,20 +30,22 @@ def test_vertex_growth(spark, data_dir):
 
 def test_daily_summaries_of_separate_loads_combine(spark, odd_tables):
     edges = link_edges(spark, odd_tables)
-    parts = daily_summaries(edges.where("src > dst")).union(daily_summaries(edges.where("src <= dst")))
-    assert_rows(vertex_growth(parts), rows_of(vertex_growth(daily_summaries(edges))))
+    first, second = (daily_summaries(edges.where(load)) for load in ("src > dst", "src <= dst"))
+    assert_rows(vertex_growth(first.union(second)), rows_of(vertex_growth(daily_summaries(edges))))
 
 
-def test_hub_vertices(spark, data_dir):
+@pytest.mark.parametrize("query", [estimates.approx_hub_vertices])
+def test_hub_vertices(result, data_dir):
     edges = load(data_dir, "link_edges", "src", "dst")
     degrees = Counter(end for src, dst in edges for end in (("out", src), ("in", dst)))
     expected = [(*end, degree) for end, degree in degrees.items() if 500 * degree >= len(edges)]
-    assert_rows(estimates.approx_hub_vertices(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_rank_thresholds(spark, data_dir):
+@pytest.mark.parametrize("query", [estimates.approx_rank_thresholds])
+def test_rank_thresholds(result, data_dir):
     ranks = brute_force.ranks(load(data_dir, "link_edges", "src", "dst"), 10).values()
-    found = sorted(rows_of(estimates.approx_rank_thresholds(spark, data_dir)))
+    found = sorted(rows_of(result))
     assert [percentile for percentile, _ in found] == [10, 25, 50, 75, 90, 95, 99]
     for percentile, threshold in found:
         below = 100 * sum(rank < threshold * (1 - 1e-9) for rank in ranks) / len(ranks)
@@ -48,17 +53,19 @@ def test_rank_thresholds(spark, data_dir):
         assert below <= percentile + 0.1 and up_to >= percentile - 0.1 and below < up_to
 
 
-def test_reach_counts(spark, data_dir):
+@pytest.mark.parametrize("query", [estimates.approx_reach_counts])
+def test_reach_counts(result, data_dir):
     *_, masks = islice(brute_force.reach_masks(load(data_dir, "link_edges", "src", "dst")), 3)
-    found = dict(rows_of(estimates.approx_reach_counts(spark, data_dir)))
+    found = dict(rows_of(result))
     assert found.keys() == masks.keys() and min(found.values()) >= 1
     truth = {vertex: mask.bit_count() for vertex, mask in masks.items()}
     close = sum(abs(found[vertex] - n) <= max(1, 0.15 * n) for vertex, n in truth.items())
     assert close >= 0.95 * len(truth)
 
 
-def test_hop_plot(spark, data_dir):
-    found = sorted(rows_of(estimates.approx_hop_plot(spark, data_dir)))
+@pytest.mark.parametrize("query", [estimates.approx_hop_plot])
+def test_hop_plot(result, data_dir):
+    found = sorted(rows_of(result))
     assert [hops for hops, _ in found] == list(range(1, 9))
     estimated = [n_pairs for _, n_pairs in found]
     assert estimated == sorted(estimated)
@@ -68,9 +75,10 @@ def test_hop_plot(spark, data_dir):
         assert abs(estimate - truth) <= 0.15 * truth
 
 
-def test_related_pages(spark, data_dir):
+@pytest.mark.parametrize("query", [estimates.approx_related_pages])
+def test_related_pages(result, data_dir):
     edges, found = load(data_dir, "link_edges", "src", "dst"), defaultdict(dict)
-    for start, related, score in rows_of(estimates.approx_related_pages(spark, data_dir)):
+    for start, related, score in rows_of(result):
         assert start != related and score >= 0.05 and related not in found[start]
         found[start][related] = score
     vertices = brute_force.endpoints(edges)

@@ -28,7 +28,8 @@ def spam_auc(rows) -> float:
 
 def link_hits(data_dir, proposals) -> tuple[int, int]:
     """The hits of ``proposals``, and those of proposing the most linked pages to everyone."""
-    dated = [row for row in load(data_dir, "link_edges", "src", "dst", "seen_at") if row[0] != row[1]]
+    rows = load(data_dir, "link_edges", "src", "dst", "seen_at")
+    dated = [row for row in rows if row[0] != row[1]]
     old = {(src, dst) for src, dst, seen_at in dated if seen_at < models.LINKS_KNOWN_UNTIL}
     new = {(src, dst) for src, dst, _ in dated} - old
     in_links = Counter(dst for _, dst in old)
@@ -93,7 +94,8 @@ def test_proposals_are_the_exact_top_of_all_pairs(spark, odd_tables):
 
 
 def test_link_prediction_ignores_later_links(spark, odd_tables, tmp_path):
-    earlier = [row for row in ODD_ROWS["link_edges"] if row[3] and row[3] < models.LINKS_KNOWN_UNTIL]
+    dated = [row for row in ODD_ROWS["link_edges"] if row[3]]
+    earlier = [row for row in dated if row[3] < models.LINKS_KNOWN_UNTIL]
     without_later = models.link_prediction(spark, write_odd_tables(tmp_path, link_edges=earlier))
     assert_rows(without_later, rows_of(models.link_prediction(spark, odd_tables)))
 
@@ -136,9 +138,8 @@ def test_learned_weights_find_the_slow_roads(spark, tmp_path):
 
 
 def test_learned_weights_predict_held_out_trips_better(spark, sample_tables):
-    edges, steps, trips = (
-        read_table(spark, sample_tables, name) for name in ("road_edges", "trip_steps", "road_trips")
-    )
+    names = ("road_edges", "trip_steps", "road_trips")
+    edges, steps, trips = (read_table(spark, sample_tables, name) for name in names)
     learned = learn_edge_weights(edges, steps, trips.where("trip_id % 5 != 0")).where("weight >= 0")
     routes = defaultdict(list)
     for trip, _, stop in sorted(set(load(sample_tables, "trip_steps", *steps.columns))):
@@ -159,6 +160,7 @@ def test_learned_weights_predict_held_out_trips_better(spark, sample_tables):
 @pytest.mark.usefixtures("split_small_keys")
 def test_learned_weights_cover_odd_roads(spark, odd_tables):
     rows = models.learn_edge_weights(spark, odd_tables).collect()
-    assert sorted(row[:3] for row in rows) == load(odd_tables, "road_edges", "edge_id", "src", "dst")
+    complete = load(odd_tables, "road_edges", "edge_id", "src", "dst")
+    assert sorted(row[:3] for row in rows) == complete
     assert all(row.learned_weight >= 0 for row in rows)
     assert [row.learned_weight for row in rows if row.weight == 2_000_000_000] == [2_000_000_000]

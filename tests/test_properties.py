@@ -11,7 +11,8 @@ from tests import brute_force
 from tests.compare import assert_rows, rows_of
 
 vertex_ids = st.integers(-1, 6)
-multigraphs = st.lists(st.tuples(vertex_ids, vertex_ids, st.integers(-2, 5)), min_size=6, max_size=20)
+weighted_edges = st.tuples(vertex_ids, vertex_ids, st.integers(-2, 5))
+multigraphs = st.lists(weighted_edges, min_size=6, max_size=20)
 
 
 def few_examples(count: int) -> settings:
@@ -25,7 +26,8 @@ def table(spark, rows, *names):
 @few_examples(5)
 @given(edges=multigraphs, iterations=st.integers(1, 6), partitions=st.integers(1, 5))
 def test_ranks(spark, edges, iterations, partitions):
-    ranks = pagerank(table(spark, edges, "src", "dst", "weight").repartition(partitions), iterations)
+    shuffled = table(spark, edges, "src", "dst", "weight").repartition(partitions)
+    ranks = pagerank(shuffled, iterations)
     assert_rows(ranks, brute_force.ranks(edges, iterations).items())
     assert sum(rank for _, rank in rows_of(ranks)) == pytest.approx(1)
 

@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 
+import pytest
+
 from rankroute.queries import link_paths, ranks, roads, small_graphs, structure
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
@@ -22,15 +24,17 @@ def link_path_states(data_dir) -> list[dict]:
     return list(brute_force.path_states(load(data_dir, "link_edges", *EDGE), source))
 
 
-def test_converged_pagerank_is_within_its_tolerance(spark, data_dir):
+@pytest.mark.parametrize("query", [ranks.converged_pagerank])
+def test_converged_pagerank_is_within_its_tolerance(result, data_dir):
     exact = brute_force.ranks(load(data_dir, "link_edges", "src", "dst"), 120, alpha=0.15)
-    found = dict(rows_of(ranks.converged_pagerank(spark, data_dir)))
+    found = dict(rows_of(result))
     assert found.keys() == exact.keys()
     assert min(found.values()) > 0
     assert sum(abs(found[vertex] - exact[vertex]) for vertex in exact) <= 1e-4
 
 
-def test_topic_pagerank(spark, data_dir):
+@pytest.mark.parametrize("query", [ranks.topic_pagerank])
+def test_topic_pagerank(result, data_dir):
     edges, starts = load(data_dir, "link_edges", "src", "dst"), defaultdict(set)
     vertices = set(brute_force.endpoints(edges))
     for vertex, topic in load(data_dir, "start_pages", "vertex_id", "topic"):
@@ -40,51 +44,58 @@ def test_topic_pagerank(spark, data_dir):
     for topic, pages in starts.items():
         found = brute_force.ranks(edges, 10, 0.15, dict.fromkeys(pages, 1 / len(pages)))
         expected += [(topic, vertex, rank) for vertex, rank in found.items() if rank > 0]
-    assert_rows(ranks.topic_pagerank(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_reach_by_round(spark, data_dir):
+@pytest.mark.parametrize("query", [link_paths.reach_by_round])
+def test_reach_by_round(result, data_dir):
     expected = [
         (number, len(state), sum(hops == number for _, hops, _ in state.values()))
         for number, state in enumerate(link_path_states(data_dir), start=1)
     ]
-    assert_rows(link_paths.reach_by_round(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_hop_limit_gap(spark, data_dir):
+@pytest.mark.parametrize("query", [link_paths.hop_limit_gap])
+def test_hop_limit_gap(result, data_dir):
     states, expected = link_path_states(data_dir), []
     for limit in range(1, 11):
         excess = [walk[0] - states[-1][vertex][0] for vertex, walk in states[:limit][-1].items()]
         exact, missing = excess.count(0), len(states[-1]) - len(excess)
         expected.append((limit, exact, len(excess) - exact, missing, sum(excess)))
-    assert_rows(link_paths.hop_limit_gap(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_weak_components(spark, data_dir):
+@pytest.mark.parametrize("query", [structure.weak_components])
+def test_weak_components(result, data_dir):
     edges = load(data_dir, "link_edges", "src", "dst")
     groups = brute_force.strong_components(edges + [(dst, src) for src, dst in edges])
     expected = [(vertex, group[0], len(group)) for group in groups for vertex in group]
-    assert_rows(structure.weak_components(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_rank_traps(spark, data_dir):
+@pytest.mark.parametrize("query", [structure.rank_traps])
+def test_rank_traps(result, data_dir):
     edges = load(data_dir, "link_edges", "src", "dst")
     group_of = {vertex: group for group in brute_force.strong_components(edges) for vertex in group}
     leaking = {group_of[src][0] for src, dst in edges if group_of[src] is not group_of[dst]}
     expected = [
-        (vertex, group[0], len(group), group[0] not in leaking) for vertex, group in group_of.items()
+        (vertex, group[0], len(group), group[0] not in leaking)
+        for vertex, group in group_of.items()
     ]
-    assert_rows(structure.rank_traps(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_depot_betweenness(spark, data_dir):
+@pytest.mark.parametrize("query", [roads.depot_betweenness])
+def test_depot_betweenness(result, data_dir):
     edges = [edge for edge in load(data_dir, "road_edges", *EDGE) if edge[2] >= 0]
     depots = [vertex for (vertex,) in load(data_dir, "road_depots", "vertex_id")]
     expected = brute_force.betweenness(edges, depots)
-    assert_rows(roads.depot_betweenness(spark, data_dir), expected.items())
+    assert_rows(result, expected.items())
 
 
-def test_rank_runs_batch(spark, data_dir):
+@pytest.mark.parametrize("query", [small_graphs.rank_runs_batch])
+def test_rank_runs_batch(result, data_dir):
     graphs = by_graph(load(data_dir, "graph_edges", "graph_id", "src", "dst"))
     runs = load(data_dir, "graph_runs", "run_id", "graph_id", "job", "iterations", "threshold")
     expected = [
@@ -94,7 +105,7 @@ def test_rank_runs_batch(spark, data_dir):
         for vertex, rank in brute_force.ranks(graphs[graph_id], iterations).items()
         if rank > threshold
     ]
-    assert_rows(small_graphs.rank_runs_batch(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
 def test_paths_runs_batch(spark, data_dir, tmp_path):
@@ -113,7 +124,8 @@ def test_paths_runs_batch(spark, data_dir, tmp_path):
     assert_rows(spark.read.parquet(out), ended)
 
 
-def test_negative_cycle_vertices(spark, data_dir):
+@pytest.mark.parametrize("query", [small_graphs.negative_cycle_vertices])
+def test_negative_cycle_vertices(result, data_dir):
     expected = [
         (graph_id, vertex)
         for graph_id, edges in by_graph(load(data_dir, "graph_edges", "graph_id", *EDGE)).items()
@@ -121,10 +133,11 @@ def test_negative_cycle_vertices(spark, data_dir):
         for vertex in brute_force.endpoints(edges)
         if brute_force.best_walks(edges, vertex) is None
     ]
-    assert_rows(small_graphs.negative_cycle_vertices(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_all_pairs_closeness(spark, data_dir):
+@pytest.mark.parametrize("query", [small_graphs.all_pairs_closeness])
+def test_all_pairs_closeness(result, data_dir):
     rows = [row for row in load(data_dir, "graph_edges", "graph_id", *EDGE) if row[3] >= 0]
     expected = []
     for graph_id, edges in by_graph(rows).items():
@@ -133,4 +146,4 @@ def test_all_pairs_closeness(spark, data_dir):
             others, total = len(distances) - 1, sum(distances)
             closeness = others / total if total else None
             expected.append((graph_id, vertex, others, total, max(distances), closeness))
-    assert_rows(small_graphs.all_pairs_closeness(spark, data_dir), expected)
+    assert_rows(result, expected)

@@ -12,7 +12,8 @@ from rankroute import (
     snapshot_state,
 )
 from rankroute.functions.numeric import rounded_order
-from rankroute.operators.ranking import rank_state, weighted_pagerank
+from rankroute.operators.ranking import rank_state, topic_pagerank, weighted_pagerank
+from rankroute.plans import lanes
 from tests.compare import assert_rows, rows_of
 
 BASIC = "1 2 1; 1 3 1; 2 3 1; 3 1 1; 4 3 1"
@@ -60,6 +61,13 @@ def test_weights_split_rank_even_if_their_sum_is_beyond_64_bits(graph):
     assert_rows(weighted_pagerank(edges, 1), [(1, 0.0), (2, 0.3125), (3, 0.1875), (4, 0.5)])
 
 
+def test_more_topics_than_lanes_give_the_same_ranks(spark, graph, monkeypatch):
+    starts = spark.sql("SELECT * FROM VALUES ('a', 1L), ('b', 2L), ('b', 4L) AS starts(topic, id)")
+    in_lanes = rows_of(topic_pagerank(graph(BASIC), starts, 3))
+    monkeypatch.setattr(lanes, "MAX_LANES", 1)
+    assert_rows(topic_pagerank(graph(BASIC), starts, 3), in_lanes)
+
+
 def test_unconverged_ranks_are_not_returned(graph):
     with pytest.raises(NotConvergedError):
         converged_pagerank(graph(BASIC), max_iterations=2)

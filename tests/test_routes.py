@@ -8,16 +8,17 @@ import pytest
 
 from rankroute.operators import closeness
 from rankroute.operators.alternatives import alternative_routes
+from rankroute.operators.changes import apply_changes
 from rankroute.operators.components import weak_components
 from rankroute.operators.graph import non_negative_edges
-from rankroute.operators.changes import apply_changes
 from rankroute.operators.pairs import pair_distances
 from rankroute.operators.trees import subtree_sizes, unroll_routes, unrooted
-from rankroute.queries import roads_sql, trips
+from rankroute.plans import lanes
+from rankroute.queries import roads, roads_sql, trips
 from rankroute.settings import SMALL_GRAPH_EDGES
 from rankroute.sources.tables import read_table
 from tests import brute_force
-from tests.compare import assert_rows, rows_of, run_sql
+from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.odd_tables import load, parse_edges
 
 
@@ -38,7 +39,13 @@ def test_long_chains_contract_into_components(spark):
     assert_rows(weak_components(chains), [(n, n // 400 * 400, 400) for n in range(1200)])
 
 
-def test_large_graphs_get_the_same_closeness_as_small_ones(spark, odd_tables, configure, monkeypatch):
+def test_more_sources_than_lanes_give_the_same_distances(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr(lanes, "MAX_LANES", 2)
+    found = roads.depot_distances(spark, odd_tables)
+    assert_matches_sql(found, roads_sql.DEPOT_DISTANCES, odd_tables)
+
+
+def test_closeness_is_the_same_for_large_graphs(spark, odd_tables, configure, monkeypatch):
     edges = non_negative_edges(read_table(spark, odd_tables, "graph_edges"), "graph_id")
     monkeypatch.setattr(closeness, "TASK_CELLS", 10)
     in_tasks = rows_of(closeness.closeness(edges))
@@ -61,14 +68,16 @@ def test_pair_distances_are_exact_for_all_pairs(spark, hub_degree):
         hub_degree=hub_degree,
     )
     best = {origin: brute_force.best_walks(edges, origin, 3) for origin in vertices}
-    assert_rows(found, [(*pair, *best[pair[0]].get(pair[1], (None, None))[:2]) for pair in requests])
+    expected = [(*pair, *best[pair[0]].get(pair[1], (None, None))[:2]) for pair in requests]
+    assert_rows(found, expected)
 
 
 def test_alternatives_skip_near_copies_and_long_ways_round(spark, graph):
     edges = graph(
         "1 2 90; 2 9 10; 2 3 5; 3 9 6; 1 4 60; 4 9 50; 1 5 70; 5 9 70; 1 6 99; 6 9 99; 9 2 0"
     )
-    sources, request = spark.sql("SELECT 1L source_id"), spark.sql("SELECT 1L origin_id, 9L target_id")
+    sources = spark.sql("SELECT 1L AS source_id")
+    request = spark.sql("SELECT 1L AS origin_id, 9L AS target_id")
     assert_rows(
         alternative_routes(edges, sources, request, max_routes=4).drop(*request.columns),
         [(1, 100, 1.0, [1, 2, 9]), (2, 110, 1.1, [1, 4, 9]), (3, 140, 1.4, [1, 5, 9])],

@@ -1,18 +1,26 @@
 """The properties that matter on a cluster: balance, few shuffles and durable scratch space."""
 
 from collections import Counter
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from rankroute.operators.graph import adjacency_blocks, degrees
+from rankroute.operators.graph import adjacency, degrees
 from rankroute.operators.ranking import RankGraph
 from rankroute.operators.search import Search
 from rankroute.plans.edge_index import EdgeIndex
 from rankroute.plans.numbering import with_position
-from rankroute.plans.scratch import CHECKPOINT_SETTING, LoopStore, materialize, shared_root
+from rankroute.plans.overrides import overridden
+from rankroute.plans.scratch import (
+    CHECKPOINT_SETTING,
+    LoopStore,
+    materialize,
+    scratch_scope,
+    shared_root,
+)
 from rankroute.plans.skew import HotKeys, lookup_join, many_to_many_join
 from rankroute.queries.inputs import link_edges
 from tests.compare import assert_rows, rows_of
@@ -20,18 +28,26 @@ from tests.compare import assert_rows, rows_of
 N_EDGES = 12_000
 
 
-@pytest.fixture
-def skewed(spark, split_small_keys):
+def skewed_edges(spark, count: int):
     """Vertex 0 has half of the edges, and two thirds of those are copies of one row."""
-    return spark.range(0, N_EDGES, 1, 24).selectExpr(
+    return spark.range(0, count, 1, 24).selectExpr(
         "if(id % 6 < 3, 0, id % 997) AS src", "if(id % 6 < 2, 1, id % 1009) AS dst", "1L AS weight"
     )
 
 
+@pytest.fixture
+def skewed(spark, split_small_keys):
+    return skewed_edges(spark, N_EDGES)
+
+
 def largest_partition(frame) -> int:
     return max(Counter(rows_of(frame.select(F.spark_partition_id()))).values())
 
 
+def file_of(table) -> Path:
+    return Path(table.inputFiles()[0].removeprefix("file://"))
+
+
 def operators_of(frame, capsys) -> Counter:
     """The operators of a physical plan, without those that only rebuild a cached table."""
     capsys.readouterr()
@@ -46,10 +62,12 @@ def operators_of(frame, capsys) -> Counter:
     return found
 
 
-def test_a_hub_and_its_copies_are_spread_over_partitions(skewed):
-    assert largest_partition(skewed.repartition(8, "src")) > N_EDGES / 2
-    with EdgeIndex.of(skewed) as index:
-        assert largest_partition(index.rows) < N_EDGES / 4
+def test_a_hub_and_its_copies_are_spread_over_partitions(spark):
+    count = 300_000
+    edges = skewed_edges(spark, count)
+    assert largest_partition(edges.repartition(8, "src")) > count / 2
+    with EdgeIndex.of(edges) as index:
+        assert largest_partition(index.rows) < count / 4
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -87,7 +105,7 @@ def test_positions_in_a_hot_group_have_no_gaps(skewed):
 
 
 def test_the_blocks_of_a_hub_are_full_and_in_order(skewed):
-    blocks = sorted(rows_of(adjacency_blocks(skewed).where("id = 0").select("block", "neighbors.dst")))
+    blocks = sorted(rows_of(adjacency(skewed, 256).where("id = 0").drop("id")))
     targets = sorted(dst for src, dst, _ in rows_of(skewed) if src == 0)
     assert blocks == [(n // 256, targets[n : n + 256]) for n in range(0, len(targets), 256)]
 
@@ -119,11 +137,35 @@ def test_a_loop_keeps_only_its_newest_state_in_the_shared_folder(spark):
     store = LoopStore()
     first = store(spark.range(3))
     second = store(first.selectExpr("id + 1 AS id"))
-    old, new = (Path(state.inputFiles()[0].removeprefix("file://")) for state in (first, second))
+    old, new = file_of(first), file_of(second)
     assert new.is_relative_to(spark.conf.get(CHECKPOINT_SETTING))
     assert new.exists() and not old.exists()
 
 
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        inside = materialize(outside)
+    assert file_of(outside).exists() and not file_of(inside).exists()
+
+
+def test_a_failed_loop_leaves_the_session_as_it_was(spark, skewed):
+    before = spark.conf.getAll
+    with pytest.raises(ZeroDivisionError), EdgeIndex.of(skewed) as index:
+        raise ZeroDivisionError
+    assert spark.conf.getAll == before and not index.rows.storageLevel.useMemory
+
+
+def test_overlapping_overrides_restore_the_original(spark):
+    key = "spark.sql.shuffle.partitions"
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(overridden(spark, {key: 2}))
+        second.enter_context(overridden(spark, {key: 3}))
+        first.close()
+        assert spark.conf.get(key) == "3"
+    assert spark.conf.get(key) == "8"
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

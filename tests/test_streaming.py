@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from rankroute.operators.multi_source import distances_from
 from rankroute.queries import streams_sql
 from rankroute.queries.inputs import depots, roads
+from rankroute.sources.batch_tables import UpsertTable
 from rankroute.sources.tables import read_table
 from rankroute.streaming.links import (
     EdgeIngest,
@@ -16,7 +17,6 @@ from rankroute.streaming.links import (
     VertexDegrees,
 )
 from rankroute.streaming.roads import RoadDistances, RoadUpserts, SlowTripAlerts
-from rankroute.streaming.tables import UpsertTable
 from tests.compare import assert_matches_sql, assert_rows
 from tests.odd_tables import ODD_ROWS, at, to_arrow
 
@@ -119,7 +119,7 @@ def test_one_catch_up_can_take_several_batches(spark, odd_tables, tmp_path, deli
 def test_compaction_bounds_what_a_read_merges(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), "id LONG, value LONG", ["id"], compact_every=2)
     for batch in range(4):
-        table.upsert(batch, spark.range(batch, batch + 2, 1, 1).selectExpr("id", f"{batch} AS value"))
+        table.upsert(batch, spark.range(batch, batch + 2).selectExpr("id", f"{batch} AS value"))
     assert_rows(table.read(), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)])
     assert_rows(table.read(before=2), [(0, 0), (1, 1), (2, 1)])
     assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"through=2", "batch=3"}
