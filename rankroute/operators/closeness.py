@@ -15,12 +15,14 @@ from rankroute.plans.scratch import LoopStore, materialize, measure
 from rankroute.plans.skew import lookup_join
 from rankroute.settings import SHUFFLE_PARTITIONS, SMALL_GRAPH_EDGES
 
-# A task takes so many sources of a small graph that sources times edges stays near this.
-TASK_CELLS = 4_000_000
+# The sources of a small graph are dealt out in shares of this size, each with a copy of the graph.
+SOURCES_PER_SHARE = 256
+# A task searches from so many sources at a time that sources times edges stays below this.
+CELLS_AT_A_TIME = 1_000_000
 # Large graphs are searched in waves of sources that leave about this many rows per partition.
 WAVE_ROWS_PER_PARTITION = 5_000_000
 
-_TOTALS = "graph_id LONG, id LONG, n_reached LONG, distance_sum LONG, eccentricity LONG"
+_TOTALS = ["graph_id", "id", "n_reached", "distance_sum", "eccentricity"]
 
 
 def closeness(edges: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def closeness(edges: DataFrame) -> DataFrame:
         large_pairs="coalesce(sum(if(small, 0, pow(n_vertices, 2))), 0)",
     )
     shares = sizes.where("small").selectExpr(
-        "graph_id", f"int(ceil(n_vertices * n_edges / {TASK_CELLS})) AS n_shares"
+        "graph_id", f"int(ceil(n_vertices / {SOURCES_PER_SHARE})) AS n_shares"
     )
     totals = [_search_in_tasks(lookup_join(edges, shares, ["graph_id"]))]
     if figures["large_pairs"]:
@@ -87,38 +89,36 @@ def _search_in_tasks(edges: DataFrame) -> DataFrame:
         )
         weight, n, unreached = graph["weight"].to_numpy(), len(ids), np.iinfo(np.int64).max
         out_degree, first_edge = np.bincount(src, minlength=n), np.searchsorted(src, np.arange(n))
-        sources = np.arange(graph["share"][0].as_py(), n, graph["n_shares"][0].as_py())
 
-        # Cell row * n + vertex holds the distance from the source of that row to that vertex.
-        distance = np.full(len(sources) * n, unreached)
-        improved = np.arange(len(sources)) * n + sources
-        distance[improved] = 0
-        while improved.size:
-            fanout = out_degree[improved % n]
-            sender = np.repeat(improved, fanout)
-            shift = first_edge[improved % n] - (np.cumsum(fanout) - fanout)
-            edge = np.arange(sender.size) + np.repeat(shift, fanout)
-            receiver, offer = sender - src[edge] + dst[edge], distance[sender] + weight[edge]
-            better = offer < distance[receiver]
-            np.minimum.at(distance, receiver[better], offer[better])
-            improved = np.unique(receiver[better])
+        def totals_from(sources: np.ndarray) -> np.ndarray:
+            # Cell row * n + vertex holds the distance from the source of that row to that vertex.
+            distance = np.full(len(sources) * n, unreached)
+            improved = np.arange(len(sources)) * n + sources
+            distance[improved] = 0
+            while improved.size:
+                fanout = out_degree[improved % n]
+                sender = np.repeat(improved, fanout)
+                shift = first_edge[improved % n] - (np.cumsum(fanout) - fanout)
+                edge = np.arange(sender.size) + np.repeat(shift, fanout)
+                receiver, offer = sender - src[edge] + dst[edge], distance[sender] + weight[edge]
+                better = offer < distance[receiver]
+                np.minimum.at(distance, receiver[better], offer[better])
+                improved = np.unique(receiver[better])
+            reached = (distance != unreached).reshape(-1, n)
+            finite = np.where(reached, distance.reshape(-1, n), 0)
+            return np.stack([ids[sources], reached.sum(1) - 1, finite.sum(1), finite.max(1)])
 
-        distance = distance.reshape(len(sources), n)
-        reached = distance != unreached
-        return pa.table(
-            {
-                "graph_id": pa.repeat(graph["graph_id"][0], len(sources)),
-                "id": ids[sources],
-                "n_reached": reached.sum(axis=1) - 1,
-                "distance_sum": distance.sum(axis=1, where=reached),
-                "eccentricity": distance.max(axis=1, where=reached, initial=0),
-            }
+        share = np.arange(graph["share"][0].as_py(), n, graph["n_shares"][0].as_py())
+        at_a_time = max(CELLS_AT_A_TIME // len(src), 1)
+        totals = np.hstack(
+            [totals_from(share[at : at + at_a_time]) for at in range(0, len(share), at_a_time)]
         )
+        return pa.table([pa.repeat(graph["graph_id"][0], len(share)), *totals], names=_TOTALS)
 
     # The number of partitions is explicit because these rows are few but their work is not.
     return (
         edges.withColumn("share", F.expr("explode(sequence(0, n_shares - 1))"))
         .repartition(SHUFFLE_PARTITIONS.of(edges.sparkSession), "graph_id", "share")
         .groupBy("graph_id", "share")
-        .applyInArrow(search_share, _TOTALS)
+        .applyInArrow(search_share, ", ".join(f"{name} LONG" for name in _TOTALS))
     )

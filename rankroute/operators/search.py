@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from rankroute.operators.trees import unrooted
 from rankroute.plans.edge_index import EdgeIndex
 from rankroute.plans.lanes import Lanes
 from rankroute.plans.scratch import LoopStore, Store, materialize, measure
-from rankroute.settings import FUSED_ITERATIONS
+from rankroute.settings import FUSED_ITERATIONS, LARGE_STATE_ROWS
 
 # What a state column becomes when a walk takes one more edge. Other columns are carried along.
 _AFTER_AN_EDGE = {
@@ -27,6 +27,8 @@ _AT_THE_SOURCE = {"distance": "0L", "hops": "0", "prev": "id", "origin": "id"}
 
 # A search is first suspected of a negative cycle after this many iterations.
 PATIENCE = 40
+# A state is mostly settled once no more than this share of its rows is active.
+ACTIVE_SHARE_WHEN_SETTLED = 0.1
 
 
 @dataclass(frozen=True)
@@ -34,8 +36,8 @@ class Progress:
     """A stored state, its number of rows, and how many of them the last iteration improved."""
 
     state: DataFrame
-    reached: int
-    improved: int
+    reached: int = 0
+    improved: int = 0
 
 
 @dataclass(frozen=True)
@@ -97,10 +99,10 @@ class Search:
         """Run ``iterations`` steps, fewer at a fixed point, and ``store`` every ``stride``-th."""
         store = store or LoopStore()
         stride = stride or FUSED_ITERATIONS.of(state.sparkSession)
+        progress = Progress(state)
         while True:
             steps = min(stride, iterations)
-            progress = self._run_fused(state, steps, store)
-            state, iterations = progress.state, iterations - steps
+            progress, iterations = self._run_fused(progress, steps, store), iterations - steps
             if not iterations or not progress.improved:
                 return progress
 
@@ -131,32 +133,57 @@ class Search:
         takes over the check and returns the state to go on with. Reaching ``max_iterations``
         raises ``NotConvergedError``.
         """
-        store, done = store or LoopStore(), 0
+        store, progress, done = store or LoopStore(), Progress(state), 0
         stride = stride or FUSED_ITERATIONS.of(state.sparkSession)
         while True:
             steps = stride if max_iterations is None else min(stride, max_iterations - done)
-            progress = self._run_fused(state, steps, store)
-            state, done = progress.state, done + steps
+            progress, done = self._run_fused(progress, steps, store), done + steps
             if not progress.improved:
-                return state.drop("active")
-            suspect = done >= patience
-            if suspect:
+                return progress.state.drop("active")
+            if suspect := done >= patience:
                 patience = 2 * done
-            if on_suspicion:
-                state = on_suspicion(state) if suspect else state
-            elif done >= progress.reached or (suspect and self._has_predecessor_cycle(state)):
-                raise NegativeCycleError("the source reaches a cycle of negative weight")
+            if on_suspicion is None:
+                if done >= progress.reached or (suspect and self._has_cycle(progress.state)):
+                    raise NegativeCycleError("the source reaches a cycle of negative weight")
+            elif suspect:
+                progress = replace(progress, state=on_suspicion(progress.state))
             if done == max_iterations:
                 raise NotConvergedError(f"distances still improve after {done} iterations")
 
-    def _run_fused(self, state: DataFrame, steps: int, store: Store) -> Progress:
+    def _run_fused(self, progress: Progress, steps: int, store: Store) -> Progress:
+        """Run ``steps`` iterations as one query."""
+        if steps > 1 and self._is_mostly_settled(progress):
+            return self._run_on_changes(progress.state, steps, store)
+        state = progress.state
         for _ in range(steps):
             state = self.step(state)
-        stored, figures = measure(state, store, reached="count(*)", improved="count_if(active)")
-        return Progress(stored, **figures)
+        return _stored(state, store)
+
+    def _is_mostly_settled(self, progress: Progress) -> bool:
+        is_large = progress.reached >= LARGE_STATE_ROWS.of(progress.state.sparkSession)
+        return is_large and progress.improved <= progress.reached * ACTIVE_SHARE_WHEN_SETTLED
+
+    def _run_on_changes(self, state: DataFrame, steps: int, store: Store) -> Progress:
+        """Iterate on the rows that change. The others are shuffled once and then only read."""
+        keys, values = [*self.group, "id"], ["distance", *self.ties]
+        settled = state.drop("active").repartition(*keys).sortWithinPartitions(*keys).persist()
+        walk = f"struct({', '.join(values)})"
+        to_beat = settled.selectExpr(*keys, f"{walk} AS to_beat").hint("merge")
+        try:
+            changed = state.where("active")
+            for _ in range(steps):
+                compared = self.step(changed).join(to_beat, keys, "left")
+                changed = compared.where(f"to_beat IS NULL OR {walk} < to_beat").drop("to_beat")
+            winners = changed.selectExpr(*keys, f"{walk} AS winner", "active")
+            merged = to_beat.join(winners, keys, "full").selectExpr(
+                *keys, "coalesce(winner, to_beat) AS best", "active IS TRUE AS active"
+            )
+            return _stored(merged.select(*keys, "best.*", "active"), store)
+        finally:
+            settled.unpersist()
 
-    def _has_predecessor_cycle(self, state: DataFrame) -> bool:
-        """Such a cycle is always negative, and shows long before one iteration per vertex."""
+    def _has_cycle(self, state: DataFrame) -> bool:
+        """A cycle of predecessors is negative, and shows long before one iteration per vertex."""
         if "prev" not in self.ties or self.index.rows.where("weight < 0").isEmpty():
             return False
         return not unrooted(state, self.group).isEmpty()
@@ -200,6 +227,15 @@ class LaneSearch(Search):
         ]
         return walks.groupBy(*self.group, "id").agg(*map(F.expr, following))
 
+    def _is_mostly_settled(self, progress: Progress) -> bool:
+        """Never, since a row of lanes cannot be set aside or replaced as a whole."""
+        return False
+
+
+def _stored(state: DataFrame, store: Store) -> Progress:
+    stored, figures = measure(state, store, reached="count(*)", improved="count_if(active)")
+    return Progress(stored, **figures)
+
 
 def _fell(distance: str) -> str:
     """An aggregate that tells whether an offer beats the vertex's own ``distance``."""

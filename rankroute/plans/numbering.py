@@ -13,6 +13,7 @@ def with_position(frame: DataFrame, order: Sequence[str], group: Sequence[str] =
     """Add ``position``, each row's place in its ``group`` by ascending ``order``, from 0.
 
     Without ``group`` the whole table is numbered. Rows that tie get successive positions.
+    The ``group`` columns must not be null.
     """
     if not group:
         return _number_by_ranges(frame, order, group)
@@ -37,17 +38,15 @@ def _number_by_ranges(frame: DataFrame, order: Sequence[str], group: Sequence[st
     ranged = materialize(
         frame.withColumn("_range", F.spark_partition_id())
         .repartitionByRange(*group, *order, "_range")
-        .withColumn("_range", F.spark_partition_id())
+        .sortWithinPartitions(*group, *order)
+        .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
-    # This window sees one row per range of a group, so no more rows than there are partitions.
-    so_far = Window.partitionBy(*group).orderBy("_range")
+    # There are no more ranges or hot groups than partitions, which bounds window and broadcast.
+    earlier = F.sum("_size").over(Window.partitionBy(*group).orderBy("_range")) - F.col("_size")
     offsets = (
         ranged.groupBy(*group, "_range")
-        .count()
-        .select(*group, "_range", (F.sum("count").over(so_far) - F.col("count")).alias("_offset"))
-    )
-    return (
-        _number_by_window(ranged, order, [*group, "_range"])
-        .join(offsets, [*group, "_range"])
-        .selectExpr(*frame.columns, "_offset + position AS position")
+        .agg(F.expr("count(*) AS _size"), F.expr("min(_row) AS _first"))
+        .select(*group, "_range", (earlier - F.col("_first")).alias("_offset"))
     )
+    numbered = ranged.join(F.broadcast(offsets), [*group, "_range"])
+    return numbered.selectExpr(*frame.columns, "_row + _offset AS position")

@@ -27,5 +27,8 @@ HOT_KEY_ROWS = Setting("spark.rankroute.hotKeyRows", 100_000)
 # How many iterations run as one Spark query before a loop stores its state.
 FUSED_ITERATIONS = Setting("spark.rankroute.fusedIterations", 5)
 
-# The most edges that a graph may have to be searched inside a single task.
-SMALL_GRAPH_EDGES = Setting("spark.rankroute.smallGraphEdges", 20_000)
+# A search sets its settled vertices aside only once it has reached at least this many.
+LARGE_STATE_ROWS = Setting("spark.rankroute.largeStateRows", 500_000)
+
+# The most edges that a graph may have for tasks to search it in memory, each from some sources.
+SMALL_GRAPH_EDGES = Setting("spark.rankroute.smallGraphEdges", 250_000)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankroute.plans.scratch import materialize
 from rankroute.session import build_session
-from rankroute.settings import HOT_KEY_ROWS
+from rankroute.settings import HOT_KEY_ROWS, LARGE_STATE_ROWS
 from tests.odd_tables import parse_edges, write_odd_tables
 
 HAND_BUILT = "hand-built"
@@ -117,6 +117,7 @@ def started_queries(request, spark, odd_tables) -> Iterator[dict[str, Future]]:
         session = spark.newSession()
         if tables == HAND_BUILT:
             session.conf.set(HOT_KEY_ROWS.key, TINY_HOT_KEY_ROWS)
+            session.conf.set(LARGE_STATE_ROWS.key, 1)
         return materialize(query(session, tables_named(tables, odd_tables)))
 
     with ThreadPoolExecutor(PARALLEL_QUERIES) as pool:

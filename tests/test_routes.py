@@ -47,7 +47,8 @@ def test_more_sources_than_lanes_give_the_same_distances(spark, odd_tables, monk
 
 def test_closeness_is_the_same_for_large_graphs(spark, odd_tables, configure, monkeypatch):
     edges = non_negative_edges(read_table(spark, odd_tables, "graph_edges"), "graph_id")
-    monkeypatch.setattr(closeness, "TASK_CELLS", 10)
+    monkeypatch.setattr(closeness, "SOURCES_PER_SHARE", 3)
+    monkeypatch.setattr(closeness, "CELLS_AT_A_TIME", 10)
     in_tasks = rows_of(closeness.closeness(edges))
     configure(SMALL_GRAPH_EDGES.key, 2)
     monkeypatch.setattr(closeness, "WAVE_ROWS_PER_PARTITION", 6)
