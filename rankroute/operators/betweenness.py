@@ -24,14 +24,14 @@ def betweenness(edges: DataFrame, sources: DataFrame) -> DataFrame:
     depth = figures["depth"]
 
     routes = _sum_by_level(
-        on_routes.selectExpr("source_id", "prev AS src", "id AS dst"),
+        on_routes.selectExpr("source_id", "prev AS src", "id AS dst", "hops - 1 AS level"),
         best.selectExpr("source_id", "id", "hops AS level", "if(hops = 0, 1D, 0D) AS own"),
         depth,
     )
     # Each target hands 1 / (its routes) back along every route. What a vertex receives, times
     # the routes that lead to it, is the sum of the fractions of routes that pass it.
     credit = _sum_by_level(
-        on_routes.selectExpr("source_id", "id AS src", "prev AS dst"),
+        on_routes.selectExpr("source_id", "id AS src", "prev AS dst", f"{depth} - hops AS level"),
         routes.selectExpr(
             "source_id", "id", f"{depth} - level AS level", "1 / (own + received) AS own"
         ),
@@ -48,18 +48,19 @@ def betweenness(edges: DataFrame, sources: DataFrame) -> DataFrame:
 def _sum_by_level(edges: DataFrame, amounts: DataFrame, depth: int) -> DataFrame:
     """Add ``received`` to ``amounts``, as each level passes all it holds along every edge.
 
-    Edges lead from one level to the next. Only the levels of the fused steps are in the state,
-    so the work on it does not grow with the depth.
+    An edge leads from its ``level`` to the next. Each query takes only the rows and edges of a
+    few levels, so how often a row is shuffled does not grow with the depth.
     """
     fused = FUSED_ITERATIONS.of(edges.sparkSession)
     amounts = amounts.withColumn("received", F.lit(0.0))
     finished = [amounts.where("level = 0")]
-    with EdgeIndex.of(edges, ["source_id"]) as index:
-        for low in range(0, depth, fused):
-            high = min(low + fused, depth)
-            waiting = amounts.where(f"level > {low} AND level <= {high}")
-            state = finished[-1].where(f"level = {low}").unionByName(waiting)
-            state = state.withColumn("turn", F.lit(low))
+    for low in range(0, depth, fused):
+        high = min(low + fused, depth)
+        waiting = amounts.where(f"level > {low} AND level <= {high}")
+        state = finished[-1].where(f"level = {low}").unionByName(waiting)
+        state = state.withColumn("turn", F.lit(low))
+        between = edges.where(f"level >= {low} AND level < {high}").drop("level")
+        with EdgeIndex.of(between, ["source_id"]) as index:
             for _ in range(low, high):
                 state = _pass_on(index, state)
             finished.append(materialize(state.drop("turn")).where(f"level > {low}"))

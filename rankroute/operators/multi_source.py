@@ -20,7 +20,8 @@ from rankroute.plans.skew import lookup_join, many_to_many_join
 def with_out_edges(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """The distinct rows of ``sources`` whose ``source_id`` has an out-edge."""
     senders = weighted_edges(edges).selectExpr("src AS source_id").distinct()
-    return sources.distinct().join(senders, "source_id")
+    # As a semi-join, a small table of sources filters the edges before they are shuffled.
+    return sources.distinct().join(senders.join(sources, "source_id", "left_semi"), "source_id")
 
 
 def _search_each(

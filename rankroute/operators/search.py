@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -15,6 +16,8 @@ from rankroute.plans.lanes import Lanes
 from rankroute.plans.scratch import LoopStore, Store, materialize, measure
 from rankroute.settings import FUSED_ITERATIONS, LARGE_STATE_ROWS
 
+logger = logging.getLogger(__name__)
+
 # What a state column becomes when a walk takes one more edge. Other columns are carried along.
 _AFTER_AN_EDGE = {
     "id": "dst",
@@ -234,6 +237,7 @@ class LaneSearch(Search):
 
 def _stored(state: DataFrame, store: Store) -> Progress:
     stored, figures = measure(state, store, reached="count(*)", improved="count_if(active)")
+    logger.info("%(reached)d vertices reached, %(improved)d just improved", figures)
     return Progress(stored, **figures)
 
 

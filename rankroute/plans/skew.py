@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only if both inputs come straight from a shuffle, which
-is not so next to an aggregate or a cached table. Here hot keys are found by counting and cut
+is not so next to an aggregate or a cached table. Here hot keys are found beforehand and cut
 into slices: their rows are scattered over the slices, and their partners are copied to each.
 """
 
@@ -18,6 +18,8 @@ from rankroute.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
 # A slice is this much smaller than a partition, so that it matters little if slices collide.
 SLICES_PER_PARTITION = 16
+# The probe meets the smallest key that can be hot about this often.
+PROBE_ROWS_PER_HOT_KEY = 500
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,14 @@ class HotKeys:
 
     @classmethod
     def of(cls, frame: DataFrame, keys: Sequence[str]) -> HotKeys:
-        return cls.from_counts(frame.groupBy(*keys).agg(F.expr("count(*) AS n_rows")), keys)
+        """Find the hot keys of ``frame`` from a probe, as counting all keys would cost a shuffle.
+
+        The estimate decides only how rows are spread over tasks. Every row is joined either way.
+        """
+        fraction = min(PROBE_ROWS_PER_HOT_KEY / HOT_KEY_ROWS.of(frame.sparkSession), 1.0)
+        probe = frame.select(*keys).sample(fraction, seed=0)
+        n_rows = F.expr(f"bigint(count(*) / {fraction}D) AS n_rows")
+        return cls.from_counts(probe.groupBy(*keys).agg(n_rows), keys)
 
     @classmethod
     def from_counts(cls, counts: DataFrame, keys: Sequence[str]) -> HotKeys:
