@@ -207,12 +207,13 @@ def hop_limit_gap(edges: DataFrame, source: int | None, max_hops: int) -> DataFr
 def equal_cost_predecessors(edges: DataFrame, tree: DataFrame) -> DataFrame:
     """``(id, distance, prev)`` for every other vertex ``prev`` that ends a cheapest walk to ``id``.
 
-    ``tree`` is a ``shortest_path_tree`` of ``edges``. Its source has no rows.
+    ``tree`` is a ``shortest_path_tree`` of ``edges``. Its one source has no rows.
     """
+    the_source = F.broadcast(tree.where("hops = 0").select("id"))
     return (
         compare_offers(edges, tree)
         .where("distance = current AND prev != id")
         .select("id", "distance", "prev")
         .distinct()
-        .join(F.broadcast(tree.where("hops = 0").select("id")), "id", "left_anti")
+        .join(the_source, "id", "left_anti")
     )

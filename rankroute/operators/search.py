@@ -187,9 +187,14 @@ class Search:
 
     def _has_cycle(self, state: DataFrame) -> bool:
         """A cycle of predecessors is negative, and shows long before one iteration per vertex."""
-        if "prev" not in self.ties or self.index.rows.where("weight < 0").isEmpty():
+        if self.index.rows.where("weight < 0").isEmpty():
             return False
-        return not unrooted(state, self.group).isEmpty()
+        if "prev" in self.ties:
+            return not unrooted(state, self.group).isEmpty()
+        # A search that does keep predecessors goes on from here, and raises if it meets a cycle.
+        scout = Search(self.index)
+        scout.converge(scout.start(state.where("active").select(*scout.group, "id").distinct()))
+        return False
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,8 @@ class EdgeIndex:
     fixed and balanced already, adaptive execution is paused: it could only plan the remaining
     iterations again after every stage. The session's settings are restored on leaving.
 
-    ``graph`` names the columns that tell independent graphs in one table apart.
+    ``graph`` names the columns that tell independent graphs in one table apart. ``partitions``
+    is None for the uncached layout of ``for_many_searches``.
     """
 
     rows: DataFrame
@@ -60,10 +62,14 @@ class EdgeIndex:
         keys = [*graph, "id"]
         edges = edges.withColumnRenamed("src", "id")
         if out_degrees is None:
-            hubs = HotKeys.of(edges, keys)
+            find_hubs = partial(HotKeys.of, edges, keys)
         else:
-            hubs = HotKeys.from_counts(out_degrees.selectExpr(*keys, "out_degree AS n_rows"), keys)
+            counts = out_degrees.selectExpr(*keys, "out_degree AS n_rows")
+            find_hubs = partial(HotKeys.from_counts, counts, keys)
+        hubs = find_hubs()
         partitions = _partitions_for(edges.sparkSession, hubs.total_rows)
+        if partitions > SHUFFLE_PARTITIONS.of(edges.sparkSession):
+            hubs = find_hubs(partitions)
         names = _edge_side_names(hubs)
         rows = (
             hubs.scatter(edges)
@@ -78,7 +84,7 @@ class EdgeIndex:
         """Index ``edges`` for a state in which any number of searches may meet at one vertex.
 
         Such a state is skewed in ways that change with every iteration. The edges are therefore
-        stored instead of cached, and adaptive execution stays on: with a shuffle on both sides
+        stored instead of cached, and adaptive execution is on: with a shuffle on both sides
         of the join it splits crowded partitions. Fused iterations share the edges' shuffle.
         """
         edges = edges.withColumnRenamed("src", "id")
@@ -87,10 +93,9 @@ class EdgeIndex:
         return cls(rows, tuple(graph), hubs, partitions=None)
 
     def __enter__(self) -> EdgeIndex:
-        settings = dict(_LOOP_SETTINGS)
+        settings = {**_LOOP_SETTINGS, "spark.sql.adaptive.enabled": self.partitions is None}
         if self.partitions:
             settings[SHUFFLE_PARTITIONS.key] = self.partitions
-            settings["spark.sql.adaptive.enabled"] = "false"
         with ExitStack() as exits:
             exits.enter_context(overridden(self.rows.sparkSession, settings))
             if self.partitions:

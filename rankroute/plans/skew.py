@@ -36,7 +36,7 @@ class HotKeys:
     column: str = "_slice"
 
     @classmethod
-    def of(cls, frame: DataFrame, keys: Sequence[str]) -> HotKeys:
+    def of(cls, frame: DataFrame, keys: Sequence[str], partitions: int | None = None) -> HotKeys:
         """Find the hot keys of ``frame`` from a probe, as counting all keys would cost a shuffle.
 
         The estimate decides only how rows are spread over tasks. Every row is joined either way.
@@ -44,13 +44,15 @@ class HotKeys:
         fraction = min(PROBE_ROWS_PER_HOT_KEY / HOT_KEY_ROWS.of(frame.sparkSession), 1.0)
         probe = frame.select(*keys).sample(fraction, seed=0)
         n_rows = F.expr(f"bigint(count(*) / {fraction}D) AS n_rows")
-        return cls.from_counts(probe.groupBy(*keys).agg(n_rows), keys)
+        return cls.from_counts(probe.groupBy(*keys).agg(n_rows), keys, partitions)
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Find the hot keys in a table of ``(*keys, n_rows)``."""
+    def from_counts(
+        cls, counts: DataFrame, keys: Sequence[str], partitions: int | None = None
+    ) -> HotKeys:
+        """Find the hot keys in ``(*keys, n_rows)``, by default for the session's ``partitions``."""
         spark = counts.sparkSession
-        partitions, floor = SHUFFLE_PARTITIONS.of(spark), HOT_KEY_ROWS.of(spark)
+        partitions, floor = partitions or SHUFFLE_PARTITIONS.of(spark), HOT_KEY_ROWS.of(spark)
         observation = Observation()
         largest = (
             counts.observe(observation, F.expr("sum(n_rows) AS total"))
@@ -82,19 +84,21 @@ class HotKeys:
 
         The slice follows from the row's values and its input partition. That parts exact
         copies too, and a recomputed task makes the same choice in whatever order it sees rows.
+        Doubles have no say, since their last bits may differ when they are computed again.
         """
         if not self:
             return frame
-        salt = f"xxhash64({', '.join(frame.columns)}, spark_partition_id())"
-        choice = f"if(_slices IS NULL, 0, int(pmod({salt}, _slices)))"
-        return self._with_sizes(frame).selectExpr(*frame.columns, f"{choice} AS {self.column}")
+        exact = [name for name, kind in frame.dtypes if kind in ("bigint", "int", "string")]
+        choice = F.pmod(F.xxhash64(*exact, F.spark_partition_id()), "_slices")
+        choice = F.when(F.col("_slices").isNull(), 0).otherwise(choice.cast("int"))
+        return self._with_sizes(frame).select(*frame.columns, choice.alias(self.column))
 
     def replicate(self, frame: DataFrame) -> DataFrame:
         """Copy each row to every slice of its key."""
         if not self:
             return frame
-        every = "explode(sequence(0, coalesce(_slices, 1) - 1))"
-        return self._with_sizes(frame).selectExpr(*frame.columns, f"{every} AS {self.column}")
+        every = F.expr(f"explode(sequence(0, coalesce(_slices, 1) - 1)) AS {self.column}")
+        return self._with_sizes(frame).select(*frame.columns, every)
 
     def separate(self, frame: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys and the rows of hot keys."""

@@ -7,6 +7,11 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state grows with the vertices, so it is kept on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Iterations reuse generated classes, which the default cache is too small to keep.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression slows down building long plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

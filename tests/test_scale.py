@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rankroute.operators.graph import adjacency, degrees
 from rankroute.operators.ranking import RankGraph
 from rankroute.operators.search import Search
+from rankroute.plans import edge_index
 from rankroute.plans.edge_index import EdgeIndex
 from rankroute.plans.numbering import with_position
 from rankroute.plans.overrides import overridden
@@ -70,6 +71,12 @@ def test_a_hub_and_its_copies_are_spread_over_partitions(spark):
         assert largest_partition(index.rows) < count / 4
 
 
+def test_a_graph_too_large_for_the_session_gets_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(edge_index, "MAX_PARTITION_EDGES", 10_000)
+    index = EdgeIndex.of(skewed_edges(spark, 300_000))
+    assert index.partitions > 20 and largest_partition(index.rows) < 30_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_join_equals_a_plain_join(spark, skewed, how):
     facts = skewed.selectExpr("if(dst = 1, NULL, src) AS src", "dst")
