@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rankroute.functions.clock import utc_day
 from rankroute.operators.graph import edge_ends, links, vertices
 from rankroute.plans.edge_index import EdgeIndex
-from rankroute.plans.scratch import LoopStore, measure
+from rankroute.plans.scratch import LoopStore, materialize, measure
 from rankroute.settings import SHUFFLE_PARTITIONS
 
 # A HyperLogLog sketch with 2^k registers has a standard error of about 1.04 / sqrt(2^k).
@@ -101,11 +101,11 @@ def _growing_balls(edges: DataFrame, max_hops: int) -> Iterator[tuple[DataFrame,
     if max_hops < 1:
         raise ValueError(f"max_hops must be positive, but is {max_hops}")
     store = LoopStore()
-    backwards = links(edges).where("src != dst").selectExpr("dst AS src", "src AS dst").distinct()
-    near = links(edges).union(vertices(edges).selectExpr("id AS src", "id AS dst"))
-    balls = near.groupBy(F.col("src").alias("id")).agg(
-        F.hll_sketch_agg("dst", REACH_LOG_REGISTERS).alias("sketch")
+    backwards = materialize(links(edges).selectExpr("dst AS src", "src AS dst").distinct())
+    near = backwards.selectExpr("dst AS id", "src AS member").unionByName(
+        vertices(backwards).withColumn("member", F.col("id"))
     )
+    balls = near.groupBy("id").agg(F.hll_sketch_agg("member", REACH_LOG_REGISTERS).alias("sketch"))
     with EdgeIndex.of(backwards) as index:
         for _ in range(max_hops):
             estimated = balls.withColumn("reach", F.hll_sketch_estimate("sketch"))

@@ -13,7 +13,7 @@ from rankroute.plans.skew import lookup_join
 def trip_legs(steps: DataFrame) -> DataFrame:
     """``(trip_id, leg, src, dst)`` for each two successive distinct steps, whatever their gap."""
     numbered = with_position(
-        steps.select("trip_id", "step_no", "vertex_id").distinct(), ["step_no"], ["trip_id"]
+        steps.select("trip_id", "step_no", "vertex_id"), ["step_no"], ["trip_id"], distinct=True
     )
     # A step starts one leg and ends the one before. Unlike lead(), this can split a long trip.
     return (

@@ -9,21 +9,30 @@ from rankroute.plans.scratch import materialize
 from rankroute.plans.skew import HotKeys
 
 
-def with_position(frame: DataFrame, order: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
+def with_position(
+    frame: DataFrame, order: Sequence[str], group: Sequence[str] = (), distinct: bool = False
+) -> DataFrame:
     """Add ``position``, each row's place in its ``group`` by ascending ``order``, from 0.
 
-    Without ``group`` the whole table is numbered. Rows that tie get successive positions.
-    The ``group`` columns must not be null.
+    Without ``group`` the whole table is numbered. The ``group`` columns must not be null. Rows
+    that tie get successive positions, except that ``distinct`` keeps only one of equal rows.
     """
+
+    def number_ordinary(rows: DataFrame) -> DataFrame:
+        # Partitioned by group first, the rows need no further shuffle to lose their copies.
+        rows = rows.repartition(*group).distinct() if distinct else rows
+        return _number_by_window(rows, order, group)
+
+    def number_large(rows: DataFrame) -> DataFrame:
+        return _number_by_ranges(rows.distinct() if distinct else rows, order, group)
+
     if not group:
-        return _number_by_ranges(frame, order, group)
+        return number_large(frame)
     hot = HotKeys.of(frame, group)
     if not hot:
-        return _number_by_window(frame, order, group)
+        return number_ordinary(frame)
     ordinary, large = hot.separate(frame)
-    return _number_by_window(ordinary, order, group).unionByName(
-        _number_by_ranges(large, order, group)
-    )
+    return number_ordinary(ordinary).unionByName(number_large(large))
 
 
 def _number_by_window(frame: DataFrame, order: Sequence[str], group: Sequence[str]) -> DataFrame:
