@@ -3,62 +3,100 @@
 Intermediate results are Parquet tables in the shared folder that ``spark.checkpoint.dir`` names.
 Unlike ``DataFrame.checkpoint()``, a table is compressed, can be read column by column and gives
 the planner its true size. Scratch tables are removed when the application ends, or earlier by a
-``scratch_scope``.
+``scratch_scope`` or by an operator that ``frees_scratch``.
 """
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rankroute.sources.files import OwnedFolder
+from rankroute.sources.files import OwnedFolder, is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Store = Callable[[DataFrame], DataFrame]
 
-_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[list[OwnedFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may go without one."""
+    """The folder that all executors can reach.
+
+    If the session names none, it is a new folder in the warehouse that lasts as long as the
+    application. A cluster is refused if its warehouse is on each machine's own disk.
+    """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rankroute-"))
-    return context.getCheckpointDir()
+    if not root:
+        context.setCheckpointDir(_default_root(spark).path)
+        root = context.getCheckpointDir()
+    return root.rstrip("/")
+
+
+def _default_root(spark: SparkSession) -> OwnedFolder:
+    one_machine = spark.sparkContext.master.startswith("local")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    # Hadoop's working area on the default file system stands in for a read-only warehouse.
+    for parent in (warehouse, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")):
+        if one_machine or not is_local(spark, parent):
+            with suppress(OSError):
+                return OwnedFolder(spark, f"{parent}/rankroute-{uuid.uuid4().hex}")
+    raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is written there is kept."""
+    """An unused path in the shared folder. What is written there lasts as long as that folder."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def scratch_folder(spark: SparkSession) -> OwnedFolder:
     """A new, empty folder in the shared folder."""
     folder = OwnedFolder(spark, fresh_path(spark, "scratch"))
-    if removals := _scope.get():
-        removals.callback(folder.remove)
+    _adopt([folder])
     return folder
 
 
+def _adopt(folders: list[OwnedFolder]) -> None:
+    if (owned := _scope.get()) is not None:
+        owned.extend(folders)
+
+
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[list[OwnedFolder]]:
     """Remove the scratch tables that are made in the block when it ends.
 
     Results of operators read such tables, so write them elsewhere before leaving the block.
     """
-    with ExitStack() as removals:
-        removals.callback(_scope.reset, _scope.set(removals))
-        yield
+    owned: list[OwnedFolder] = []
+    outer = _scope.set(owned)
+    try:
+        yield owned
+    finally:
+        _scope.reset(outer)
+        for folder in owned:
+            folder.remove()
+
+
+def frees_scratch[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make an operator remove those of its scratch tables that its result does not read."""
+
+    @wraps(operator)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with scratch_scope() as owned:
+            result = operator(*args, **kwargs)
+            read = {name for path in result.inputFiles() for name in path.split("/")[:-1]}
+            needed = [folder for folder in owned if folder.name in read]
+            owned[:] = [folder for folder in owned if folder.name not in read]
+        _adopt(needed)
+        return result
+
+    return run
 
 
 def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:

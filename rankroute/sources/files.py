@@ -1,5 +1,6 @@
 """Folder operations on whichever file system a path names (HDFS, object store or local)."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _GLOB_CHARACTERS = "\\*?[]{}"
@@ -15,6 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` means another folder on every machine."""
+    return _locate(spark, path)[0].getUri().getScheme() == "file"
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Fail before any work is spent on a result that could not be written."""
     if exists(spark, path):
@@ -28,6 +34,14 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(located) or [])
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not yet taken."""
+    require_absent(spark, new_path)
+    file_system, located = _locate(spark, path)
+    if not file_system.rename(located, _locate(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path}")
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file. An existing file is an error."""
     file_system, located = _locate(spark, path)
@@ -52,9 +66,14 @@ class OwnedFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         require_absent(spark, path)
-        self.path = path
+        self.path, self.name = path, path.rpartition("/")[2]
         self._file_system, self._located = _locate(spark, path)
-        self._file_system.mkdirs(self._located)
+        try:
+            created = self._file_system.mkdirs(self._located)
+        except Py4JJavaError as error:
+            raise OSError(f"cannot create {path}") from error
+        if not created:
+            raise OSError(f"cannot create {path}")
         self._file_system.deleteOnExit(self._located)
 
     def remove(self) -> None:
