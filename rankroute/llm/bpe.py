@@ -23,8 +23,9 @@ from rankroute.llm.documents import whole_text
 from rankroute.llm.tokenizing import load_tokenizer
 from rankroute.plans.scratch import materialize
 
-# Whatever lies between ASCII white space, except that letters part from closing punctuation.
-WORD = r"\p{L}++(?![^\s.,;:!?])|\S+"
+# Whatever lies between ASCII white space, except that a word parts from its closing punctuation if
+# it ends in lower case. Other letters may normalise to end in a mark, which joins punctuation.
+WORD = r"\p{Lu}?\p{Ll}++(?![^\s.,;:!?])|\S+"
 BROADCAST_WORDS = 500_000
 BROADCAST_WORD_BYTES = 32
 # Rows of single words or ids are put together again once this many have come.
@@ -41,7 +42,7 @@ def word_table(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def encode_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = load_tokenizer(definition)
         for words in batches:
-            encoded = (tokenizer.encode(word, add_special_tokens=False) for word in words.tolist())
+            encoded = tokenizer.encode_batch_fast(words.tolist(), add_special_tokens=False)
             yield pa.array([one.ids for one in encoded], pa.list_(pa.int32()))
 
     counts = docs.select(F.explode(_words(whole_text())).alias("word")).groupBy("word").count()
@@ -66,14 +67,15 @@ def encode(
         .join(F.broadcast(common), "word", "left_anti")
         .join(rare, "word")
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"].alias("fillers"))
+        .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("fillers"))
     )
     # Text is most of what this join moves, and Zstandard shrinks it more than a shuffle does.
     travelling = texts.withColumn("text", _recoded(F.col("text"), compress=True))
     joined = travelling.join(rare_ids, list(keys), "left").select(
         F.struct("doc_id").alias("row"),
         _words(_recoded(F.col("text"), compress=False).cast("string")).alias("items"),
-        "fillers",
+        # Arrow is slow to write a list column that is nearly always null, but not a string.
+        F.to_json("fillers").alias("fillers"),
     )
     return _join_in_place(joined, common, "ids", ArrayType(IntegerType()), lambda: _concatenated)
 
@@ -187,12 +189,13 @@ def _whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _concatenated(words: pa.ListArray, heads: pa.StructArray) -> pa.Array:
     """Each row's ids, where its ``fillers`` stand in, in order, for the words that have none."""
     starts, is_gap = words.offsets.to_numpy(), words.values.is_null().to_numpy(False)
-    fillers = heads.field("fillers")
+    spelled = heads.field("fillers")
     # A text without words still has one item, which nothing fills.
-    is_gap[starts[:-1][fillers.is_null().to_numpy(False)]] = False
+    is_gap[starts[:-1][spelled.is_null().to_numpy(False)]] = False
+    fillers = [ids for of_row in spelled.drop_null().tolist() for ids in json.loads(of_row)]
     source = np.arange(len(is_gap))
-    source[is_gap] = len(is_gap) + np.arange(is_gap.sum())
-    filled = pa.concat_arrays([words.values, fillers.flatten().cast(words.values.type)]).take(source)
+    source[is_gap] = len(is_gap) + np.arange(len(fillers))
+    filled = pa.concat_arrays([words.values, pa.array(fillers, words.values.type)]).take(source)
     return pa.ListArray.from_arrays(filled.offsets.take(starts), filled.values)
 
 

@@ -10,7 +10,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 # How the byte-level pre-tokenizer splits a text.
-BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Runs of twice this many characters of one kind are too long for the faster encoder.
 LONG_RUN = 1000
 
@@ -22,6 +22,8 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 def load_tokenizer(definition: str) -> Tokenizer:
     """The tokenizer of a file's content, with truncation and padding turned off."""
+    # Spark runs one task per core already.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -38,7 +40,7 @@ class TextEncoder:
     def __init__(self, tokenizer_file: str):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         parsed = json.loads(self._definition)
-        self._ranks = _byte_ranks(parsed["model"]) if _is_plain_byte_level(parsed) else None
+        self._ranks = _is_plain_byte_level(parsed) and _byte_ranks(parsed["model"]["vocab"])
         self._specials = {token["content"]: token["id"] for token in parsed["added_tokens"]}
 
     def __call__(self, text: str) -> np.ndarray:
@@ -51,11 +53,9 @@ class TextEncoder:
     @cached_property
     def _fast(self) -> tiktoken.Encoding:
         special_ids = set(self._specials.values())
+        ranks = {raw: id_ for raw, id_ in self._ranks.items() if id_ not in special_ids}
         return tiktoken.Encoding(
-            "byte_level",
-            pat_str=BYTE_LEVEL_PATTERN,
-            mergeable_ranks={raw: id_ for raw, id_ in self._ranks.items() if id_ not in special_ids},
-            special_tokens=self._specials,
+            "bpe", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=self._specials
         )
 
     @cached_property
@@ -83,12 +83,12 @@ def _is_plain_byte_level(definition: dict) -> bool:
     return merged == sorted(set(merged))
 
 
-def _byte_ranks(model: dict) -> dict[bytes, int]:
+def _byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
     """The vocabulary as bytes. Its pieces spell unprintable bytes as code points from 256 on."""
     printable = [byte for byte in range(33, 256) if chr(byte).isprintable()]
     shifted = sorted(set(range(256)) - set(printable))
     spelling = dict(enumerate(shifted, start=256))
-    return {piece.translate(spelling).encode("latin-1"): id_ for piece, id_ in model["vocab"].items()}
+    return {piece.translate(spelling).encode("latin-1"): id_ for piece, id_ in vocabulary.items()}
 
 
 def _has_long_run(text: str) -> bool:
