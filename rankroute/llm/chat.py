@@ -98,7 +98,8 @@ def parse_turns(formatted: Column) -> Column:
         role, text = _unescaped(fields[0], ROLE_ESCAPES), _unescaped(fields[1])
         return F.struct(role.alias("role"), text.alias("text"))
 
-    return F.transform(F.regexp_extract_all(formatted, F.lit(f"{TURN_START}([^<]*){TURN_END}")), turn)
+    marked_turns = F.regexp_extract_all(formatted, F.lit(f"{TURN_START}([^<]*){TURN_END}"))
+    return F.transform(marked_turns, turn)
 
 
 def text_under_loss(formatted: Column, loss_spans: Column) -> Column:

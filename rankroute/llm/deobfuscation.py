@@ -17,7 +17,7 @@ LOOK_ALIKES = (
     ("‐‑‒–−。", "-----."),
 )
 # Soft hyphen, zero-width characters and direction marks, word joiner, byte order mark.
-INVISIBLE = r"­​-‏⁠﻿"
+INVISIBLE = r"\u00ad\u200b-\u200f\u2060\ufeff"
 
 _DIGIT = "|".join(DIGIT_NAMES)
 _DOT = r" ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| (?<=[a-z0-9] )dot (?=[a-z0-9])"

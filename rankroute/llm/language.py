@@ -7,7 +7,7 @@ and Radeva, 2008). Codewords lie far apart, so a few wrong bits do not change th
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 from itertools import product
@@ -160,16 +160,19 @@ def _sample_passages(labelled: DataFrame, max_passages: int) -> list[tuple[str,
     quota = max_passages // len(totals)
     # Thrice the quota is drawn, so that it is still met where many rows are copies.
     rates = F.create_map(*(F.lit(one) for lang, n in totals for one in (lang, 3.0 * quota / n)))
+    passage = f"substr(text, number * {PASSAGE_CHARS} + 1, {PASSAGE_CHARS}) AS passage"
+    by_draw = Window.partitionBy("lang").orderBy("draw", "passage")
     drawn = (
         labelled.withColumn("rate", rates[F.col("lang")])
         .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
         .withColumn("draw", F.xxhash64("seed", "number") / 2.0**64 + 0.5)
         .where("draw < rate")
-        .selectExpr("lang", "draw", f"substr(text, number * {PASSAGE_CHARS} + 1, {PASSAGE_CHARS}) p")
+        .selectExpr("lang", "draw", passage)
         .distinct()
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "p")))
+        .withColumn("place", F.row_number().over(by_draw))
+        .where(f"place <= {quota}")
     )
-    return sorted(map(tuple, drawn.where(f"place <= {quota}").select("lang", "p").collect()))
+    return sorted(map(tuple, drawn.select("lang", "passage").collect()))
 
 
 def _verdict(model: LanguageModel, min_odds: float) -> Column:
@@ -184,7 +187,7 @@ def _verdict(model: LanguageModel, min_odds: float) -> Column:
 @cache
 def _letters() -> np.ndarray:
     """The lower case of every code point that is a letter, and 0 for the others."""
-    characters: Iterator[str] = map(chr, range(_LETTERS_END))
+    characters = map(chr, range(_LETTERS_END))
     return np.array([ord(one.lower()[0]) if one.isalpha() else 0 for one in characters], np.uint32)
 
 

@@ -81,7 +81,7 @@ def pack_documents(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """``(sequence_id, ids, pieces)``, where ``pieces`` tells which document lies at which offset."""
+    """``(sequence_id, ids, pieces)``, where ``pieces`` tells which document lies where."""
     member = F.struct("offset", "length", "doc_id", "piece", "ids")
     gathered = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(member)).alias("all"))
     return gathered.select(

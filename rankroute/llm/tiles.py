@@ -87,7 +87,7 @@ def _meet_strays(members: DataFrame, compare: Comparison) -> DataFrame:
     def meet(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("id")
         roots = tile["id"].take(roots_of(compare(tile["payload"].combine_chunks())))
-        return pa.table({"id": tile["id"], "root": roots}).filter(pc.field("id") != pc.field("root"))
+        return pa.table({"id": tile["id"], "root": roots}).filter(pc.not_equal(tile["id"], roots))
 
     counts = members.groupBy("group").agg(
         F.expr("ceil(max(n_blocks) * avg(int(NOT in_core))) AS stray_blocks"),

@@ -53,7 +53,7 @@ def page_records(
     repeated = materialize(
         rows.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("sha1")
-        .agg(F.max(F.struct("page_id", "record_id")).alias("original"), F.count("*").alias("n_rows"))
+        .agg(F.expr("max(struct(page_id, record_id)) AS original"), F.expr("count(*) AS n_rows"))
         .where("n_rows > 1")
     )
     hot = HotKeys.from_counts(repeated.select("sha1", "n_rows"), ["sha1"])

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Tokens are words, but each kana or Chinese character is one. Use ``\S`` to winnow characters.
-WORDS = r"[^\s぀-鿿]+|\S"
+WORDS = r"[^\s\u3040-\u9fff]+|\S"
 K = 5
 WINDOW = 8
 # SQL can extend an array only by copying it, so the rolling starts afresh after this many steps.
@@ -96,7 +96,7 @@ def _window_minima(grams: Column, window: int) -> Column:
     def rightmost_least(start: Column) -> Column:
         return start + _let(
             F.reverse(F.slice(grams, start + 1, window)),
-            lambda backwards: F.size(backwards) - F.array_position(backwards, F.array_min(backwards)),
+            lambda mirror: F.size(mirror) - F.array_position(mirror, F.array_min(mirror)),
         )
 
     starts = F.sequence(F.lit(0), F.greatest(F.size(grams) - window, F.lit(0)))
