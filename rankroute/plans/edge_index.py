@@ -46,6 +46,9 @@ class EdgeIndex:
 
     ``graph`` names the columns that tell independent graphs in one table apart. ``partitions``
     is None for the uncached layout of ``for_many_searches``.
+
+    In place of single edges, rows may hold blocks of ``neighbors``. These stay packed in the
+    shuffle, the sort and the cache, and are unpacked only for the vertices that use them.
     """
 
     rows: DataFrame
@@ -56,19 +59,23 @@ class EdgeIndex:
 
     @classmethod
     def of(
-        cls, edges: DataFrame, graph: Sequence[str] = (), out_degrees: DataFrame | None = None
+        cls,
+        edges: DataFrame,
+        graph: Sequence[str] = (),
+        out_degrees: DataFrame | None = None,
+        hubs: HotKeys | None = None,
     ) -> EdgeIndex:
-        """Index ``edges``. Known ``out_degrees`` save the pass that looks for hubs."""
-        keys = [*graph, "id"]
+        """Index ``edges``. Known ``out_degrees`` or ``hubs`` save the pass that looks for hubs."""
+        keys, spark = [*graph, "id"], edges.sparkSession
         edges = edges.withColumnRenamed("src", "id")
         if out_degrees is None:
             find_hubs = partial(HotKeys.of, edges, keys)
         else:
             counts = out_degrees.selectExpr(*keys, "out_degree AS n_rows")
             find_hubs = partial(HotKeys.from_counts, counts, keys)
-        hubs = find_hubs()
-        partitions = _partitions_for(edges.sparkSession, hubs.total_rows)
-        if partitions > SHUFFLE_PARTITIONS.of(edges.sparkSession):
+        hubs = find_hubs() if hubs is None else hubs
+        partitions = _partitions_for(spark, hubs.total_rows)
+        if partitions > SHUFFLE_PARTITIONS.of(spark):
             hubs = find_hubs(partitions)
         names = _edge_side_names(hubs)
         rows = (
@@ -116,9 +123,13 @@ class EdgeIndex:
         rows = self.follow(vertices).selectExpr(*keys, *columns).sortWithinPartitions(*keys)
         return replace(self, rows=rows)
 
-    def follow(self, state: DataFrame) -> DataFrame:
-        """One row per row of ``state`` and out-edge of its ``id``, with the columns of both."""
-        return self.rows.join(self.hubs.replicate(state).hint("merge"), self._leaves("true"))
+    def follow(self, state: DataFrame, keep_all: bool = False) -> DataFrame:
+        """One row per row of ``state`` and out-edge of its ``id``, with the columns of both.
+
+        With ``keep_all``, a row that has no such edge stays, with nulls. Blocks stay packed.
+        """
+        state, how = self.hubs.replicate(state).hint("merge"), "right" if keep_all else "inner"
+        return self.rows.join(state, self._leaves("true"), how)
 
     def spread(self, state: DataFrame, sends: str) -> DataFrame:
         """``follow`` the rows that meet the condition ``sends``, and keep every row as well.
@@ -130,12 +141,11 @@ class EdgeIndex:
         roles = state.selectExpr(
             "*", f"explode(if({sends}, array(false, true), array(false))) AS moved"
         )
-        return (
-            self.hubs.replicate(roles)
-            .hint("merge")
-            .join(self.rows, self._leaves("moved"), "left")
-            .where("NOT moved OR dst IS NOT NULL")
-        )
+        roles = self.hubs.replicate(roles).hint("merge")
+        joined = roles.join(self.rows, self._leaves("moved"), "left")
+        if "neighbors" in self.rows.columns:
+            joined = joined.selectExpr("*", "inline_outer(neighbors)").drop("neighbors")
+        return joined.where("NOT moved OR dst IS NOT NULL")
 
     def _leaves(self, condition: str) -> Column:
         same_keys = (f"{key} = {name}" for key, name in _edge_side_names(self.hubs).items())

@@ -10,12 +10,17 @@ from rankroute.plans.skew import HotKeys
 
 
 def with_position(
-    frame: DataFrame, order: Sequence[str], group: Sequence[str] = (), distinct: bool = False
+    frame: DataFrame,
+    order: Sequence[str],
+    group: Sequence[str] = (),
+    distinct: bool = False,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add ``position``, each row's place in its ``group`` by ascending ``order``, from 0.
 
     Without ``group`` the whole table is numbered. The ``group`` columns must not be null. Rows
     that tie get successive positions, except that ``distinct`` keeps only one of equal rows.
+    Known ``hot`` groups save the pass that looks for them.
     """
 
     def number_ordinary(rows: DataFrame) -> DataFrame:
@@ -28,7 +33,7 @@ def with_position(
 
     if not group:
         return number_large(frame)
-    hot = HotKeys.of(frame, group)
+    hot = HotKeys.of(frame, group) if hot is None else hot
     if not hot:
         return number_ordinary(frame)
     ordinary, large = hot.separate(frame)

@@ -106,9 +106,9 @@ def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return stored.select(*frame.columns) if partition_by else stored
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``frame`` once into a scratch table and return its scan."""
-    return write_table(frame, f"{scratch_folder(frame.sparkSession).path}/table")
+    return write_table(frame, f"{scratch_folder(frame.sparkSession).path}/table", *partition_by)
 
 
 class LoopStore:

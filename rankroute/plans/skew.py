@@ -79,17 +79,23 @@ class HotKeys:
         """What ``scatter`` and ``replicate`` add to a table, and thus to the keys of its join."""
         return [self.column] if self else []
 
-    def scatter(self, frame: DataFrame) -> DataFrame:
+    def named(self, *keys: str) -> HotKeys:
+        """The same hot keys, for a table in which their columns have other names."""
+        renames = {f"_hot_{old}": f"_hot_{new}" for old, new in zip(self.keys, keys, strict=True)}
+        return replace(self, keys=keys, sizes=self.sizes and self.sizes.withColumnsRenamed(renames))
+
+    def scatter(self, frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Assign each row to one slice of its key.
 
         The slice follows from the row's values and its input partition. That parts exact
         copies too, and a recomputed task makes the same choice in whatever order it sees rows.
         Doubles have no say, since their last bits may differ when they are computed again.
+        Columns that tell all rows apart can be named in ``by``, and then decide alone.
         """
         if not self:
             return frame
         exact = [name for name, kind in frame.dtypes if kind in ("bigint", "int", "string")]
-        choice = F.pmod(F.xxhash64(*exact, F.spark_partition_id()), "_slices")
+        choice = F.pmod(F.xxhash64(*(by or [*exact, F.spark_partition_id()])), "_slices")
         choice = F.when(F.col("_slices").isNull(), 0).otherwise(choice.cast("int"))
         return self._with_sizes(frame).select(*frame.columns, choice.alias(self.column))
 
@@ -118,14 +124,16 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    counted: DataFrame | None = None,
+    counted: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Join ``facts``, where any key may be hot, to a ``lookup`` with few rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Finding the hot keys takes a
     pass over ``facts``, or over ``counted`` if that is a cheaper table with the same hot keys.
+    It takes none if ``counted`` holds the hot keys themselves.
     """
-    hot = HotKeys.of(facts if counted is None else counted, keys)
+    counted = facts if counted is None else counted
+    hot = counted if isinstance(counted, HotKeys) else HotKeys.of(counted, keys)
     joined = hot.scatter(facts).join(hot.replicate(lookup), [*keys, *hot.slice_columns], how)
     return joined.drop(*hot.slice_columns)
 
