@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from rankroute.plans.numbering import with_position
 from rankroute.plans.scratch import materialize
-from rankroute.plans.skew import lookup_join
+from rankroute.plans.skew import HotKeys, lookup_join
+from rankroute.settings import MAX_LIST_LENGTH
 
 # An adjacency list continues in a further row after this many neighbours.
 BLOCK_SIZE = 1024
@@ -152,15 +153,19 @@ def relabel_edges(edges: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     return relabelled.drop("src", "dst").withColumnsRenamed(new_ends).select(*edges.columns)
 
 
-def adjacency(edges: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def adjacency(
+    edges: DataFrame, block_size: int = BLOCK_SIZE, known_degrees: DataFrame | None = None
+) -> DataFrame:
     """``(id, block, neighbors)``: each vertex's sorted targets, with repeats.
 
     A list is cut into consecutive blocks of ``block_size``, numbered from 0, so that a hub needs
-    no huge row. A dangling vertex has one empty block.
+    no huge row. A dangling vertex has one empty block. Stored ``out_degrees`` can be given as
+    ``known_degrees``, and then tell both the hubs and the dangling vertices.
     """
-    blocks = _blocks(links(edges), ["dst"], "dst", block_size)
-    empty = dangling_vertices(edges).selectExpr("id", "0 AS block", "array() AS neighbors")
-    return blocks.unionByName(empty)
+    counts = materialize(out_degrees(edges)) if known_degrees is None else known_degrees
+    hubs = HotKeys.from_counts(counts.selectExpr("id AS src", "out_degree AS n_rows"), ["src"])
+    empty = counts.where("out_degree = 0").selectExpr("id", "0 AS block", "array() AS neighbors")
+    return _blocks(links(edges), ["dst"], "dst", block_size, hubs).unionByName(empty)
 
 
 def weighted_adjacency(edges: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -168,20 +173,37 @@ def weighted_adjacency(edges: DataFrame, block_size: int = BLOCK_SIZE) -> DataFr
     return _blocks(weighted_edges(edges), ["dst", "weight"], "struct(dst, weight)", block_size)
 
 
-def _blocks(edges: DataFrame, order: Sequence[str], neighbor: str, block_size: int) -> DataFrame:
+def _blocks(
+    edges: DataFrame,
+    order: Sequence[str],
+    neighbor: str,
+    block_size: int,
+    hubs: HotKeys | None = None,
+) -> DataFrame:
     return (
-        with_position(edges, order, ["src"])
+        with_position(edges, order, ["src"], hot=hubs)
         .groupBy(F.col("src").alias("id"), F.expr(f"int(position DIV {block_size}) AS block"))
         .agg(F.expr(f"sort_array(collect_list({neighbor})) AS neighbors"))
     )
 
 
+def require_short_lists(lengths: DataFrame) -> None:
+    """Fail, before any list is built, if one of ``(id, length)`` is too long for a row."""
+    limit = MAX_LIST_LENGTH.of(lengths.sparkSession)
+    if longest := lengths.where(F.col("length") > limit).orderBy(F.desc("length"), "id").first():
+        raise ValueError(
+            f"vertex {longest.id} needs a list of {longest.length} entries, but "
+            f"{MAX_LIST_LENGTH.key} allows {limit} in one row"
+        )
+
+
 def join_blocks(blocks: DataFrame) -> DataFrame:
     """Put each vertex's blocks together into one ``neighbors`` list.
 
     The list of a hub is a single value and has to fit in a task's memory. This is a view for
-    consumers that need whole lists; no job computes from it.
+    consumers that need whole lists; no job computes from it. See ``require_short_lists``.
     """
+    require_short_lists(blocks.groupBy("id").agg(F.expr("sum(size(neighbors)) AS length")))
     others = [name for name in blocks.columns if name not in ("block", "neighbors")]
     return blocks.groupBy(*others).agg(
         F.expr("flatten(sort_array(collect_list(struct(block, neighbors))).neighbors) AS neighbors")

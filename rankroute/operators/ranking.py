@@ -136,6 +136,20 @@ def pagerank_step(edges: DataFrame, state: DataFrame) -> DataFrame:
     )
 
 
+def step_on_blocks(index: EdgeIndex, ranks: DataFrame) -> DataFrame:
+    """``(id, rank)`` one iteration later, on an index of ``neighbors`` with their ``out_degree``.
+
+    Every vertex also sends to itself, which keeps its row: all its rank if it dangles, else none.
+    """
+    sent = "if(place = 0, if(out_degree = 0, rank, 0), rank / out_degree)"
+    return (
+        index.follow(ranks)
+        .selectExpr("*", "posexplode(array_prepend(neighbors, id)) AS (place, dst)")
+        .groupBy(F.col("dst").alias("id"))
+        .agg(F.expr(f"sum({sent}) AS rank"))
+    )
+
+
 def pagerank(edges: DataFrame, iterations: int) -> DataFrame:
     """``(id, rank)`` after exactly ``iterations`` undamped iterations; 1/N after none."""
     require_non_negative("iterations", iterations)

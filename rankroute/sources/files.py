@@ -1,7 +1,9 @@
 """Folder operations on whichever file system a path names (HDFS, object store or local)."""
 
+import uuid
+
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _GLOB_CHARACTERS = "\\*?[]{}"
 
@@ -35,7 +37,7 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file a name that is not yet taken."""
+    """Give a file or folder a name that is not yet taken."""
     require_absent(spark, new_path)
     file_system, located = _locate(spark, path)
     if not file_system.rename(located, _locate(spark, new_path)[1]):
@@ -80,3 +82,14 @@ class OwnedFolder:
         """Remove the folder now instead of when the application ends."""
         self._file_system.delete(self._located, True)
         self._file_system.cancelDeleteOnExit(self._located)
+
+
+def publish_table(frame: DataFrame, path: str) -> None:
+    """Write a Parquet table beside ``path`` and rename it, so that it is never seen half done."""
+    parent, slash, _ = path.rstrip("/").rpartition("/")
+    staging = OwnedFolder(frame.sparkSession, f"{parent}{slash}_staging-{uuid.uuid4().hex}")
+    try:
+        frame.write.parquet(f"{staging.path}/table")
+        rename(frame.sparkSession, f"{staging.path}/table", path)
+    finally:
+        staging.remove()
