@@ -1,16 +1,18 @@
 """Estimates from Spark's mergeable summaries, for figures that are too dear to count exactly."""
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankroute.functions.clock import utc_day
 from rankroute.operators.graph import edge_ends, links, vertices
 from rankroute.plans.edge_index import EdgeIndex
-from rankroute.plans.scratch import LoopStore, materialize, measure
-from rankroute.settings import SHUFFLE_PARTITIONS
+from rankroute.plans.scratch import LoopStore, frees_scratch, materialize, measure
 
 # A HyperLogLog sketch with 2^k registers has a standard error of about 1.04 / sqrt(2^k).
 DAILY_LOG_REGISTERS = 14
@@ -47,14 +49,24 @@ def vertex_growth(summaries: DataFrame) -> DataFrame:
 def hub_vertices(edges: DataFrame, min_share: float) -> DataFrame:
     """``(direction, id, degree)`` of the vertices with at least ``min_share`` of the edges.
 
-    A frequent-items summary names at most ``2 / min_share`` candidates per direction and misses
-    no hub. A second scan counts only those, so neither pass shuffles one row per vertex.
+    Each batch of edges reports the vertices that have half that share of it. A hub thus has at
+    least half its share reported, which no more than ``2 / min_share`` vertices per direction can.
+    A second scan counts only those, so neither pass shuffles one row per vertex.
     """
+
+    # A nested function travels to the workers by value, so they need not import this package.
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ends in (column for batch in batches for column in batch.columns):
+            counts = pa.record_batch(ends.value_counts().flatten(), ["candidate", "n"])
+            yield counts.filter(pc.greater_equal(counts["n"], min_share / 2 * len(ends)))
+
     edges = links(edges)
     candidates = (
-        edges.coalesce(SHUFFLE_PARTITIONS.of(edges.sparkSession))
-        .freqItems(["src", "dst"], min_share / 2)
-        .selectExpr("explode(array_union(src_freqItems, dst_freqItems)) AS candidate")
+        edges.mapInArrow(frequent, f"candidate {edges.dtypes[0][1]}, n LONG")
+        .groupBy("candidate")
+        .agg(F.expr("sum(n) AS n"))
+        .orderBy(F.desc("n"), "candidate")
+        .limit(math.ceil(4 / min_share))
     )
     counts = (
         edge_ends(edges)
@@ -80,12 +92,14 @@ def rank_percentiles(ranks: DataFrame, percentiles: Sequence[int]) -> DataFrame:
     )
 
 
+@frees_scratch
 def reach_counts(edges: DataFrame, max_hops: int) -> DataFrame:
     """``(id, reach)``: about how many vertices lie within ``max_hops``, the vertex included."""
     *_, (balls, _) = _growing_balls(edges, max_hops)
     return balls.select("id", "reach")
 
 
+@frees_scratch
 def hop_plot(edges: DataFrame, max_hops: int) -> DataFrame:
     """``(hops, n_pairs)``: about how many ordered pairs lie within 1 to ``max_hops`` hops."""
     totals = [total for _, total in _growing_balls(edges, max_hops) if total]

@@ -6,7 +6,8 @@ from itertools import islice
 
 import pytest
 
-from rankroute.operators.sketches import daily_summaries, vertex_growth
+from rankroute.operators.related import related_pages
+from rankroute.operators.sketches import daily_summaries, hub_vertices, vertex_growth
 from rankroute.queries import estimates
 from rankroute.queries.inputs import link_edges
 from tests import brute_force
@@ -42,6 +43,11 @@ def test_hub_vertices(result, data_dir):
     assert_rows(result, expected)
 
 
+def test_a_hub_is_found_among_vertices_that_are_frequent_only_locally(spark):
+    edges = spark.range(0, 6000, 1, 60).selectExpr("if(id % 10 = 0, -1, id DIV 100) src", "id dst")
+    assert_rows(hub_vertices(edges, 0.1), [("out", -1, 600)])
+
+
 @pytest.mark.parametrize("query", [estimates.approx_rank_thresholds])
 def test_rank_thresholds(result, data_dir):
     ranks = brute_force.ranks(load(data_dir, "link_edges", "src", "dst"), 10).values()
@@ -90,3 +96,13 @@ def test_related_pages(result, data_dir):
         is_close += [abs(score - truth[vertex]) <= 0.05 for vertex, score in found[start].items()]
     assert appears and sum(appears) >= 0.95 * len(appears)
     assert sum(is_close) >= 0.95 * len(is_close)
+
+
+def test_walks_round_a_ring_fade_out_without_a_spike(spark):
+    ring = spark.range(60).selectExpr("id AS src", "(id + 1) % 60 AS dst")
+    mean_score = Counter()
+    for start, related, score in rows_of(related_pages(ring, min_score=1e-9)):
+        mean_score[(related - start) % 60] += score / 60
+    assert max(mean_score) > 35
+    for steps in range(1, 60):
+        assert mean_score[steps] == pytest.approx(0.15 * 0.85**steps, abs=0.001)

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from rankroute.operators import related
 from rankroute.operators.graph import adjacency, degrees
 from rankroute.operators.ranking import RankGraph
 from rankroute.operators.search import Search
@@ -18,12 +19,15 @@ from rankroute.plans.overrides import overridden
 from rankroute.plans.scratch import (
     CHECKPOINT_SETTING,
     LoopStore,
+    frees_scratch,
     materialize,
     scratch_scope,
     shared_root,
 )
 from rankroute.plans.skew import HotKeys, lookup_join, many_to_many_join
+from rankroute.queries import edge_files, roads
 from rankroute.queries.inputs import link_edges
+from rankroute.settings import MAX_LIST_LENGTH
 from tests.compare import assert_rows, rows_of
 
 N_EDGES = 12_000
@@ -173,7 +177,56 @@ def test_overlapping_overrides_restore_the_original(spark):
     assert spark.conf.get(key) == "8"
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def session_without_a_shared_folder(spark, master: str, warehouse: Path) -> SimpleNamespace:
+    named = [None]
+    context = SimpleNamespace(
+        master=master, setCheckpointDir=named.append, getCheckpointDir=lambda: named[-1]
+    )
+    conf = {"spark.sql.warehouse.dir": str(warehouse)}
+    return SimpleNamespace(sparkContext=context, conf=conf, _jvm=spark._jvm, _jsc=spark._jsc)
+
+
+def test_a_cluster_must_name_a_shared_folder(spark, tmp_path):
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        shared_root(SimpleNamespace(sparkContext=context, conf={}))
+        shared_root(session_without_a_shared_folder(spark, "yarn", tmp_path))
+
+
+def test_a_local_session_falls_back_on_its_warehouse(spark, tmp_path):
+    session = session_without_a_shared_folder(spark, "local[2]", tmp_path)
+    assert Path(shared_root(session)).parent == tmp_path
+    assert shared_root(session) == shared_root(session)
+
+
+def test_an_operator_frees_the_scratch_tables_that_its_result_does_not_read(spark):
+    made = []
+
+    @frees_scratch
+    def operator():
+        made.append(materialize(spark.range(3)))
+        made.append(materialize(made[0]))
+        return made[1].where("id > 0")
+
+    with scratch_scope():
+        assert operator().count() == 2
+        assert [file_of(table).exists() for table in made] == [False, True]
+    assert not file_of(made[1]).exists()
+
+
+def test_walkers_move_but_their_edges_never_do(skewed, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    starts, _, exits, crowded = related.lay_out(skewed.selectExpr("dst src", "src dst"), 0.15)
+    with exits:
+        walks = related.Walks(exits, crowded, 0.15, 32)
+        once = walks.step(walks.set_out(starts.selectExpr("*", "id origin", "1 run", "1D mass"), 0))
+        added = operators_of(walks.step(walks.step(once)), capsys) - operators_of(once, capsys)
+    assert added["InMemoryTableScan"] == added["Exchange"] == 2 and not added["FileScan"]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [edge_files.rank_prepare_job, edge_files.paths_prepare_job, roads.equal_cost_predecessors],
+)
+def test_a_list_too_long_for_a_row_names_its_vertex(spark, odd_tables, configure, query):
+    configure(MAX_LIST_LENGTH.key, 2)
+    with pytest.raises(ValueError, match=r"vertex (0|13) needs a list of \d+ entries"):
+        query(spark, odd_tables)
