@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from rankroute.operators.graph import cheapest_edges, degrees, vertices
 from rankroute.operators.search import Search
 from rankroute.plans.edge_index import EdgeIndex
-from rankroute.plans.scratch import LoopStore, materialize, measure
+from rankroute.plans.scratch import LoopStore, frees_scratch, materialize, measure
 from rankroute.plans.skew import lookup_join
 from rankroute.settings import SHUFFLE_PARTITIONS, SMALL_GRAPH_EDGES
 
 # The sources of a small graph are dealt out in shares of this size, each with a copy of the graph.
 SOURCES_PER_SHARE = 256
+# A graph that would need more copies than this is not small, however few its edges.
+MAX_SHARES = 16
 # A task searches from so many sources at a time that sources times edges stays below this.
 CELLS_AT_A_TIME = 1_000_000
 # Large graphs are searched in waves of sources that leave about this many rows per partition.
@@ -25,6 +27,7 @@ WAVE_ROWS_PER_PARTITION = 5_000_000
 _TOTALS = ["graph_id", "id", "n_reached", "distance_sum", "eccentricity"]
 
 
+@frees_scratch
 def closeness(edges: DataFrame) -> DataFrame:
     """``(graph_id, id, n_reached, distance_sum, eccentricity, closeness)`` for every vertex.
 
@@ -38,6 +41,7 @@ def closeness(edges: DataFrame) -> DataFrame:
     )
     fits_a_task = (
         f"n_edges <= {SMALL_GRAPH_EDGES.of(spark)} AND lightest >= 0"
+        f" AND n_vertices <= {SOURCES_PER_SHARE * MAX_SHARES}"
         " AND heaviest * pow(n_vertices, 2) < pow(2, 62)"
     )
     sizes, figures = measure(

@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 
@@ -95,6 +95,29 @@ def betweenness(edges, sources) -> dict:
     return scores
 
 
+def different_routes(weights: dict, origin, target) -> list[list]:
+    """List every loop-free route, and take the best three within the usual limits."""
+
+    def routes_from(route: list) -> Iterator[list]:
+        if route[-1] == target:
+            yield route
+        for src, dst in weights:
+            if src == route[-1] != target and dst not in route:
+                yield from routes_from([*route, dst])
+
+    def length(legs) -> int:
+        return sum(max(weights[leg], 1) for leg in legs)
+
+    routes, chosen = routes_from([origin]), []
+    priced = [(sum(map(weights.get, pairwise(one))), len(one), one) for one in routes]
+    for cost, _, route in sorted(priced):
+        legs, taken = set(pairwise(route)), [set(pairwise(one)) for one in chosen]
+        is_different = all(length(legs & one) <= 0.7 * length(one) for one in taken)
+        if is_different and cost <= 1.5 * min(priced)[0]:
+            chosen.append(route)
+    return chosen[:3]
+
+
 def stopping_chances(edges, starts, alpha=0.15) -> Iterator[tuple[int, dict]]:
     """For each start, the chance that its walker stops at each vertex that it can reach."""
     vertices, leaving = endpoints(edges), out_edges(edges)

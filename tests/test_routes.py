@@ -55,6 +55,16 @@ def test_closeness_is_the_same_for_large_graphs(spark, odd_tables, configure, mo
     assert_rows(closeness.closeness(edges), in_tasks)
 
 
+def test_both_closeness_engines_agree_on_thousands_of_vertices(spark, monkeypatch):
+    tree = spark.range(1, 3000).selectExpr("0L graph_id", "id DIV 8 src", "id dst", "id % 5 weight")
+    edges = tree.union(tree.selectExpr("graph_id", "src DIV 8", "dst", "3L"))
+    in_tasks = rows_of(closeness.closeness(edges))
+    monkeypatch.setattr(closeness, "MAX_SHARES", 11)
+    monkeypatch.setattr(closeness, "CELLS_AT_A_TIME", None)
+    assert_rows(closeness.closeness(edges), in_tasks)
+    assert len(in_tasks) == 3000 and max(row[2] for row in in_tasks) == 2999
+
+
 @pytest.mark.usefixtures("split_small_keys")
 @pytest.mark.parametrize("hub_degree", [8, 1000], ids=["with hubs", "without hubs"])
 def test_pair_distances_are_exact_for_all_pairs(spark, hub_degree):
@@ -85,6 +95,36 @@ def test_alternatives_skip_near_copies_and_long_ways_round(spark, graph):
     )
 
 
+def test_an_alternative_need_not_follow_the_tree_of_best_routes(spark, graph):
+    one_way = graph("1 9 100; 1 4 60; 4 5 70; 5 9 10")
+    edges = one_way.union(one_way.select("dst", "src", "weight"))
+    request = spark.sql("SELECT 1L AS origin_id, 9L AS target_id")
+    found = alternative_routes(edges, spark.sql("SELECT 1L AS source_id"), request)
+    assert_rows(found.select("cost", "route"), [(100, [1, 9]), (140, [1, 4, 5, 9])])
+
+
+@pytest.mark.parametrize("small_edges", [1000, 1], ids=["in tasks", "distributed"])
+def test_alternatives_on_grids_are_those_of_an_exhaustive_search(spark, configure, small_edges):
+    configure(SMALL_GRAPH_EDGES.key, small_edges)
+    chance, weights = random.Random(11), {}
+    for corner in (0, 100, 200):
+        for here in range(corner, corner + 12):
+            for there in [here + 1] * (here % 4 < 3) + [here + 4] * (here < corner + 8):
+                weights[here, there] = weights[there, here] = chance.choice([0, 3, 4, 5, 9, 20])
+    requests = [(origin, origin // 100 * 100 + n) for origin in (0, 105, 203) for n in range(12)]
+    found = alternative_routes(
+        spark.createDataFrame([(*leg, weights[leg]) for leg in weights], ["src", "dst", "weight"]),
+        spark.createDataFrame(requests, ["source_id", "target_id"]),
+        spark.createDataFrame(requests, ["origin_id", "target_id"]),
+    )
+    expected = [
+        (*request, number, route)
+        for request in requests
+        for number, route in enumerate(brute_force.different_routes(weights, *request), start=1)
+    ]
+    assert_rows(found.drop("cost", "stretch"), expected)
+
+
 def test_alternative_routes_are_real_short_and_different(spark, data_dir):
     known = [edge for edge in load(data_dir, "road_edges", "src", "dst", "weight") if edge[2] >= 0]
     weights = {(src, dst): weight for src, dst, weight in sorted(known, reverse=True)}
