@@ -15,7 +15,7 @@ from rankroute.operators.ranking import RankGraph
 from rankroute.operators.search import Search
 from rankroute.operators.trees import unrooted
 from rankroute.plans.edge_index import EdgeIndex
-from rankroute.plans.scratch import materialize
+from rankroute.plans.scratch import frees_scratch, materialize
 from rankroute.plans.skew import lookup_join, many_to_many_join
 
 # Negative cycles are expected here rather than exceptional, so they are looked for early.
@@ -48,6 +48,7 @@ def audit_runs(runs: DataFrame, edges: DataFrame) -> DataFrame:
     return known.selectExpr("run_id", f"{status} AS status")
 
 
+@frees_scratch
 def serve_rank_runs(runs: DataFrame, edges: DataFrame) -> DataFrame:
     """``(run_id, id, rank)`` above each valid ``rank`` run's threshold.
 
@@ -76,8 +77,10 @@ def serve_rank_runs(runs: DataFrame, edges: DataFrame) -> DataFrame:
 def serve_path_runs(runs: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Answer the valid ``paths`` runs, where 0 iterations mean no limit.
 
-    Returns ``(run_id, id, distance, prev)``, and ``(run_id, graph_id, source_id)`` of the runs
-    without a limit that have no answer because they reach a negative cycle.
+    Returns ``(run_id, id, distance, prev)``, and ``(run_id, graph_id, source_id, reason)`` of the
+    runs that have no answer. The reason is ``negative_cycle`` if a run without a limit reaches
+    one, or ``overflow`` if a best walk weighs more than 64 bits hold. Sums are taken in 38 digits,
+    so no run can make another fail.
     """
     group = ["graph_id", "source_id", "iterations"]
     requests = runs.where("job = 'paths' AND iterations >= 0").select("run_id", *group)
@@ -85,20 +88,27 @@ def serve_path_runs(runs: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataF
         search = Search(
             index, ("source_id", "iterations"), within="iterations = 0 OR hops <= iterations"
         )
-        sources = requests.selectExpr(*group, "source_id AS id").distinct()
+        zero = "CAST(0 AS DECIMAL(38)) AS distance"
+        sources = requests.selectExpr(*group, "source_id AS id", zero).distinct()
         state = search.converge(
             search.start(sources.join(index.senders(), ["graph_id", "id"])),
             on_suspicion=lambda state: _mark_bottomless(state, group, "iterations = 0"),
             patience=CYCLE_CHECK_AFTER,
         )
-    ended = materialize(state.where("distance IS NULL").select(*group).distinct())
-    answered = materialize(lookup_join(requests, ended, group, "left_anti"))
+    reason = "min(if(distance IS NULL, 'negative_cycle', 'overflow')) AS reason"
+    ended = materialize(
+        state.where("try_cast(distance AS LONG) IS NULL").groupBy(*group).agg(F.expr(reason))
+    )
+    outcomes = materialize(lookup_join(requests, ended, group, "left"))
+    walks = state.withColumn("distance", F.col("distance").try_cast("long"))
+    answers = many_to_many_join(walks, outcomes.where("reason IS NULL"), group)
     return (
-        many_to_many_join(state, answered, group).select("run_id", "id", "distance", "prev"),
-        lookup_join(requests, ended, group).select("run_id", "graph_id", "source_id"),
+        answers.select("run_id", "id", "distance", "prev"),
+        outcomes.where("reason IS NOT NULL").select("run_id", "graph_id", "source_id", "reason"),
     )
 
 
+@frees_scratch
 def negative_cycle_vertices(edges: DataFrame) -> DataFrame:
     """``(graph_id, id)`` of the vertices that lie on a negative cycle or have a walk to one.
 

@@ -25,8 +25,8 @@ def rank_runs_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paths_runs_batch(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Serve all queued shortest-path runs, and record those that a negative cycle ended."""
-    out = output_folder(spark, out, "negative-cycle-runs")
+    """Serve all queued shortest-path runs, and record why some of them have no answer."""
+    out = output_folder(spark, out, "ended-runs")
     answers, ended = run_queue.serve_path_runs(*_runs_and_edges(spark, data_dir))
     write_table(ended, out)
     return answers

@@ -4,10 +4,11 @@ from collections import defaultdict
 
 import pytest
 
+from rankroute.operators.run_queue import serve_path_runs
 from rankroute.queries import link_paths, ranks, roads, small_graphs, structure
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
-from tests.odd_tables import load
+from tests.odd_tables import WIDE, load, parse_edges
 
 EDGE = ("src", "dst", "weight")
 
@@ -116,7 +117,7 @@ def test_paths_runs_batch(spark, data_dir, tmp_path):
         if job == "paths" and iterations >= 0:
             best = brute_force.best_walks(graphs[graph_id], source, iterations)
             if best is None:
-                ended.append((run_id, graph_id, source))
+                ended.append((run_id, graph_id, source, "negative_cycle"))
             else:
                 expected += [(run_id, vertex, walk[0], walk[2]) for vertex, walk in best.items()]
     out = str(tmp_path / "ended")
@@ -124,6 +125,19 @@ def test_paths_runs_batch(spark, data_dir, tmp_path):
     assert_rows(spark.read.parquet(out), ended)
 
 
+def test_a_run_that_overflows_ends_alone(spark):
+    edges = parse_edges(f"1 1 2 5; 2 1 2 {WIDE}; 2 2 3 1; 3 1 2 {WIDE}; 3 2 1 1")
+    runs = [(*run, "paths", 1) for run in parse_edges("10 1 0; 20 2 0; 21 2 1; 30 3 0")]
+    answers, ended = serve_path_runs(
+        spark.createDataFrame(runs, ["run_id", "graph_id", "iterations", "job", "source_id"]),
+        spark.createDataFrame(edges, ["graph_id", *EDGE]),
+    )
+    expected = f"10 1 0 1; 10 2 5 1; 21 1 0 1; 21 2 {WIDE} 1; 30 1 0 1; 30 2 {WIDE} 1"
+    assert_rows(answers, parse_edges(expected))
+    assert_rows(ended, [(20, 2, 1, "overflow")])
+    assert dict(answers.dtypes)["distance"] == "bigint"
+
+
 @pytest.mark.parametrize("query", [small_graphs.negative_cycle_vertices])
 def test_negative_cycle_vertices(result, data_dir):
     expected = [
