@@ -13,7 +13,7 @@ from rankroute.learning.travel_time import BLOCKED_WEIGHT, time_slot, typical_we
 from rankroute.operators.graph import links
 from rankroute.operators.trips import trip_legs
 from rankroute.plans.edge_index import EdgeIndex
-from rankroute.plans.scratch import LoopStore, materialize
+from rankroute.plans.scratch import LoopStore, frees_scratch, materialize, measure
 from rankroute.plans.skew import lookup_join
 
 # A road's free-flow time counts as much as this many trips, and likewise the general pace in a
@@ -25,34 +25,41 @@ MAX_ERROR = 0.5
 MIN_FACTOR = 0.1
 
 
+@frees_scratch
 def learn_edge_weights(
-    edges: DataFrame, steps: DataFrame, trips: DataFrame, iterations: int = 8
+    edges: DataFrame, steps: DataFrame, trips: DataFrame, tolerance: float = 0.002
 ) -> DataFrame:
     """``(edge_id, src, dst, weight, learned_weight, n_trips)`` for each edge with both ends.
 
     ``learned_weight`` is in whole seconds at a typical time of day and never negative, so it can
     replace ``weight`` in a search. Of parallel edges, trips are taken to use the fastest. A road
-    of unknown weight starts from the typical one, and a blocked road stays blocked.
+    of unknown weight starts from the typical one, and a blocked road stays blocked. A leg that
+    follows no road is priced as a typical one. The fit runs until the roads' factors change by
+    less than ``tolerance`` in the root mean square.
     """
+    if not tolerance > 0:
+        raise ValueError(f"tolerance must be positive, but is {tolerance}")
+    typical = typical_weight(edges)
     is_timed = f"weight >= 0 AND weight < {BLOCKED_WEIGHT}"
     roads = links(edges, "edge_id", "weight").selectExpr(
         "*",
         f"({is_timed}) IS NOT TRUE AS guessed",
-        f"double(if({is_timed}, weight, {typical_weight(edges)})) AS free_flow",
+        f"double(if({is_timed}, weight, {typical})) AS free_flow",
     )
     fastest = (
         roads.groupBy("src", "dst")
         .agg(F.expr("min(struct(guessed, free_flow, edge_id)) AS road"))
         .select("src", "dst", "road.edge_id", "road.free_flow")
     )
-    legs = materialize(lookup_join(materialize(trip_legs(steps)), fastest, ["src", "dst"], "left"))
+    legs = lookup_join(materialize(trip_legs(steps)), fastest, ["src", "dst"], "left")
+    legs = materialize(legs.fillna({"free_flow": float(typical)}))
     observed, pace = _observed_factors(legs, trips)
     usage = materialize(
-        lookup_join(legs, observed, ["trip_id"])
+        lookup_join(legs.where("edge_id IS NOT NULL"), observed, ["trip_id"])
         .groupBy("trip_id", "edge_id", "observed")
         .agg(F.expr("sum(free_flow / route_time) AS share"))
     )
-    return roads.join(_road_factors(usage, iterations), "edge_id", "left").selectExpr(
+    return roads.join(_road_factors(usage, tolerance), "edge_id", "left").selectExpr(
         "edge_id",
         "src",
         "dst",
@@ -64,17 +71,13 @@ def learn_edge_weights(
 
 
 def _observed_factors(legs: DataFrame, trips: DataFrame) -> tuple[DataFrame, float]:
-    """How much slower than is usual at its hour each whole trip was, and the general pace."""
-    routes = (
-        legs.groupBy("trip_id")
-        .agg(F.expr("sum(free_flow) AS route_time"), F.expr("count_if(edge_id IS NULL) AS broken"))
-        .where("broken = 0 AND route_time > 0")
-    )
+    """How much slower than is usual at its hour each trip was, and the general pace."""
+    routes = legs.groupBy("trip_id").agg(F.expr("sum(free_flow) AS route_time"))
     timed = materialize(
         trips.where("duration_s > 0")
         .selectExpr("trip_id", "duration_s", f"{time_slot('started_at')} AS slot")
         .distinct()
-        .join(routes, "trip_id")
+        .join(routes.where("route_time > 0"), "trip_id")
         .selectExpr("trip_id", "slot", "route_time", "duration_s / route_time AS pace")
     )
     pace = timed.agg(F.percentile_approx("pace", 0.5)).first()[0] or 1.0
@@ -89,7 +92,7 @@ def _observed_factors(legs: DataFrame, trips: DataFrame) -> tuple[DataFrame, flo
     return observed.selectExpr("trip_id", "route_time", "pace / usual_pace AS observed"), pace
 
 
-def _road_factors(usage: DataFrame, iterations: int) -> DataFrame:
+def _road_factors(usage: DataFrame, tolerance: float) -> DataFrame:
     """``(edge_id, factor, n_trips)`` from the ``share`` that each road has in each trip."""
     store = LoopStore()
     factors = usage.groupBy(F.col("edge_id").alias("id")).agg(
@@ -98,11 +101,11 @@ def _road_factors(usage: DataFrame, iterations: int) -> DataFrame:
     to_trips = usage.selectExpr("edge_id AS src", "trip_id AS dst", "share", "observed")
     to_roads = usage.selectExpr("trip_id AS src", "edge_id AS dst")
     with EdgeIndex.of(to_trips) as trips_of, EdgeIndex.of(to_roads) as roads_of:
-        for _ in range(iterations):
+        while True:
             errors = (
                 trips_of.follow(factors)
                 .groupBy(F.col("dst").alias("id"))
-                .agg(F.expr("sum(share * (observed - factor)) AS error"))
+                .agg(F.expr("max(observed) - 1 - sum(share * (factor - 1)) AS error"))
             )
             pulls = (
                 roads_of.follow(errors)
@@ -112,9 +115,13 @@ def _road_factors(usage: DataFrame, iterations: int) -> DataFrame:
             moved = (
                 f"(n_trips * factor + pull + {ROAD_PRIOR_TRIPS}D) / (n_trips + {ROAD_PRIOR_TRIPS}D)"
             )
-            factors = store(
+            factors, figures = measure(
                 factors.join(pulls, "id").selectExpr(
-                    "id", f"greatest({moved}, {MIN_FACTOR}D) AS factor", "n_trips"
-                )
+                    "id", f"greatest({moved}, {MIN_FACTOR}D) AS factor", "n_trips", "factor AS old"
+                ),
+                store,
+                change="coalesce(sqrt(avg(pow(factor - old, 2))), 0)",
             )
-    return factors.withColumnRenamed("id", "edge_id")
+            factors = factors.drop("old")
+            if figures["change"] < tolerance:
+                return factors.withColumnRenamed("id", "edge_id")

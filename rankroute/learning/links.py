@@ -12,6 +12,7 @@ link to it, the k most linked ones open to it on its site and the k most linked
 overall. Scoring these finds the exact top k without forming all pairs.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
@@ -21,11 +22,12 @@ from pyspark.sql import functions as F
 from rankroute.functions.clock import instant_literal
 from rankroute.operators.graph import degrees, links
 from rankroute.plans.numbering import with_position
-from rankroute.plans.scratch import materialize, measure
-from rankroute.plans.skew import lookup_join
+from rankroute.plans.scratch import frees_scratch, materialize, measure
+from rankroute.plans.skew import HotKeys, lookup_join
 
 SIGNALS = ("returned", "on_site", "anywhere")
-FITTING_STEPS = 8
+# The fit ends once no weight changes by more than this share of itself.
+FIT_TOLERANCE = 1e-3
 
 _PAIR = ["src", "dst"]
 
@@ -39,9 +41,14 @@ class LinkHistory:
         members, figures = measure(
             degrees(known).join(sites, "id", "left"), total="coalesce(sum(in_degree + 1), 1)"
         )
+        # The hubs are found once. Links are also read backwards, so both ends count.
+        ends = members.selectExpr("id", "out_degree + in_degree AS n_rows")
+        hot_pages = HotKeys.from_counts(ends, ["id"])
+        self._hot = {end: hot_pages.named(end) for end in _PAIR}
+        self._hot["site"] = HotKeys.of(members, ["site"])
         site_totals = members.groupBy("site").agg(F.expr("sum(in_degree + 1) AS site_total"))
         self.members, self.exposure = measure(
-            lookup_join(members, site_totals, ["site"], "left").selectExpr(
+            self._join(members, site_totals, "site", "left").selectExpr(
                 *members.columns,
                 "(in_degree + 1) / site_total AS site_popularity",
                 f"(in_degree + 1) / {figures['total']} AS popularity",
@@ -56,7 +63,7 @@ class LinkHistory:
         senders = self.members.selectExpr("id AS src", "out_degree", "site AS src_site")
         targets = self.members.selectExpr("id AS dst", "site", "site_popularity", "popularity")
         back = self.known.selectExpr("dst AS src", "src AS dst", "1D AS returned")
-        joined = lookup_join(pairs.join(back, _PAIR, "left"), senders, ["src"], counted=pairs)
+        joined = self._join(pairs.join(back, _PAIR, "left"), senders, "src")
         return lookup_join(joined, targets, ["dst"], counted=pairs).selectExpr(
             *_PAIR,
             "coalesce(returned, 0) AS returned",
@@ -72,14 +79,16 @@ class LinkHistory:
         """
         examples, figures = measure(self.signals(added).where("anywhere > 0"), n="count(*)")
         weights = dict.fromkeys(SIGNALS, 1.0)
-        for _ in range(FITTING_STEPS if figures["n"] else 0):
+        while figures["n"]:
             shares = examples.selectExpr(
                 *(f"sum({weights[name]}D * {name} / ({_rate(weights)}))" for name in SIGNALS)
             ).first()
-            weights = {
+            before, weights = weights, {
                 name: (share + 1) / (self.exposure[name] + 1)
                 for name, share in zip(SIGNALS, shares)
             }
+            if all(math.isclose(before[n], weights[n], rel_tol=FIT_TOLERANCE) for n in SIGNALS):
+                break
         return weights
 
     def propose(self, weights: Mapping[str, float], count: int) -> DataFrame:
@@ -100,28 +109,30 @@ class LinkHistory:
             .where(F.col("position") <= count)
         )
 
+    def _join(self, facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        return lookup_join(facts, lookup, [key], how, self._hot[key])
+
     def _most_linked_open(self, scope: Sequence[str], count: int) -> DataFrame:
         """For each page, the ``count`` most linked others in its ``scope`` that it lacks."""
         members = self.members.dropna(subset=[*scope, "id"]).selectExpr(
             *scope, "id", "-in_degree AS standing"
         )
         league = materialize(
-            with_position(members, ["standing", "id"], scope).selectExpr(
+            with_position(members, ["standing", "id"], scope, hot=self._hot["site"]).selectExpr(
                 *scope, "id AS dst", "position AS place"
             )
         )
         closed = self.known.unionByName(members.selectExpr("id AS src", "id AS dst"))
-        places = lookup_join(closed, league, ["dst"])
+        places = self._join(closed, league, "dst")
         if scope:
             own_scope = members.selectExpr("id AS src", f"struct({', '.join(scope)}) AS own")
-            places = lookup_join(places, own_scope, ["src"], counted=closed).where(
-                f"own = struct({', '.join(scope)})"
-            )
+            places = self._join(places, own_scope, "src").where(f"own = struct({', '.join(scope)})")
         # The closed place at some position has (place - position) open places before it. So the
         # n-th open place is n plus the closed places that have at most n open ones before them.
         nth_open = ", ".join(f"{n} + count_if(place - position <= {n})" for n in range(count))
+        places = materialize(places.select("src", *scope, "place"))
         wanted = materialize(
-            with_position(materialize(places.select("src", *scope, "place")), ["place"], ["src"])
+            with_position(places, ["place"], ["src"], hot=self._hot["src"])
             .groupBy("src", *scope)
             .agg(F.expr(f"array({nth_open}) AS places"))
             .selectExpr("src", *scope, "explode(places) AS place")
@@ -133,6 +144,7 @@ def _rate(weights: Mapping[str, float]) -> str:
     return " + ".join(f"{weights[name]}D * {name}" for name in SIGNALS)
 
 
+@frees_scratch
 def predict_links(
     edges: DataFrame,
     pages: DataFrame,

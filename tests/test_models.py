@@ -137,6 +137,16 @@ def test_learned_weights_find_the_slow_roads(spark, tmp_path):
     assert dict(rows_of(learned)) == pytest.approx(dict(enumerate(real)), rel=0.15)
 
 
+def test_trips_with_a_broken_leg_are_learned_from(spark, tmp_path):
+    roads = [(n, n, n + 10, 100, 0) for n in range(3)]
+    trips = [(trip, None, None, at(1), 260 if trip % 3 == 0 else 200) for trip in range(90)]
+    routes = {trip: (trip % 3, trip % 3 + 10, 99) for trip in range(90)}
+    steps = [(trip, *step) for trip, route in routes.items() for step in enumerate(route)]
+    tables = write_odd_tables(tmp_path, road_edges=roads, road_trips=trips, trip_steps=steps)
+    learned = models.learn_edge_weights(spark, tables).select("edge_id", "learned_weight")
+    assert dict(rows_of(learned)) == pytest.approx({0: 160, 1: 100, 2: 100}, abs=5)
+
+
 def test_learned_weights_predict_held_out_trips_better(spark, sample_tables):
     names = ("road_edges", "trip_steps", "road_trips")
     edges, steps, trips = (read_table(spark, sample_tables, name) for name in names)
