@@ -16,8 +16,9 @@ from rankroute.errors import require_non_negative
 from rankroute.functions.numeric import checked_sum
 from rankroute.operators.graph import cheapest_edges, weighted_edges
 from rankroute.operators.search import Search
+from rankroute.operators.trees import unrooted
 from rankroute.plans.edge_index import EdgeIndex
-from rankroute.plans.scratch import LoopStore, measure
+from rankroute.plans.scratch import LoopStore, materialize, measure
 from rankroute.plans.skew import lookup_join
 
 STATE_COLUMNS = ("id", "distance", "hops", "prev")
@@ -139,8 +140,7 @@ def improve_paths(
 def surviving_paths(edges: DataFrame, tree: DataFrame) -> DataFrame:
     """The part of an older graph's ``tree`` that ``edges`` can still match or beat.
 
-    A tree edge is broken if it is gone or dearer. Without negative weights, no walk that is
-    cheaper than the nearest broken edge's target can have used one.
+    A tree edge is broken if it is gone or dearer, and the subtree below it is left out.
     """
     parents = tree.selectExpr("id AS prev", "distance AS before")
     steps = lookup_join(tree.where("hops > 0"), parents, ["prev"])
@@ -149,8 +149,11 @@ def surviving_paths(edges: DataFrame, tree: DataFrame) -> DataFrame:
         F.expr("prev = src AND id = dst AND weight <= distance - before"),
         "left_anti",
     )
-    nearest = broken.agg(F.min("distance")).first()[0]
-    return tree if nearest is None else tree.where(F.col("distance") < nearest)
+    # A vertex that is its own predecessor cuts all below it off from the root.
+    severed = tree.join(broken.selectExpr("id", "id AS loop"), "id", "left").selectExpr(
+        "id", "hops", "coalesce(loop, prev) AS prev"
+    )
+    return tree.join(unrooted(materialize(severed)), "id", "left_anti")
 
 
 def reach_by_round(

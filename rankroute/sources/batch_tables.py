@@ -4,16 +4,22 @@ Spark may repeat a batch after a failure. Each batch is stored under its number,
 takes the place of the first try, and reads can ask for the table as it was ``before`` a batch.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rankroute.plans.scratch import materialize
 from rankroute.sources.snapshots import Snapshots
 
-# An upsert table is rewritten whole once this many batches of changes have piled up.
+# Batches are merged once this many have piled up.
 COMPACT_EVERY = 16
+N_TIERS = 4
+
+
+def _sorted(rows: DataFrame, key: str | None) -> DataFrame:
+    return rows.sortWithinPartitions(key) if key else rows
 
 
 def _paths_before(snapshots: Snapshots, batch: int | None) -> dict[int, str]:
@@ -21,18 +27,53 @@ def _paths_before(snapshots: Snapshots, batch: int | None) -> dict[int, str]:
 
 
 class AppendTable:
-    """All rows of all batches."""
+    """All rows of all batches, which are numbered from 0 without gaps.
+
+    Every ``compact_every`` batches are merged into a segment, as many segments into a larger
+    one, and so on. A read opens only a few of each tier, and a row is rewritten once per tier.
+    Rows are sorted by ``key``, if there is one, so that filters on it skip most of the files.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: str | None = None,
+        compact_every: int = COMPACT_EVERY,
+    ):
         self._spark, self._schema = spark, StructType.fromDDL(schema)
-        self._batches = Snapshots(spark, folder, "batch")
+        self._key, self._fan_in = key, compact_every
+        labels = ["batch", *(f"tier{tier}" for tier in range(1, N_TIERS))]
+        self._tiers = [Snapshots(spark, folder, label) for label in labels]
 
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store the rows of a batch and return their scan."""
-        return self._batches.write(batch, rows.to(self._schema))
+        rows = rows.to(self._schema)
+        stored = self._tiers[0].write(batch, _sorted(rows, self._key))
+        for tier in range(1, N_TIERS):
+            n_segments, rest = divmod(batch + 1, self._fan_in**tier)
+            if rest:
+                break
+            parts = range((n_segments - 1) * self._fan_in, n_segments * self._fan_in)
+            merged = self._scan(self._tiers[tier - 1].complete(parts).values())
+            merged = merged.repartitionByRange(self._key, *merged.columns) if self._key else merged
+            self._tiers[tier].write(n_segments - 1, _sorted(merged, self._key))
+        return stored
 
     def read(self, before: int | None = None) -> DataFrame:
-        paths = _paths_before(self._batches, before).values()
+        paths, covered = [], 0
+        for tier in reversed(range(N_TIERS)):
+            span = self._fan_in**tier
+            first = covered // span
+            among = None if tier == N_TIERS - 1 else range(first, first + self._fan_in)
+            for number, path in sorted(self._tiers[tier].complete(among).items()):
+                if before is None or (number + 1) * span <= before:
+                    paths.append(path)
+                    covered = (number + 1) * span
+        return self._scan(paths)
+
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*paths)
 
 
@@ -58,14 +99,30 @@ class UpsertTable:
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Store the changes of a batch, which must hold each key at most once."""
-        self._changes.write(batch, rows.withColumn("_batch", F.lit(batch)).to(self._schema))
+        rows = rows.withColumn("_batch", F.lit(batch)).to(self._schema)
+        self._changes.write(batch, _sorted(rows, self._keys[0]))
         paths = self._paths(before=batch + 1)
         if len(paths) > self._compact_every:
-            self._compacted.write(batch, self._merge(paths))
+            self._compacted.write(batch, _sorted(self._merge(self._scan(paths)), self._keys[0]))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows. Filters on the keys reach the scan."""
-        return self._merge(self._paths(before)).drop("_batch")
+        paths = self._paths(before)
+        return (self._merge(self._scan(paths)) if paths[1:] else self._scan(paths)).drop("_batch")
+
+    def lookup(self, condition: Column, before: int | None = None) -> DataFrame:
+        """The current rows that meet a ``condition`` on any columns, merging only their keys."""
+        keys = self._scan(self._paths(before)).where(condition)
+        return self.at_keys(keys, before).where(condition)
+
+    def at_keys(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The current rows of these ``keys``. While they are few, the table is not shuffled."""
+        keys, versions = materialize(keys.select(*self._keys)), self._scan(self._paths(before))
+        return self._merge(versions.join(keys, list(self._keys), "left_semi")).drop("_batch")
+
+    def n_versions(self, before: int | None = None) -> int:
+        """How many rows a read has to merge, which is known from the files' footers."""
+        return self._scan(self._paths(before)).count()
 
     def is_new(self) -> bool:
         """Whether nothing has been stored yet."""
@@ -79,10 +136,10 @@ class UpsertTable:
         through = max(compacted)
         return [compacted[through], *(path for n, path in changes.items() if n > through)]
 
-    def _merge(self, paths: list[str]) -> DataFrame:
-        rows = self._spark.read.schema(self._schema).parquet(*paths)
-        if len(paths) <= 1:
-            return rows
+    def _scan(self, paths: list[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self._keys]
         winner = F.max_by(F.struct(*values), F.struct(*self._precedence, "_batch")).alias("winner")
         merged = rows.groupBy(*self._keys).agg(winner).select(*self._keys, "winner.*")

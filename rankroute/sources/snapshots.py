@@ -27,10 +27,11 @@ class Snapshots:
         frame.write.option(_WRITE_MARKER, "true").parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)
 
-    def complete(self) -> dict[int, str]:
-        """The path of each number's complete attempt."""
-        paths = {}
-        for marker in find(self.spark, self.folder, f"{self.label}=*/attempt-*/{SUCCESS_MARKER}"):
+    def complete(self, among: range | None = None) -> dict[int, str]:
+        """The path of each number's complete attempt, or only of the numbers ``among`` some."""
+        numbers = "*" if among is None else f"{{{','.join(map(str, among))}}}"
+        pattern, paths = f"{self.label}={numbers}/attempt-*/{SUCCESS_MARKER}", {}
+        for marker in find(self.spark, self.folder, pattern):
             numbered_folder = marker.split("/")[-3]
             paths[int(numbered_folder.split("=")[1])] = marker.removesuffix(f"/{SUCCESS_MARKER}")
         return paths

@@ -7,6 +7,7 @@ from rankroute.functions.clock import HOUR_MICROS, utc_hour_start
 from rankroute.operators.graph import edge_ends, links, weighted_edges
 from rankroute.operators.paths import STATE_SCHEMA, improve_paths
 from rankroute.operators.ranking import pagerank
+from rankroute.operators.repair import repair_tree
 from rankroute.plans.scratch import materialize, measure
 from rankroute.sources.batch_tables import AppendTable, UpsertTable
 from rankroute.sources.edge_text import malformed_lines, parse_lines, sound_edges
@@ -150,7 +151,8 @@ class GrowingPaths(StreamJob):
     """Keeps the distances from one source current while edges arrive.
 
     New edges can only shorten walks, so each batch searches on from the stored distances,
-    starting at the vertices that gained an out-edge.
+    starting at the vertices that gained an out-edge. A batch with few effects looks up just the
+    rows that it needs; only one that changes much of the tree lays out the whole graph.
     """
 
     input_table = "link_edges"
@@ -158,14 +160,21 @@ class GrowingPaths(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, source: int | None):
         super().__init__(spark, folder)
         self.source = source
-        self.edges = AppendTable(spark, f"{folder}/edges", "src LONG, dst LONG, weight LONG")
+        self.edges = AppendTable(spark, f"{folder}/edges", "src LONG, dst LONG, weight LONG", "src")
         self.distances = UpsertTable(spark, f"{folder}/distances", STATE_SCHEMA, ["id"])
 
     def process(self, rows: DataFrame, batch: int) -> None:
         arrived = self.edges.append(batch, weighted_edges(rows))
-        known = materialize(self.distances.read(before=batch))
-        best = improve_paths(self.edges.read(), self.source, known, arrived)
-        self.distances.upsert(batch, best.join(known, best.columns, "left_anti"))
+        edges, known = self.edges.read(), self.distances.read(before=batch)
+        size = self.distances.n_versions(before=batch)
+        changed = repair_tree(
+            edges.where, known.where, self.source, size, added=arrived, removed=arrived.limit(0)
+        )
+        if changed is None:
+            known = materialize(known)
+            best = improve_paths(edges, self.source, known, arrived)
+            changed = best.join(known, best.columns, "left_anti")
+        self.distances.upsert(batch, changed)
 
     def result(self) -> DataFrame:
         return self.distances.read().select("id", "distance")

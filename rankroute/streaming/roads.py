@@ -5,8 +5,15 @@ from pyspark.sql import functions as F
 
 from rankroute.operators import changes
 from rankroute.operators.graph import non_negative_edges
-from rankroute.operators.paths import STATE_SCHEMA, improve_paths, surviving_paths
-from rankroute.plans.scratch import materialize
+from rankroute.operators.paths import (
+    STATE_SCHEMA,
+    improve_paths,
+    reachable,
+    shortest_path_tree,
+    surviving_paths,
+)
+from rankroute.operators.repair import repair_tree
+from rankroute.plans.scratch import materialize, measure, scratch_scope
 from rankroute.plans.skew import lookup_join
 from rankroute.sources.batch_tables import AppendTable, UpsertTable
 from rankroute.sources.tables import SCHEMAS
@@ -48,23 +55,46 @@ class RoadUpserts(StreamJob):
 class RoadDistances(RoadUpserts):
     """Keeps the travel times from one source current as well as the network.
 
-    After a batch, the stored distances that the changes cannot have raised are kept, and the
-    search goes on from them. Only the rows that differ are written.
+    After a batch, only the subtrees below changed roads are searched again, and only the rows that
+    differ are written. A batch with few effects looks up just the roads and distances that it
+    needs; only one that changes much of the tree lays out the whole network.
     """
 
     def __init__(self, spark: SparkSession, folder: str, edges: DataFrame, source: int | None):
         super().__init__(spark, folder, edges)
         self.source = source
         self.distances = UpsertTable(spark, f"{folder}/distances", STATE_SCHEMA, ["id"])
+        if self.distances.is_new():
+            with scratch_scope():
+                tree = shortest_path_tree(non_negative_edges(self.network()), source)
+                self.distances.upsert(INITIAL_BATCH, tree)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         super().process(rows, batch)
+        changed = self._repaired(changes.change_versions(rows), batch)
+        self.distances.upsert(batch, self._searched(batch) if changed is None else changed)
+
+    def _repaired(self, touched: DataFrame, batch: int) -> DataFrame | None:
+        def roads(versions: DataFrame) -> DataFrame:
+            return non_negative_edges(changes.live_edges(versions))
+
+        old = materialize(roads(self.versions.at_keys(touched, before=batch)))
+        new = materialize(roads(self.versions.at_keys(touched)))
+        return repair_tree(
+            lambda condition: roads(self.versions.lookup(condition)),
+            lambda condition: reachable(self.distances.lookup(condition, before=batch)),
+            self.source,
+            self.distances.n_versions(before=batch),
+            added=new.subtract(old),
+            removed=old.subtract(new),
+        )
+
+    def _searched(self, batch: int) -> DataFrame:
         edges = materialize(non_negative_edges(self.network()))
-        known = materialize(self.distances.read(before=batch).where("distance IS NOT NULL"))
+        known = materialize(reachable(self.distances.read(before=batch)))
         best = improve_paths(edges, self.source, surviving_paths(edges, known))
-        changed = best.join(known, best.columns, "left_anti")
         cut_off = known.select("id").join(best, "id", "left_anti")
-        self.distances.upsert(batch, changed.unionByName(cut_off, allowMissingColumns=True))
+        return best.join(known, best.columns, "left_anti").unionByName(cut_off, True)
 
     def result(self) -> DataFrame:
         return self.distances.read().where("distance IS NOT NULL").select("id", "distance")
@@ -73,7 +103,8 @@ class RoadDistances(RoadUpserts):
 class SlowTripAlerts(StreamJob):
     """Raises one alert per trip that takes over ``factor`` times its distance plus ``slack_s``.
 
-    ``distances (source_id, id, distance)`` should be a stored table, as every batch reads it.
+    ``distances (source_id, id, distance)`` should be a stored table, as every batch scans it.
+    Of the earlier alerts, a batch reads only those within its own range of trip ids.
     """
 
     input_table = "road_trips"
@@ -94,16 +125,26 @@ class SlowTripAlerts(StreamJob):
             F.expr(f"try_add(try_multiply(distance, {factor}), {slack_s}) AS allowed_s"),
         )
         schema = "trip_id LONG, duration_s LONG, distance LONG"
-        self.alerts = AppendTable(spark, f"{folder}/alerts", schema)
+        self.alerts = AppendTable(spark, f"{folder}/alerts", schema, "trip_id")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        slow = (
-            lookup_join(rows, self.distances, ["origin_id", "target_id"])
+        # Stored, the batch has a known size. A small one is sent to the large tables' scans.
+        trips, span = measure(
+            rows.select("trip_id", "origin_id", "target_id", "duration_s").distinct(),
+            first="coalesce(min(trip_id), 0)",
+            last="coalesce(max(trip_id), 0)",
+        )
+        slow = materialize(
+            lookup_join(trips, self.distances, ["origin_id", "target_id"])
             .where("duration_s > allowed_s")
             .select("trip_id", "duration_s", "distance")
-            .distinct()
         )
-        self.alerts.append(batch, slow.join(self.alerts.read(before=batch), "trip_id", "left_anti"))
+        raised = (
+            self.alerts.read(before=batch)
+            .where(F.col("trip_id").between(span["first"], span["last"]))
+            .join(slow, "trip_id", "left_semi")
+        )
+        self.alerts.append(batch, slow.join(raised, "trip_id", "left_anti"))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -5,9 +5,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rankroute.operators.multi_source import distances_from
+from rankroute.operators.paths import shortest_path_tree, surviving_paths
+from rankroute.plans.edge_index import EdgeIndex
 from rankroute.queries import streams_sql
 from rankroute.queries.inputs import depots, roads
-from rankroute.sources.batch_tables import UpsertTable
+from rankroute.sources.batch_tables import AppendTable, UpsertTable
 from rankroute.sources.tables import read_table
 from rankroute.streaming.links import (
     EdgeIngest,
@@ -17,8 +19,9 @@ from rankroute.streaming.links import (
     VertexDegrees,
 )
 from rankroute.streaming.roads import RoadDistances, RoadUpserts, SlowTripAlerts
+from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows
-from tests.odd_tables import ODD_ROWS, at, to_arrow
+from tests.odd_tables import ODD_ROWS, at, parse_edges, to_arrow
 
 
 @pytest.fixture
@@ -89,6 +92,7 @@ def test_a_repeated_batch_counts_once(
 def test_road_distances_rise_vanish_and_return(spark, graph, tmp_path, deliver):
     edges = graph("1 2 1; 2 3 1; 2 4 9; 3 4 1").selectExpr("src * 10 + dst AS edge_id", "*")
     job = RoadDistances(spark, str(tmp_path / "job"), edges, 1)
+    assert_rows(job.result(), [(1, 0), (2, 1), (3, 2), (4, 3)])
     for change, expected in [
         ((1, 23, "delete", None, None, None, at(1)), [(1, 0), (2, 1), (4, 10)]),
         ((2, 24, "upsert", 2, 4, 20, at(2)), [(1, 0), (2, 1), (4, 21)]),
@@ -99,6 +103,39 @@ def test_road_distances_rise_vanish_and_return(spark, graph, tmp_path, deliver):
         assert_rows(job.result(), expected)
 
 
+# A few vertices that changes concern, beside many that they do not.
+WIDE_GRAPH = parse_edges("1 2 1; 2 3 1; 3 4 1; 3 5 1; 2 4 9") + [(1, n, 1) for n in range(10, 900)]
+
+
+def distances_in(edges) -> list[tuple]:
+    return [(vertex, walk[0]) for vertex, walk in brute_force.best_walks(edges, 1).items()]
+
+
+def test_closing_one_road_searches_only_its_subtree(spark, tmp_path, deliver, monkeypatch):
+    numbered = [(number, *edge) for number, edge in enumerate(WIDE_GRAPH)]
+    edges = spark.createDataFrame(numbered, ["edge_id", "src", "dst", "weight"])
+    job = RoadDistances(spark, str(tmp_path / "job"), edges, 1)
+    monkeypatch.delattr(EdgeIndex, "of")
+    job.catch_up(deliver("road_changes", [(1, 1, "delete", None, None, None, at(1))]))
+    assert_rows(job.result(), distances_in(WIDE_GRAPH[:1] + WIDE_GRAPH[2:]))
+    written = spark.read.parquet(*map(str, tmp_path.glob("job/distances/batch=0/*")))
+    assert_rows(written.select("id", "distance"), [(3, None), (4, 10), (5, None)])
+
+
+def test_one_new_link_does_not_lay_out_the_graph_again(spark, tmp_path, deliver, monkeypatch):
+    job = GrowingPaths(spark, str(tmp_path / "job"), 1)
+    job.catch_up(deliver("link_edges", [(*edge, None, at(0)) for edge in WIDE_GRAPH]))
+    monkeypatch.delattr(EdgeIndex, "of")
+    job.catch_up(deliver("link_edges", [(1, 3, -4, None, at(1))]))
+    assert_rows(job.result(), distances_in([*WIDE_GRAPH, (1, 3, -4)]))
+
+
+def test_only_the_subtree_of_a_broken_edge_is_given_up(graph):
+    tree = shortest_path_tree(graph("1 2 1; 2 3 1; 1 4 50; 4 5 50"), 1)
+    left = surviving_paths(graph("1 2 2; 2 3 1; 1 4 50; 4 5 49"), tree)
+    assert_rows(left.select("id"), [(1,), (4,), (5,)])
+
+
 def test_a_negative_cycle_stops_the_stream_and_keeps_the_last_distances(spark, tmp_path, deliver):
     job = GrowingPaths(spark, str(tmp_path / "job"), 1)
     job.catch_up(deliver("link_edges", [(1, 2, 1, None, at(0))]))
@@ -123,3 +160,13 @@ def test_compaction_bounds_what_a_read_merges(spark, tmp_path):
     assert_rows(table.read(), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)])
     assert_rows(table.read(before=2), [(0, 0), (1, 1), (2, 1)])
     assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"through=2", "batch=3"}
+
+
+def test_appended_batches_merge_into_tiers(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id LONG", "id", compact_every=2)
+    for batch in (0, 1, 2, 3, 3, 4, 5, 6):
+        table.append(batch, spark.range(batch, batch + 1))
+    assert_rows(table.read(), [(n,) for n in range(7)])
+    assert_rows(table.read(before=3), [(0,), (1,), (2,)])
+    opened = {path.split("/")[-3] for path in table.read().inputFiles()}
+    assert opened == {"tier2=0", "tier1=2", "batch=6"}
