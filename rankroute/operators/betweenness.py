@@ -1,5 +1,7 @@
 """Betweenness centrality from chosen sources, by Brandes' accumulation over best routes."""
 
+import math
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,10 +10,12 @@ from pyspark.sql import functions as F
 from rankroute.operators.graph import cheapest_edges, vertices
 from rankroute.operators.multi_source import distances_from, last_edges
 from rankroute.plans.edge_index import EdgeIndex
-from rankroute.plans.scratch import materialize, measure
-from rankroute.settings import FUSED_ITERATIONS
+from rankroute.plans.scratch import frees_scratch, materialize, measure
+from rankroute.plans.skew import HotKeys
+from rankroute.settings import FUSED_ITERATIONS, SHUFFLE_PARTITIONS
 
 
+@frees_scratch
 def betweenness(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``(id, betweenness)``: how many best routes from ``sources (source_id)`` pass each vertex.
 
@@ -48,19 +52,25 @@ def betweenness(edges: DataFrame, sources: DataFrame) -> DataFrame:
 def _sum_by_level(edges: DataFrame, amounts: DataFrame, depth: int) -> DataFrame:
     """Add ``received`` to ``amounts``, as each level passes all it holds along every edge.
 
-    An edge leads from its ``level`` to the next. Each query takes only the rows and edges of a
-    few levels, so how often a row is shuffled does not grow with the depth.
+    An edge leads from its ``level`` to the next. Both tables are stored in bands of a few levels,
+    and each query reads one band, so how often a row is read does not grow with the depth.
     """
-    fused = FUSED_ITERATIONS.of(edges.sparkSession)
-    amounts = amounts.withColumn("received", F.lit(0.0))
-    finished = [amounts.where("level = 0")]
-    for low in range(0, depth, fused):
+    spark = edges.sparkSession
+    fused = FUSED_ITERATIONS.of(spark)
+    n_bands = max(math.ceil(depth / fused), 1)
+    edges = materialize(edges.withColumn("band", F.floor(F.col("level") / fused)), "band")
+    banded = {"band": F.floor((F.col("level") - 1) / fused), "received": F.lit(0.0)}
+    amounts = materialize(amounts.withColumns(banded), "band")
+    hubs = HotKeys.of(edges, ["source_id", "src"], n_bands * SHUFFLE_PARTITIONS.of(spark))
+    hubs = replace(hubs.named("source_id", "id"), total_rows=hubs.total_rows // n_bands)
+    finished = [amounts.where("band = -1").drop("band")]
+    for band, low in enumerate(range(0, depth, fused)):
         high = min(low + fused, depth)
-        waiting = amounts.where(f"level > {low} AND level <= {high}")
+        waiting = amounts.where(f"band = {band}").drop("band")
         state = finished[-1].where(f"level = {low}").unionByName(waiting)
         state = state.withColumn("turn", F.lit(low))
-        between = edges.where(f"level >= {low} AND level < {high}").drop("level")
-        with EdgeIndex.of(between, ["source_id"]) as index:
+        between = edges.where(f"band = {band}").drop("level", "band")
+        with EdgeIndex.of(between, ["source_id"], hubs=hubs) as index:
             for _ in range(low, high):
                 state = _pass_on(index, state)
             finished.append(materialize(state.drop("turn")).where(f"level > {low}"))

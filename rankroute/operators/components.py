@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from rankroute.operators.graph import both_directions, links, relabel_edges, vertices
 from rankroute.operators.search import Search
 from rankroute.plans.edge_index import EdgeIndex
-from rankroute.plans.scratch import LoopStore, materialize, measure
+from rankroute.plans.scratch import LoopStore, frees_scratch, materialize, measure
 from rankroute.plans.skew import lookup_join
 
 # How far labels spread before the vertices that share one are merged.
 HOPS_PER_CONTRACTION = 5
 
 
+@frees_scratch
 def weak_components(edges: DataFrame) -> DataFrame:
     """``(id, component, size)``, where a component is named after its lowest id.
 
@@ -51,6 +52,7 @@ def weak_components(edges: DataFrame) -> DataFrame:
     return lookup_join(members, _describe(members), ["label"]).drop("label")
 
 
+@frees_scratch
 def strong_components(edges: DataFrame) -> DataFrame:
     """``(id, component, size, is_trap)``. No edge leaves a trap, so rank never escapes it.
 
@@ -58,13 +60,14 @@ def strong_components(edges: DataFrame) -> DataFrame:
     agree, it is in that label's component. An edge whose ends learned different things lies in
     no component. The next phase runs on the edges that remain.
     """
-    edges, store, found = links(edges), LoopStore(), []
+    edges, store, halfway, found = links(edges), LoopStore(), LoopStore(), []
     remaining = edges.where("src != dst")
     while True:
-        marks = materialize(_lowest_labels(remaining))
+        marks = _lowest_labels(remaining)
         found.append(marks.where("upstream = downstream").selectExpr("id", "upstream AS label"))
         undecided = marks.where("upstream != downstream")
-        remaining, figures = measure(_between_equals(remaining, undecided), store, n="count(*)")
+        inside = _between_equals(remaining, undecided, halfway)
+        remaining, figures = measure(inside, store, n="count(*)")
         if not figures["n"]:
             break
     members = materialize(
@@ -93,20 +96,23 @@ def _describe(members: DataFrame) -> DataFrame:
     return members.groupBy("label").agg(F.expr("min(id) AS component"), F.expr("count(*) AS size"))
 
 
+@frees_scratch
 def _lowest_labels(edges: DataFrame) -> DataFrame:
     two_way = _free(both_directions(edges))
     with EdgeIndex.of(two_way, ["forward"]) as index:
         search = Search(index, ties=())
         labels = search.converge(search.start(_labelled(vertices(two_way, "forward"))))
-    return labels.groupBy("id").agg(
-        F.expr("min(distance) FILTER (WHERE forward) AS upstream"),
-        F.expr("min(distance) FILTER (WHERE NOT forward) AS downstream"),
+    return materialize(
+        labels.groupBy("id").agg(
+            F.expr("min(distance) FILTER (WHERE forward) AS upstream"),
+            F.expr("min(distance) FILTER (WHERE NOT forward) AS downstream"),
+        )
     )
 
 
-def _between_equals(edges: DataFrame, marks: DataFrame) -> DataFrame:
+def _between_equals(edges: DataFrame, marks: DataFrame, store: LoopStore) -> DataFrame:
     """The distinct edges whose ends are both in ``marks``, with the same labels."""
-    leaving = materialize(lookup_join(edges, marks.withColumnRenamed("id", "src"), ["src"]))
+    leaving = store(lookup_join(edges, marks.withColumnRenamed("id", "src"), ["src"]))
     keys = ["dst", "upstream", "downstream"]
     inside = lookup_join(leaving, marks.withColumnRenamed("id", "dst"), keys, "left_semi")
     return inside.select("src", "dst").distinct()
