@@ -8,8 +8,9 @@ in the conversation, and ``seq`` orders what happens to it:
 - ``regenerate`` discards it, and the deltas that follow make up the new answer;
 - ``delete`` removes the message until one of the three above brings it back.
 
-The log is shuffled once, by conversation. Long conversations are cut into parts of successive
-turns, so that none has to fit into one task or one row.
+Events are first folded in stretches of ``seq``, so that no message's history has to fit into one
+task. What is left is partitioned by conversation and folded again. Long conversations are cut
+into parts of successive turns, so that none has to fit into one task or one row either.
 """
 
 from functools import reduce
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TURNS_PER_PART = 256
+EVENTS_PER_STRETCH = 65_536
 RESTARTS = ("message", "edit", "regenerate")
 
 # The template: a turn is TURN_START, the role, a line feed, the text and TURN_END.
@@ -35,22 +37,12 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     ``conv_id`` or ``turn`` is a value like any other. Null text is empty. The role is the last one
     given, or empty. Events of no known kind are ignored.
     """
-    event = F.struct(
-        "seq",
-        (F.col("kind") == "delta").alias("appends"),
-        "kind",
-        F.coalesce("text", F.lit("")).alias("text"),
-        "role",
-    )
-    part = F.expr(f"(turn - pmod(turn, {turns_per_part})) DIV {turns_per_part}")
-    histories = (
-        events.where(F.col("kind").isin(*RESTARTS, "delta", "delete"))
-        .select("conv_id", part.alias("part"), "turn", event.alias("event"))
-        .repartition("conv_id", "part")
-        .groupBy("conv_id", "part", "turn")
-        .agg(F.sort_array(F.collect_set("event")).alias("history"))
-    )
-    return histories.select("conv_id", "part", "turn", F.inline(_outcome(F.col("history"))))
+    known = events.where(F.col("kind").isin(*RESTARTS, "delta", "delete"))
+    stretch = _block_of("seq", EVENTS_PER_STRETCH).alias("seq")
+    summaries = _folded(known, "conv_id", "turn", stretch)
+    in_parts = summaries.withColumn("part", _block_of("turn", turns_per_part))
+    messages = _folded(in_parts.repartition("conv_id", "part"), "conv_id", "part", "turn")
+    return messages.where("kind != 'delete'").drop("kind").fillna("", ["role"])
 
 
 def render(messages: DataFrame, learned_role: str = "assistant") -> DataFrame:
@@ -110,31 +102,45 @@ def text_under_loss(formatted: Column, loss_spans: Column) -> Column:
     return _unescaped(F.array_join(texts, ""))
 
 
-def _outcome(history: Column) -> Column:
-    """Fold a message's sorted events into an array of one ``(role, text)``, or none if deleted.
+def _block_of(column: str, size: int) -> Column:
+    return F.expr(f"{column} DIV {size} - int({column} % {size} < 0)")
 
-    The state notes where the live text begins instead of holding it, which keeps the fold linear.
-    """
 
-    def state(seen: Column, begins: Column, deleted: Column, role: Column) -> Column:
+def _folded(events: DataFrame, *keys: str | Column) -> DataFrame:
+    """Per key, the one event ``(kind, role, text)`` that has the effect of all its events."""
+    event = F.struct(
+        "seq",
+        (F.col("kind") == "delta").alias("appends"),
+        "kind",
+        F.coalesce("text", F.lit("")).alias("text"),
+        "role",
+    )
+    histories = events.groupBy(*keys).agg(F.sort_array(F.collect_set(event)).alias("history"))
+    return histories.select("*", F.inline(F.array(_outcome(F.col("history"))))).drop("history")
+
+
+def _outcome(history: Column) -> Column:
+    """Fold sorted events. The state only notes where the live text begins, to stay linear."""
+
+    def state(seen: Column, begins: Column, kind: Column, role: Column) -> Column:
         return F.struct(
-            seen.alias("seen"), begins.alias("begins"), deleted.alias("deleted"), role.alias("role")
+            seen.alias("seen"), begins.alias("begins"), kind.alias("kind"), role.alias("role")
         )
 
     def apply(before: Column, event: Column) -> Column:
         return state(
             before["seen"] + 1,
             F.when(event["appends"], before["begins"]).otherwise(before["seen"] + 1),
-            F.when(event["appends"], before["deleted"]).otherwise(event["kind"] == "delete"),
+            F.when(event["appends"], before["kind"]).otherwise(event["kind"]),
             F.coalesce(event["role"], before["role"]),
         )
 
     def finish(last: Column) -> Column:
         text = F.array_join(F.slice(history["text"], last["begins"], last["seen"]), "")
-        message = F.struct(last["role"].alias("role"), text.alias("text"))
-        return F.when(last["deleted"], F.array()).otherwise(F.array(message))
+        return F.struct(last["kind"].alias("kind"), last["role"].alias("role"), text.alias("text"))
 
-    return F.aggregate(history, state(F.lit(0), F.lit(1), F.lit(False), F.lit("")), apply, finish)
+    empty = state(F.lit(0), F.lit(1), F.lit("delta"), F.lit(None).cast("string"))
+    return F.aggregate(history, empty, apply, finish)
 
 
 def _escaped(text: Column, escapes: tuple = ESCAPES) -> Column:

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from rankroute.llm import chat
@@ -17,7 +18,9 @@ def log(spark, events):
     return spark.createDataFrame(events, EVENT).withColumns(clashing)
 
 
-def test_deltas_edits_regenerations_and_deletions_are_folded(spark):
+@pytest.mark.parametrize("stretch", [chat.EVENTS_PER_STRETCH, 3, 2])
+def test_deltas_edits_regenerations_and_deletions_are_folded(spark, monkeypatch, stretch):
+    monkeypatch.setattr(chat, "EVENTS_PER_STRETCH", stretch)
     events = [
         (0, "message", "user", "Helo"),
         (1, "delta", "assistant", "Wh"),
@@ -75,10 +78,10 @@ def test_no_text_can_imitate_the_template_and_long_chats_come_in_parts(spark):
     assert "".join(learned) == "".join(text for role, text in turns if role == "assistant")
 
 
-def test_no_rows_no_python_and_one_shuffle(spark):
+def test_no_rows_no_python_and_one_shuffle_per_fold(spark):
     assert_rows(chat.format_chats(log(spark, [])), [])
     events = spark.range(9).selectExpr(
         "id % 2 AS conv_id", "id AS seq", "id AS turn", "'delta' AS kind", "'' role", "'' text"
     )
     formatted = chat.format_chats(events)
-    assert is_native(formatted) and physical_plan(formatted).count("Exchange") == 1
+    assert is_native(formatted) and physical_plan(formatted).count("Exchange") == 2
