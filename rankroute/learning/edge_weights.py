@@ -70,6 +70,16 @@ def learn_edge_weights(
     )
 
 
+def drives_as_trips(drives: DataFrame) -> DataFrame:
+    """One trip per route of ``drives (drive_id, trip_id, duration_s)``, with their median time.
+
+    Repeated uploads count once, and drives without a positive duration not at all.
+    """
+    timed = drives.where("trip_id IS NOT NULL AND duration_s > 0").distinct()
+    medians = timed.groupBy("trip_id").agg(F.median("duration_s").alias("duration_s"))
+    return medians.withColumn("started_at", F.lit(None).cast("timestamp"))
+
+
 def _observed_factors(legs: DataFrame, trips: DataFrame) -> tuple[DataFrame, float]:
     """How much slower than is usual at its hour each trip was, and the general pace."""
     routes = legs.groupBy("trip_id").agg(F.expr("sum(free_flow) AS route_time"))

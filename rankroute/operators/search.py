@@ -56,7 +56,8 @@ class Search:
         ties: columns that decide, in this order, between equally cheap walks. ``hops`` is the
             number of edges, ``prev`` the next-to-last vertex and ``origin`` the first one.
             With ``hops`` before ``prev``, predecessors form a tree even across free cycles.
-        within: a SQL condition that a walk must meet to be kept, such as a budget.
+        within: a SQL condition that a walk must meet to be kept, such as a budget. It may name
+            columns of the edge just taken, which are null for a walk that stayed.
     """
 
     index: EdgeIndex

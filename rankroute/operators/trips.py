@@ -5,13 +5,19 @@ from pyspark.sql import functions as F
 
 from rankroute.operators.graph import cheapest_edges
 from rankroute.operators.multi_source import distances_from
+from rankroute.operators.pairs import pair_routes
 from rankroute.plans.numbering import with_position
-from rankroute.plans.scratch import materialize
+from rankroute.plans.scratch import frees_scratch, materialize
 from rankroute.plans.skew import lookup_join
 
 
 def trip_legs(steps: DataFrame) -> DataFrame:
     """``(trip_id, leg, src, dst)`` for each two successive distinct steps, whatever their gap."""
+    return _arrivals(steps).where("leg >= 0")
+
+
+def _arrivals(steps: DataFrame) -> DataFrame:
+    """``trip_legs``, and for each trip a leg -1 without ``src`` that leads to its first step."""
     numbered = with_position(
         steps.select("trip_id", "step_no", "vertex_id"), ["step_no"], ["trip_id"], distinct=True
     )
@@ -24,10 +30,10 @@ def trip_legs(steps: DataFrame) -> DataFrame:
         .agg(
             F.expr("max(vertex_id) FILTER (WHERE starts) AS src"),
             F.expr("max(vertex_id) FILTER (WHERE NOT starts) AS dst"),
-            F.expr("count(*) AS n_ends"),
+            F.expr("bool_or(NOT starts) AS arrives"),
         )
-        .where("n_ends = 2")
-        .drop("n_ends")
+        .where("arrives")
+        .drop("arrives")
     )
 
 
@@ -75,3 +81,33 @@ def detours(edges: DataFrame, steps: DataFrame, sources: DataFrame) -> DataFrame
     )
     compared = lookup_join(driven, distances_from(edges, sources), ["source_id", "id"])
     return compared.selectExpr("trip_id", "cost", "distance", "cost - distance AS detour")
+
+
+@frees_scratch
+def repair_routes(edges: DataFrame, steps: DataFrame) -> DataFrame:
+    """``(trip_id, position, vertex_id, kind)``: the routes with their lost stretches filled in.
+
+    A gap is two successive, different vertices without an edge between them. It gets the inner
+    vertices of its best walk as ``filled``; without a walk, its end is marked ``after_gap``. All
+    else is ``recorded``, except that steps without a vertex are dropped. Each distinct gap is
+    searched once, however many trips have it.
+    """
+    arrivals = materialize(_arrivals(steps.where("vertex_id IS NOT NULL")))
+    legs = materialize(
+        lookup_join(arrivals, cheapest_edges(edges), ["src", "dst"], "left").withColumn(
+            "is_gap", F.expr("weight IS NULL AND (src != dst) IS TRUE")
+        )
+    )
+    gaps = legs.where("is_gap").selectExpr("src AS origin_id", "dst AS target_id")
+    walks = pair_routes(edges, gaps).selectExpr(
+        "origin_id AS src", "target_id AS dst", "slice(route, 2, size(route)) AS stops"
+    )
+    kind = """CASE WHEN vertex_id != dst THEN 'filled'
+        WHEN is_gap AND stops IS NULL THEN 'after_gap' ELSE 'recorded' END AS kind"""
+    stops = materialize(
+        lookup_join(legs, walks, ["src", "dst"], "left")
+        .selectExpr("*", "posexplode(coalesce(stops, array(dst))) AS (place, vertex_id)")
+        .selectExpr("trip_id", "leg", "place", "vertex_id", kind)
+    )
+    numbered = with_position(stops, ["leg", "place"], ["trip_id"])
+    return numbered.select("trip_id", "position", "vertex_id", "kind")

@@ -48,3 +48,10 @@ def trip_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_edge_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each road's real travel time from all trips, as a better weight for searches."""
     return edge_weights.learn_edge_weights(*_roads_steps_and_trips(spark, data_dir))
+
+
+def off_peak_edge_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn each road's travel time outside rush hours, from repeated drives of known routes."""
+    edges, steps, _ = _roads_steps_and_trips(spark, data_dir)
+    drives = edge_weights.drives_as_trips(read_table(spark, data_dir, "timed_drives"))
+    return edge_weights.learn_edge_weights(edges, steps, drives)

@@ -19,6 +19,7 @@ SCHEMAS = {
         "duration_s BIGINT"
     ),
     "trip_steps": "trip_id BIGINT, step_no BIGINT, vertex_id BIGINT",
+    "timed_drives": "drive_id BIGINT, trip_id BIGINT, duration_s BIGINT",
     "graph_edges": "graph_id BIGINT, src BIGINT, dst BIGINT, weight BIGINT",
     "graph_runs": (
         "run_id BIGINT, graph_id BIGINT, job STRING, iterations INT, alpha DOUBLE, "

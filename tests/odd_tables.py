@@ -191,6 +191,7 @@ ODD_ROWS = {
     ],
     "road_trips": _road_trips(),
     "trip_steps": _trip_steps(),
+    "timed_drives": parse_edges("1 0 9; 1 0 9; 2 0 11; 3 0 900; 4 1 _; 5 _ 7; 6 3 0; 7 99 5"),
     "graph_edges": _graph_edges(),
     "graph_runs": _graph_runs(),
 }

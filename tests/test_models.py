@@ -18,6 +18,9 @@ from tests import brute_force
 from tests.compare import assert_rows, rows_of
 from tests.odd_tables import ODD_ROWS, at, load, write_odd_tables
 
+ROUTE_TABLES = ("road_edges", "trip_steps")
+WEIGHTS = ("learned_weight", "weight")
+
 
 def spam_auc(rows) -> float:
     spam = [score for _, label, held_out, score in rows if held_out and label]
@@ -48,6 +51,21 @@ def median_error(rows) -> float:
     return median(abs(predicted - real) / real for _, real, predicted in rows if real and real > 0)
 
 
+def route_error(data_dir, learned, column: str, durations) -> float:
+    """The median error of ``column``, summed along the whole routes of ``(trip_id, duration)``."""
+    steps = load(data_dir, "trip_steps", "trip_id", "step_no", "vertex_id")
+    routes = defaultdict(list)
+    for trip, _, stop in sorted(set(steps)):
+        routes[trip].append(stop)
+    rows = sorted(rows_of(learned.select("src", "dst", column)), reverse=True)
+    weights = {(src, dst): weight for src, dst, weight in rows}
+    return median_error(
+        (trip, duration, sum(weights[leg] for leg in pairwise(routes[trip])))
+        for trip, duration in durations
+        if all(leg in weights for leg in pairwise(routes[trip]))
+    )
+
+
 def test_spam_scores_separate_held_out_pages(spark, sample_tables):
     assert spam_auc(rows_of(models.spam_page_classifier(spark, sample_tables))) >= 0.85
 
@@ -151,20 +169,10 @@ def test_learned_weights_predict_held_out_trips_better(spark, sample_tables):
     names = ("road_edges", "trip_steps", "road_trips")
     edges, steps, trips = (read_table(spark, sample_tables, name) for name in names)
     learned = learn_edge_weights(edges, steps, trips.where("trip_id % 5 != 0")).where("weight >= 0")
-    routes = defaultdict(list)
-    for trip, _, stop in sorted(set(load(sample_tables, "trip_steps", *steps.columns))):
-        routes[trip].append(stop)
-
-    def held_out_error(column: str) -> float:
-        rows = sorted(rows_of(learned.select("src", "dst", column)), reverse=True)
-        weights = {(src, dst): weight for src, dst, weight in rows}
-        return median_error(
-            (trip, duration, sum(weights[leg] for leg in pairwise(routes[trip])))
-            for trip, duration in load(sample_tables, "road_trips", "trip_id", "duration_s")
-            if trip % 5 == 0 and all(leg in weights for leg in pairwise(routes[trip]))
-        )
-
-    assert held_out_error("learned_weight") < 0.75 * held_out_error("weight")
+    timed = load(sample_tables, "road_trips", "trip_id", "duration_s")
+    held_out = [trip for trip in timed if trip[0] % 5 == 0]
+    errors = [route_error(sample_tables, learned, name, held_out) for name in WEIGHTS]
+    assert errors[0] < 0.75 * errors[1]
 
 
 @pytest.mark.usefixtures("split_small_keys")
@@ -174,3 +182,13 @@ def test_learned_weights_cover_odd_roads(spark, odd_tables):
     assert sorted(row[:3] for row in rows) == complete
     assert all(row.learned_weight >= 0 for row in rows)
     assert [row.learned_weight for row in rows if row.weight == 2_000_000_000] == [2_000_000_000]
+
+
+def test_off_peak_weights_predict_drives_of_unseen_routes(spark, sample_tables, tmp_path):
+    tables = {name: rows_of(read_table(spark, sample_tables, name)) for name in ROUTE_TABLES}
+    drives = load(sample_tables, "timed_drives", "drive_id", "trip_id", "duration_s")
+    seen = write_odd_tables(tmp_path, timed_drives=[one for one in drives if one[1] % 5], **tables)
+    learned = models.off_peak_edge_weights(spark, seen).where("weight >= 0")
+    held_out = [drive[1:] for drive in drives if drive[1] % 5 == 0]
+    errors = [route_error(sample_tables, learned, name, held_out) for name in WEIGHTS]
+    assert errors[0] < 0.5 * errors[1]

@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 
 from rankroute.operators.run_queue import serve_path_runs
-from rankroute.queries import link_paths, ranks, roads, small_graphs, structure
+from rankroute.queries import link_paths, ranks, roads, small_graphs, structure, trips
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
 from tests.odd_tables import WIDE, load, parse_edges
@@ -95,6 +95,44 @@ def test_depot_betweenness(result, data_dir):
     assert_rows(result, expected.items())
 
 
+def route_to(vertex: int, tree: dict) -> list[int]:
+    _, hops, prev = tree[vertex]
+    return [*(route_to(prev, tree) if hops else []), vertex]
+
+
+@pytest.mark.parametrize("query", [roads.critical_roads])
+def test_critical_roads(result, data_dir):
+    rows = load(data_dir, "road_edges", "edge_id", *EDGE)
+    edges = {row[0]: row[1:] for row in rows if row[3] >= 0}
+    depots, expected = {vertex for (vertex,) in load(data_dir, "road_depots", "vertex_id")}, []
+    for source in depots:
+        tree = brute_force.best_walks(edges.values(), source)
+        targets = (depots & tree.keys()) - {source}
+        passed = {vertex for target in targets for vertex in route_to(target, tree)}
+        for closed in (number for number, edge in edges.items() if passed >= set(edge[:2])):
+            left = brute_force.best_walks([edges[n] for n in edges if n != closed], source)
+            around = [(target, tree[target][0], left.get(target, [None])[0]) for target in targets]
+            expected += [(source, to, closed, old, new) for to, old, new in around if old != new]
+    assert_rows(result, expected)
+
+
+@pytest.mark.parametrize("query", [trips.trip_route_repair])
+def test_trip_route_repair(result, data_dir):
+    edges = [edge for edge in load(data_dir, "road_edges", *EDGE) if edge[2] >= 0]
+    joined, routes = {edge[:2] for edge in edges}, defaultdict(list)
+    steps = load(data_dir, "trip_steps", "trip_id", "step_no", "vertex_id")
+    for trip, _, vertex in sorted(set(steps)):
+        last, kind = routes[trip][-1][0] if routes[trip] else vertex, "recorded"
+        if last != vertex and (last, vertex) not in joined:
+            if vertex in (tree := brute_force.best_walks(edges, last)):
+                routes[trip] += [(inner, "filled") for inner in route_to(vertex, tree)[1:-1]]
+            else:
+                kind = "after_gap"
+        routes[trip].append((vertex, kind))
+    expected = [(trip, n, *stop) for trip, route in routes.items() for n, stop in enumerate(route)]
+    assert_rows(result, expected)
+
+
 @pytest.mark.parametrize("query", [small_graphs.rank_runs_batch])
 def test_rank_runs_batch(result, data_dir):
     graphs = by_graph(load(data_dir, "graph_edges", "graph_id", "src", "dst"))

@@ -9,9 +9,10 @@ import pytest
 from rankroute.operators import closeness
 from rankroute.operators.alternatives import alternative_routes
 from rankroute.operators.changes import apply_changes
+from rankroute.operators.closures import critical_edges
 from rankroute.operators.components import weak_components
 from rankroute.operators.graph import non_negative_edges
-from rankroute.operators.pairs import pair_distances
+from rankroute.operators.pairs import pair_distances, pair_routes
 from rankroute.operators.trees import subtree_sizes, unroll_routes, unrooted
 from rankroute.plans import lanes
 from rankroute.queries import roads, roads_sql, trips
@@ -143,6 +144,19 @@ def test_alternative_routes_are_real_short_and_different(spark, data_dir):
         assert sum(earlier.get(leg, 0) for leg in later) <= 0.7 * sum(earlier.values())
 
 
+def test_a_way_round_may_lead_where_the_best_way_on_is_closed(spark, graph):
+    edges = graph("1 2 1; 2 9 1; 9 4 1; 1 4 10; 4 2 1; 4 5 20; 5 9 30")
+    places = spark.createDataFrame([(1,), (9,)], ["source_id"])
+    found = critical_edges(edges.selectExpr("*", "src * 10 + dst AS edge_id"), places)
+    assert_rows(found, [(1, 9, 12, 2, 12), (1, 9, 29, 2, 60)])
+
+
+def test_a_pair_is_searched_on_while_a_cheaper_walk_may_come(spark, graph):
+    edges = graph("1 9 100; " + "; ".join(f"{n} {n + 1} 1" for n in range(1, 9)))
+    requests = spark.createDataFrame([(1, 9), (9, 1), (2, 3)], ["origin_id", "target_id"])
+    assert_rows(pair_routes(edges, requests), [(1, 9, 8, list(range(1, 10))), (2, 3, 1, [2, 3])])
+
+
 def test_applying_a_change_feed_again_changes_nothing(spark, odd_tables):
     feed = read_table(spark, odd_tables, "road_changes")
     merged = apply_changes(read_table(spark, odd_tables, "road_edges"), feed)
