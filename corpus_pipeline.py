@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns that they were given, whatever these are called. An empty table passes
 through all of them, and texts of any length are read whole.
+
+Run it as ``python corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +16,13 @@ from rankroute.llm.documents import read_corpus
 from rankroute.llm.exact_dedup import drop_exact_duplicates
 from rankroute.llm.language import drop_unidentified, train_language_model
 from rankroute.llm.near_dedup import drop_near_duplicates
-from rankroute.llm.packing import pack_documents
+from rankroute.llm.packing import assemble_sequences, pack_documents
 from rankroute.llm.pii import redact_personal_data
 from rankroute.llm.queries import BYTE_TOKENIZER
 from rankroute.llm.tokenizing import tokenizer_path
 from rankroute.plans.scratch import LoopStore, frees_scratch
+from rankroute.session import build_session
+from rankroute.sources.files import require_absent
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,3 +79,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None, spark: SparkSession | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean documents and pack them into sequences.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder for one Parquet row per sequence; must not exist")
+    given = parser.parse_args(arguments)
+    spark = spark or build_session("corpus pipeline")
+    require_absent(spark, given.output)
+    assemble_sequences(run(spark, given.data_dir)).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
