@@ -63,4 +63,5 @@ def test_stages_drop_and_mask_only_what_they_should(spark, tmp_path, inputs):
 
 def test_no_rows(spark, tmp_path):
     documents(spark, [], "lang").write.parquet(str(tmp_path / "documents.parquet"))
-    assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [])
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "out")], spark)
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), [])
