@@ -1,43 +1,61 @@
 """BPE encoding through a table of distinct words, and decoding through a table of pieces.
 
-Spark splits the texts into words. Each distinct word of the corpus is encoded once, and its ids
-are joined back to every position where it stands. The most frequent words, which are the hot keys
-and most of the text, are joined by a broadcast of bounded size. Only the rest are shuffled.
+The texts are split into words, and each distinct word of the corpus is encoded once. Its ids are
+then joined back to every position where it stands. The commonest words are the hot keys of that
+join, so a bounded number of them is broadcast and matched within the tasks. Only the positions of
+the other words are shuffled.
 
 This suits tokenizers that drop white space and end a word before punctuation; others are refused.
 """
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructType
+from pyspark.sql.types import StructType
 
-from rankroute.llm.documents import whole_text
+from rankroute.llm.documents import bound_batches, column_named, whole_text
 from rankroute.llm.tokenizing import load_tokenizer
+from rankroute.plans.overrides import overridden
 from rankroute.plans.scratch import materialize
 
-# Whatever lies between ASCII white space, except that a word parts from its closing punctuation if
-# it ends in lower case. Other letters may normalise to end in a mark, which joins punctuation.
-WORD = r"\p{Lu}?\p{Ll}++(?![^\s.,;:!?])|\S+"
-BROADCAST_WORDS = 500_000
+# Words lie between ASCII white space, and also end before this. Only lower case may precede it,
+# since other letters can normalise to end in a mark, which then joins the punctuation.
+CLOSING_PUNCTUATION = r"[.,;:!?](?<=\p{Ll}.)"
+BROADCAST_WORDS = 1_000_000
 BROADCAST_WORD_BYTES = 32
-# Rows of single words or ids are put together again once this many have come.
-REGROUP_ROWS = 200_000
-
+# Words are counted and matched in this much text at a time, as each time builds a hash table.
+POOLED_BYTES = 14 << 20
+# Spark pays far more for a row than for a column, so ids meet their pieces so many to a row.
+IDS_PER_ROW = 8
+# Tasks put documents together again in batches of so many, or of so many rows of pieces.
+BATCH_DOCUMENTS = 128
+REGROUP_ROWS = 50_000
+
+_KEYS = ["key", "version"]
 _PROBE = "Two  words, one Line.\nIt's 42: naïve?!"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def word_table(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``(word, count, ids)`` for each distinct word of the texts."""
+    bound_batches(docs.sparkSession)
     definition = _word_level_definition(tokenizer_file)
 
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _pooled(batches):
+            words = pc.ascii_split_whitespace(batch["text"]).flatten()
+            yield pa.record_batch(words.value_counts().flatten(), ["word", "count"])
+
     @F.arrow_udf("array<int>")
     def encode_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = load_tokenizer(definition)
@@ -45,8 +63,14 @@ def word_table(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             encoded = tokenizer.encode_batch_fast(words.tolist(), add_special_tokens=False)
             yield pa.array([one.ids for one in encoded], pa.list_(pa.int32()))
 
-    counts = docs.select(F.explode(_words(whole_text())).alias("word")).groupBy("word").count()
-    return counts.withColumn("ids", encode_words("word"))
+    return (
+        docs.select(_spaced_text())
+        .mapInArrow(count_words, "word STRING, count LONG")
+        .where("word != ''")
+        .groupBy("word")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("ids", encode_words("word"))
+    )
 
 
 def encode(
@@ -57,66 +81,164 @@ def encode(
     Nothing is truncated or padded. A null or blank text has no ids. Null and repeated ``doc_id``s
     do not mix up their rows. At most ``broadcast_words`` short words are broadcast.
     """
-    table = materialize(word_table(docs, tokenizer_file))
+    with overridden(docs.sparkSession, _FREE_SHUFFLES):
+        table = materialize(word_table(docs, tokenizer_file))
     is_common = _is_among_commonest(table, broadcast_words)
-    common, rare = (table.where(side).select("word", "ids") for side in (is_common, ~is_common))
-    keys = {"key": F.coalesce("doc_id", F.xxhash64("text")), "version": F.hash("text")}
-    texts = docs.select("doc_id", whole_text().alias("text")).withColumns(keys)
+    common = _CommonWords.of(table.where(is_common))
+    texts = docs.select(F.col("doc_id").cast("long"), _spaced_text()).withColumns(
+        {"key": F.coalesce("doc_id", F.xxhash64("text")), "version": F.hash("text")}
+    )
     rare_ids = (
-        texts.select(*keys, F.posexplode(_words(F.col("text"))).alias("position", "word"))
-        .join(F.broadcast(common), "word", "left_anti")
-        .join(rare, "word")
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("fillers"))
+        texts.mapInArrow(common.missing, "key LONG, version INT, position LONG, word STRING")
+        .join(table.where(~is_common), "word")
+        .repartition(*_KEYS)
+        .groupBy(*_KEYS)
+        .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare_ids"))
     )
-    # Text is most of what this join moves, and Zstandard shrinks it more than a shuffle does.
-    travelling = texts.withColumn("text", _recoded(F.col("text"), compress=True))
-    joined = travelling.join(rare_ids, list(keys), "left").select(
-        F.struct("doc_id").alias("row"),
-        _words(_recoded(F.col("text"), compress=False).cast("string")).alias("items"),
-        # Arrow is slow to write a list column that is nearly always null, but not a string.
-        F.to_json("fillers").alias("fillers"),
+    return (
+        texts.mapInArrow(common.number, "doc_id LONG, key LONG, version INT, numbers BINARY")
+        .join(rare_ids, _KEYS, "left")
+        .mapInArrow(common.assemble, "doc_id LONG, ids ARRAY<INT>")
     )
-    return _join_in_place(joined, common, "ids", ArrayType(IntegerType()), lambda: _concatenated)
 
 
 def piece_table(spark: SparkSession, tokenizer_file: str) -> DataFrame:
     """``(id, piece)`` for the whole vocabulary, special tokens included."""
     vocabulary = load_tokenizer(Path(tokenizer_file).read_text(encoding="utf-8")).get_vocab()
     ids = pa.array(vocabulary.values(), pa.int32())
-    return spark.createDataFrame(pa.table({"id": ids, "piece": list(vocabulary)}))
+    return materialize(spark.createDataFrame(pa.table({"id": ids, "piece": list(vocabulary)})))
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """Replace ``ids`` by ``text``, as ``Tokenizer.decode(ids, skip_special_tokens=False)``.
 
-    Null and unknown ids are skipped, and a null or empty list gives an empty text.
+    Null and unknown ids are skipped, and a null or empty list gives an empty text. The pieces are
+    broadcast, so the ids of a row stay next to each other and in order, and nothing is shuffled.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     with_decoder = definition if json.loads(definition)["decoder"] else None
+    pieces = F.broadcast(piece_table(encoded.sparkSession, tokenizer_file))
+    others = encoded.drop("ids", "text")
+    starts = F.sequence(F.lit(0), F.greatest(F.size("ids") - 1, F.lit(0)), F.lit(IDS_PER_ROW))
+    rows = encoded.select(
+        F.struct(*map(column_named, others.columns)).alias("row"),
+        "ids",
+        F.explode(starts).alias("start"),
+    )
+    slots = [f"piece_{slot}" for slot in range(IDS_PER_ROW)]
+    for slot, name in enumerate(slots):
+        is_its_id = F.get("ids", F.col("start") + slot) == F.col("id")
+        rows = rows.join(pieces.toDF("id", name), is_its_id, "left").drop("id")
+    spelled = F.array(*slots) if with_decoder else F.concat_ws(" ", F.lit(""), *slots)
 
-    def joiner() -> Callable[[pa.ListArray, pa.StructArray], pa.Array]:
-        if not with_decoder:
-            return lambda pieces, _: pc.binary_join(_without_nulls(pieces), " ")
-        decoder = load_tokenizer(with_decoder).decoder
-        return lambda pieces, _: pa.array(map(decoder.decode, _without_nulls(pieces).tolist()))
-
-    others = F.struct("*", F.lit(0).alias("text")).dropFields("ids", "text")
-    others = others if set(encoded.columns) - {"ids", "text"} else F.struct()
-    rows = encoded.select(others.alias("row"), F.col("ids").alias("items"))
-    pieces = piece_table(encoded.sparkSession, tokenizer_file)
-    return _join_in_place(rows, pieces, "text", StringType(), joiner)
+    def regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = with_decoder and load_tokenizer(with_decoder).decoder
+        for heads, parts in _whole_rows(batches):
+            if decoder:
+                lists = ([one for part in row for one in part if one] for row in parts.tolist())
+                texts = pa.array(map(decoder.decode, lists))
+            else:
+                texts = pc.binary_replace_slice(pc.binary_join(parts, ""), 0, 1, "")
+            yield pa.record_batch({"row": heads, "text": texts})
+
+    schema = StructType().add("row", others.schema).add("text", "string").toNullable()
+    rows = rows.select(F.expr("if(start = 0, row, NULL) AS head"), spelled.alias("part"))
+    return rows.mapInArrow(regroup, schema).select("row.*", "text")
+
+
+@dataclass(frozen=True)
+class _CommonWords:
+    """The broadcast part of the word table, as Parquet, numbered from 1 by falling count."""
+
+    stored: Broadcast
+
+    @classmethod
+    def of(cls, table: DataFrame) -> "_CommonWords":
+        ordered = table.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+        pq.write_table(ordered, file := pa.BufferOutputStream(), compression="zstd")
+        return cls(table.sparkSession.sparkContext.broadcast(file.getvalue().to_pybytes()))
+
+    def missing(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each position of a word that is not common."""
+        for batch, words, numbers in self._matched(batches):
+            places, starts = np.flatnonzero(numbers == 0), words.offsets.to_numpy()
+            owners = np.searchsorted(starts, places, "right") - 1
+            keys = {name: batch[name].take(owners) for name in _KEYS}
+            rare = {"position": places - starts[owners], "word": words.values.take(places)}
+            yield pa.record_batch(keys | rare)
+
+    def number(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text as the numbers of its words, with 0 for the missing ones.
+
+        Most numbers are small, so with their bytes apart they shrink to a third of the text.
+        """
+        compress = zstandard.ZstdCompressor().compress
+        for batch, words, numbers in self._matched(batches):
+            of_texts = np.split(numbers.view(np.uint8).reshape(-1, 4), words.offsets[1:-1])
+            packed = pa.array([compress(of_text.T.tobytes()) for of_text in of_texts])
+            yield batch.select(["doc_id", *_KEYS]).append_column("numbers", packed)
+
+    def assemble(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text's ids, where its ``rare_ids`` take the places of the zeros in turn."""
+        common_ids, expand = self._column("ids"), zstandard.ZstdDecompressor().decompress
+        parts = (
+            batch.slice(start, BATCH_DOCUMENTS)
+            for batch in batches
+            for start in range(0, batch.num_rows, BATCH_DOCUMENTS)
+        )
+        for part in parts:
+            planes = (np.frombuffer(expand(one), np.uint8) for one in part["numbers"].tolist())
+            of_texts = [one.reshape(4, -1).T.ravel().view("<u4") for one in planes]
+            numbers = np.concatenate(of_texts)
+            rare_ids = part["rare_ids"].flatten().cast(common_ids.type)
+            rare_first = pa.concat_arrays([rare_ids, common_ids.take(numbers[numbers > 0] - 1)])
+            places = np.empty(len(numbers), np.int64)
+            places[np.argsort(numbers > 0, kind="stable")] = np.arange(len(numbers))
+            by_word = rare_first.take(places)
+            ends = by_word.offsets.take(np.cumsum([0, *map(len, of_texts)]))
+            ids = pa.ListArray.from_arrays(ends, by_word.values)
+            yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids})
+
+    def _matched(
+        self, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[tuple[pa.RecordBatch, pa.ListArray, np.ndarray]]:
+        common_words = self._column("word")
+        for batch in _pooled(batches):
+            words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(batch["text"]))
+            # A text without words would otherwise have one, which is empty.
+            is_blank = pc.equal(pc.list_element(words, 0), "").to_numpy(zero_copy_only=False)
+            if is_blank.any():
+                words = words.take(pa.array(np.arange(len(words)), mask=is_blank))
+            found = pc.index_in(words.values, common_words).fill_null(-1).to_numpy()
+            yield batch, words, (found + 1).astype("<u4")
+
+    def _column(self, name: str) -> pa.Array:
+        file = pq.ParquetFile(pa.BufferReader(self.stored.value))
+        return file.read([name], use_threads=False)[name].combine_chunks()
+
+
+def _pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pending = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(one.nbytes for one in pending) >= POOLED_BYTES:
+            yield pa.concat_batches(pending)
+            pending = []
+    if pending:
+        yield pa.concat_batches(pending)
+    # The worker lives on for other tasks, which need far less.
+    pa.default_memory_pool().release_unused()
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+def _spaced_text() -> Column:
+    return F.regexp_replace(whole_text(), CLOSING_PUNCTUATION, " $0").alias("text")
 
 
 def _word_level_definition(tokenizer_file: str) -> str:
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     tokenizer = load_tokenizer(definition)
     words = _PROBE.replace(",", " ,").replace(".", " .").replace("?", " ?").split()
-    whole, *parts = (tokenizer.encode(text, add_special_tokens=False) for text in (_PROBE, *words))
+    whole, *parts = tokenizer.encode_batch_fast([_PROBE, *words], add_special_tokens=False)
     if whole.ids != [id_ for part in parts for id_ in part.ids]:
         raise ValueError(f"{tokenizer_file} does not encode words independently of each other")
     return definition
@@ -132,75 +254,22 @@ def _is_among_commonest(table: DataFrame, limit: int) -> Column:
     return is_short & (F.col("count") > (too_many.agg(F.max("count")).first()[0] or 0))
 
 
-def _recoded(data: Column, compress: bool) -> Column:
-    @F.arrow_udf("binary")
-    def recode(values: pa.Array) -> pa.Array:
-        codec = zstandard.ZstdCompressor() if compress else zstandard.ZstdDecompressor()
-        apply = codec.compress if compress else codec.decompress
-        return pa.array([apply(value.as_buffer()) for value in values], values.type)
-
-    return recode(data.cast("binary"))
-
-
-def _join_in_place(
-    rows: DataFrame, lookup: DataFrame, name: str, kind: DataType, make_finish: Callable
-) -> DataFrame:
-    """Join each of the ``items`` of ``rows`` to a small ``lookup`` of ``(key, value)``.
-
-    A broadcast join leaves the items of a row next to each other and in order, so they are put
-    together again without a shuffle. ``finish(values, heads)`` turns the values of some rows, null
-    where there is none, into the column ``name``, which is returned beside the fields of ``row``.
-    """
-    key, value = lookup.columns
-    head = F.struct(*(column for column in rows.columns if column != "items"))
-    items = (
-        rows.select(head.alias("head"), F.posexplode_outer("items").alias("position", key))
-        .join(F.broadcast(lookup), key, "left")
-        .select(F.expr("if(position > 0, NULL, head) AS head"), F.col(value).alias("value"))
-    )
-
-    def regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finish = make_finish()
-        for table in _whole_rows(batches):
-            starts = np.flatnonzero(table["head"].is_valid().to_numpy())
-            offsets = pa.array(np.append(starts, table.num_rows), pa.int32())
-            values = pa.ListArray.from_arrays(offsets, table["value"].combine_chunks())
-            heads = table["head"].drop_null().combine_chunks()
-            yield pa.record_batch({"row": heads.field("row"), name: finish(values, heads)})
-
-    schema = StructType().add("row", rows.schema["row"].dataType).add(name, kind).toNullable()
-    return items.mapInArrow(regroup, schema).select("row.*", name)
+def _whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+    """Some heads at a time, each with the parts from it up to the next head."""
 
+    def gathered(table: pa.Table) -> tuple[pa.Array, pa.ListArray]:
+        starts = np.flatnonzero(table["head"].is_valid().to_numpy())
+        offsets = pa.array(np.append(starts, table.num_rows), pa.int32())
+        heads = table["head"].drop_null().combine_chunks()
+        return heads, pa.ListArray.from_arrays(offsets, table["part"].combine_chunks())
 
-def _whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Cut the stream of items only ahead of a row's first item, which has the ``head``."""
     pending, n_rows = [], 0
     for batch in batches:
         if n_rows >= REGROUP_ROWS and batch["head"].null_count < batch.num_rows:
             first = pc.index(batch["head"].is_valid(), True).as_py()
-            yield pa.Table.from_batches([*pending, batch.slice(0, first)])
+            yield gathered(pa.Table.from_batches([*pending, batch.slice(0, first)]))
             pending, n_rows, batch = [], 0, batch.slice(first)
         pending.append(batch)
         n_rows += batch.num_rows
     if n_rows:
-        yield pa.Table.from_batches(pending)
-
-
-def _concatenated(words: pa.ListArray, heads: pa.StructArray) -> pa.Array:
-    """Each row's ids, where its ``fillers`` stand in, in order, for the words that have none."""
-    starts, is_gap = words.offsets.to_numpy(), words.values.is_null().to_numpy(False)
-    spelled = heads.field("fillers")
-    # A text without words still has one item, which nothing fills.
-    is_gap[starts[:-1][spelled.is_null().to_numpy(False)]] = False
-    fillers = [ids for of_row in spelled.drop_null().tolist() for ids in json.loads(of_row)]
-    source = np.arange(len(is_gap))
-    source[is_gap] = len(is_gap) + np.arange(len(fillers))
-    filled = pa.concat_arrays([words.values, pa.array(fillers, words.values.type)]).take(source)
-    return pa.ListArray.from_arrays(filled.offsets.take(starts), filled.values)
-
-
-def _without_nulls(lists: pa.ListArray) -> pa.ListArray:
-    if not lists.values.null_count:
-        return lists
-    before = np.append(0, np.cumsum(lists.values.is_valid().to_numpy(False))).astype(np.int32)
-    return pa.ListArray.from_arrays(before[lists.offsets.to_numpy()], lists.values.drop_null())
+        yield gathered(pa.Table.from_batches(pending))

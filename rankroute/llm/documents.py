@@ -6,8 +6,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Rows made in a task go back to Spark once their large values add up to this.
+# Rows pass between Spark and Python in batches of about this size at most.
 BATCH_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_ROWS = 10_000
 
 
@@ -15,6 +16,16 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") ->
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Limit the bytes of a batch for Python, unless the session has a limit of its own.
+
+    Spark's default lets a batch of documents fill tens of megabytes. Several copies of it lie
+    outside the heap, where they stay reserved. Results are lazy, so the setting has to last.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def whole_text() -> Column:
     """The text as Python can decode it: null is empty, and broken UTF-8 becomes U+FFFD."""
     return F.make_valid_utf8(F.coalesce("text", F.lit("")))
@@ -30,6 +41,11 @@ def text_digest() -> Column:
     return F.unhex(F.sha2(text_bytes(), 256))
 
 
+def column_named(name: str) -> Column:
+    """A column, even if its name has dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def whole_row() -> Column:
     """All columns as one named ``row``, where no working column can clash with them."""
     return F.struct("*").alias("row")

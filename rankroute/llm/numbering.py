@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegralType, StringType
 
+from rankroute.llm.documents import column_named
 from rankroute.settings import SHUFFLE_PARTITIONS
 
 
 def row_hash(frame: DataFrame) -> Column:
     """A hash of the integer, string and binary columns, which is the same in a retried task."""
     exact = [
-        frame.colRegex(f"`\\Q{field.name}\\E`")
+        column_named(field.name)
         for field in frame.schema
         if isinstance(field.dataType, IntegralType | StringType | BinaryType)
     ]
