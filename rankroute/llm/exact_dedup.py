@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rankroute.llm.cuckoo import CuckooFilter
-from rankroute.llm.documents import batches_of, keep_documents, rows_of, text_bytes, text_digest
+from rankroute.llm.documents import (
+    batches_of,
+    bound_batches,
+    keep_documents,
+    rows_of,
+    text_bytes,
+    text_digest,
+)
 from rankroute.plans.scratch import frees_scratch, materialize, measure
 from rankroute.plans.skew import lookup_join
 from rankroute.settings import SHUFFLE_PARTITIONS
@@ -88,6 +95,7 @@ class DigestIndex:
         A filter that overflows is rebuilt at twice its size from its bucket's keys. If the
         buckets themselves get too full, their number doubles and all filters are rebuilt.
         """
+        bound_batches(docs.sparkSession)
         digest = text_digest().alias("digest")
         added, figures = measure(docs.select(F.col("doc_id").cast("long"), digest), n="count(*)")
         n_keys = self.keys.count()

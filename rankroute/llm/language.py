@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from rankroute.llm.documents import whole_row, whole_text
+from rankroute.llm.documents import bound_batches, whole_row, whole_text
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
@@ -90,11 +90,13 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_odds: float = 1
     ``und`` with score 0, and ambiguous. A model that learned no language calls every other text
     ``und`` too, but flags none of them.
     """
+    bound_batches(docs.sparkSession)
     return docs.select("doc_id", _verdict(model, min_odds)).select("doc_id", "verdict.*")
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_odds: float = 1.5) -> DataFrame:
     """The whole rows of ``docs`` that ``identify_language`` does not flag as ambiguous."""
+    bound_batches(docs.sparkSession)
     judged = docs.select(whole_row(), _verdict(model, min_odds))
     return judged.where("NOT verdict.ambiguous").select("row.*")
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from rankroute.llm.documents import keep_documents, text_bytes, text_digest
+from rankroute.llm.documents import bound_batches, keep_documents, text_bytes, text_digest
 from rankroute.llm.shingles import Similarity, shingle_set
 from rankroute.llm.tiles import connect_within_groups
 from rankroute.operators.components import weak_components
@@ -46,6 +46,7 @@ def near_duplicates(
     id are linked with nothing, and kept. Rows that share an id are one document, which is linked
     through any of its texts. ``digest`` is the SHA-256 of the text.
     """
+    bound_batches(docs.sparkSession)
     rows = materialize(
         docs.select(
             F.col("doc_id").cast("long"), text_digest().alias("digest"), _sketched(similarity)

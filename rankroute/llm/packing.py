@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rankroute.llm.bin_packing import plan_bins
-from rankroute.llm.documents import batches_of, rows_of, whole_row, whole_text
+from rankroute.llm.documents import batches_of, bound_batches, rows_of, whole_row, whole_text
 from rankroute.llm.numbering import row_hash, with_rank
 from rankroute.llm.tokenizing import TextEncoder
 from rankroute.plans.scratch import materialize
@@ -38,6 +38,7 @@ def cut_documents(
     Every row's tokens end with ``end_id``, so a null or empty text is one piece of length 1. A
     document beyond ``capacity`` is cut into full pieces, of which only the first may be shorter.
     """
+    bound_batches(docs.sparkSession)
     encode, end = TextEncoder(tokenizer_file), np.array([end_id], "<u4")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from rankroute.llm.deobfuscation import Transducer, normalize, standard_transducers
-from rankroute.llm.documents import whole_text
+from rankroute.llm.documents import bound_batches, whole_text
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -45,6 +45,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     the leftmost matches of each kind that pass its check; different kinds may overlap. Disguised
     spans only add to them. A null or empty text has none.
     """
+    bound_batches(docs.sparkSession)
     transducers = standard_transducers()
 
     @F.arrow_udf(from_arrow_type(_SPANS))
@@ -59,6 +60,7 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
 
     Spans that overlap become one tag, that of the first. A null text stays null.
     """
+    bound_batches(docs.sparkSession)
     transducers = standard_transducers()
 
     @F.arrow_udf("string")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rankroute.llm.documents import batches_of, rows_of
+from rankroute.llm.documents import batches_of, bound_batches, rows_of
 from rankroute.llm.warc_format import READ_RECORD, RECORD, parse, serialize
 from rankroute.plans.scratch import frees_scratch, materialize
 from rankroute.plans.skew import HotKeys, lookup_join
@@ -96,6 +96,7 @@ def write_archives(records: DataFrame, path: str, archive_mb: int = 32, level: i
             yield pa.record_batch({"members": [bytes(bundle)]})
 
     spark = records.sparkSession
+    bound_batches(spark)
     members = records.select(*RECORD.names).mapInArrow(bundles, "members BINARY")
     # The text writer copies bytes as they are, but must end each row with something. An empty
     # gzip member adds nothing to what the file holds.
