@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rankroute.operators.graph import both_directions, degrees, links
 from rankroute.operators.multi_source import hop_distances
 from rankroute.operators.ranking import RankGraph
-from rankroute.plans.scratch import materialize, measure
+from rankroute.plans.scratch import frees_scratch, materialize, measure
 from rankroute.plans.skew import lookup_join
 
 ALPHA = 0.15
@@ -24,6 +24,7 @@ REGULARIZATION = 1e-3
 _OWN_FEATURES = ("log_out", "log_in", "log_rank", "log_trust", "nearness")
 
 
+@frees_scratch
 def link_features(edges: DataFrame, trusted: DataFrame) -> DataFrame:
     """``id`` and numeric features for every vertex. ``trusted`` has the column ``source_id``."""
     edges = links(edges)
@@ -68,6 +69,7 @@ def _rank_and_trust(edges: DataFrame, trusted: DataFrame) -> DataFrame:
         return graph.iterate(start, RANK_ITERATIONS, ALPHA)
 
 
+@frees_scratch
 def spam_scores(features: DataFrame, labels: DataFrame) -> DataFrame:
     """``(id, score)`` for every vertex, from a logistic regression on ``labels (id, is_spam)``.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rankroute.functions.clock import utc_hour_of_day, utc_weekend
 from rankroute.operators.graph import non_negative_edges
 from rankroute.operators.trips import route_totals
-from rankroute.plans.scratch import materialize, measure
+from rankroute.plans.scratch import frees_scratch, materialize, measure
 
 # A weight of this many seconds or more marks a road as blocked and is no travel time.
 BLOCKED_WEIGHT = 1_000_000_000
@@ -39,6 +39,7 @@ def typical_weight(edges: DataFrame) -> int:
     return timed_edges(edges).agg(F.percentile_approx("weight", 0.5)).first()[0] or 1
 
 
+@frees_scratch
 def trip_features(edges: DataFrame, steps: DataFrame, trips: DataFrame) -> DataFrame:
     """``(trip_id, duration_s, free_flow_s, n_legs, slot)`` for each distinct trip."""
     routes = route_totals(timed_edges(edges), steps).selectExpr(

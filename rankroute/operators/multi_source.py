@@ -13,7 +13,7 @@ from rankroute.operators.graph import both_directions, links, vertices, weighted
 from rankroute.operators.search import LaneSearch, Search
 from rankroute.plans.edge_index import EdgeIndex
 from rankroute.plans.lanes import Lanes
-from rankroute.plans.scratch import materialize
+from rankroute.plans.scratch import frees_scratch, materialize
 from rankroute.plans.skew import lookup_join, many_to_many_join
 
 
@@ -24,6 +24,7 @@ def with_out_edges(edges: DataFrame, sources: DataFrame) -> DataFrame:
     return sources.distinct().join(senders.join(sources, "source_id", "left_semi"), "source_id")
 
 
+@frees_scratch
 def _search_each(
     edges: DataFrame, sources: DataFrame, ties: tuple[str, ...] = (), graph: Sequence[str] = ()
 ) -> DataFrame:

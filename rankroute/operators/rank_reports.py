@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rankroute.functions.numeric import rounded_order
 from rankroute.operators.graph import edge_ends, links, relabel_edges
 from rankroute.operators.ranking import RankGraph, pagerank, weighted_pagerank
-from rankroute.plans.scratch import materialize
+from rankroute.plans.scratch import frees_scratch, materialize
 from rankroute.plans.skew import lookup_join
 
 
@@ -44,6 +44,7 @@ def rank_by_site(ranks: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def site_pagerank(edges: DataFrame, pages: DataFrame, iterations: int) -> DataFrame:
     """``(site, rank)`` in the graph of the links between different sites.
 
@@ -107,6 +108,7 @@ def spam_verdicts(votes: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def pagerank_without_spam(edges: DataFrame, votes: DataFrame, iterations: int) -> DataFrame:
     """``(id, is_spam, rank, clean_rank)``: ranks with and without the edges that touch spam."""
     edges, spam = links(edges), materialize(spam_verdicts(votes).where("is_spam"))

@@ -17,7 +17,7 @@ from rankroute.errors import NotConvergedError, require_non_negative
 from rankroute.operators.graph import edge_ends, links, out_degrees
 from rankroute.plans.edge_index import EdgeIndex
 from rankroute.plans.lanes import Lanes
-from rankroute.plans.scratch import LoopStore, materialize, measure
+from rankroute.plans.scratch import LoopStore, frees_scratch, materialize, measure
 from rankroute.plans.skew import lookup_join
 from rankroute.settings import FUSED_ITERATIONS
 
@@ -215,6 +215,7 @@ def converged_pagerank(
         return ranks
 
 
+@frees_scratch
 def topic_pagerank(
     edges: DataFrame, starts: DataFrame, iterations: int, alpha: float = 0.15
 ) -> DataFrame:

@@ -72,6 +72,7 @@ def route_costs(edges: DataFrame, steps: DataFrame, trips: DataFrame) -> DataFra
     )
 
 
+@frees_scratch
 def detours(edges: DataFrame, steps: DataFrame, sources: DataFrame) -> DataFrame:
     """``(trip_id, cost, distance, detour)`` of the whole routes that start at a source."""
     driven = materialize(

@@ -33,5 +33,5 @@ LARGE_STATE_ROWS = Setting("spark.rankroute.largeStateRows", 500_000)
 # The longest list of neighbours that is put into one row. A row cannot exceed 2 GB.
 MAX_LIST_LENGTH = Setting("spark.rankroute.maxListLength", 50_000_000)
 
-# The most edges that a graph may have for tasks to search it in memory, each from some sources.
+# The most edges that a graph may have for tasks to search it in memory, each for some vertices.
 SMALL_GRAPH_EDGES = Setting("spark.rankroute.smallGraphEdges", 250_000)
