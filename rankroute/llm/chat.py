@@ -35,7 +35,8 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     Events may come in any order, and one that is delivered again counts once. On equal ``seq``,
     deltas follow other events; remaining ties go by kind, then text. Nulls sort first, and a null
     ``conv_id`` or ``turn`` is a value like any other. Null text is empty. The role is the last one
-    given, or empty. Events of no known kind are ignored.
+    given, or empty. Events of no known kind are ignored, and so are other columns. Texts may have
+    any length, and an empty log gives no rows.
     """
     known = events.where(F.col("kind").isin(*RESTARTS, "delta", "delete"))
     stretch = _block_of("seq", EVENTS_PER_STRETCH).alias("seq")

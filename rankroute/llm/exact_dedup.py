@@ -164,7 +164,12 @@ class DigestIndex:
 
 @frees_scratch
 def exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``(doc_id, digest, keep_id, group_size, kept)`` for every row of ``docs``, of any length."""
+    """``(doc_id, digest, keep_id, group_size, kept)`` for every row of ``docs``.
+
+    Texts of any length are compared whole, and null equals empty. The largest id is kept, with
+    null as the smallest. Repeated rows all count, and share their verdict. Other columns are
+    ignored, and an empty table gives no rows.
+    """
     return materialize(DigestIndex.empty(docs.sparkSession).insert(docs).documents())
 
 

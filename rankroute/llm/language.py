@@ -88,7 +88,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_odds: float = 1
     A verdict is ambiguous if the runner-up has less than ``min_odds`` times the winner's loss.
     An exact tie goes to the first language by name. A text that is null or has no letter is
     ``und`` with score 0, and ambiguous. A model that learned no language calls every other text
-    ``und`` too, but flags none of them.
+    ``und`` too, but flags none of them. Repeated rows get the same verdict, other columns are
+    ignored, and an empty table gives no rows.
     """
     bound_batches(docs.sparkSession)
     return docs.select("doc_id", _verdict(model, min_odds)).select("doc_id", "verdict.*")

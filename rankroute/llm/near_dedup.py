@@ -44,7 +44,8 @@ def near_duplicates(
     A component is all that links connect. It is named after its smallest id, which is the one that
     is kept. Texts of any length count whole. A null text, one without words and a row without an
     id are linked with nothing, and kept. Rows that share an id are one document, which is linked
-    through any of its texts. ``digest`` is the SHA-256 of the text.
+    through any of its texts. ``digest`` is the SHA-256 of the text. Other columns are ignored, and
+    an empty table gives no rows.
     """
     bound_batches(docs.sparkSession)
     rows = materialize(

@@ -37,6 +37,7 @@ def cut_documents(
 
     Every row's tokens end with ``end_id``, so a null or empty text is one piece of length 1. A
     document beyond ``capacity`` is cut into full pieces, of which only the first may be shorter.
+    Repeated rows and null ids are cut like any others, and other columns are ignored.
     """
     bound_batches(docs.sparkSession)
     encode, end = TextEncoder(tokenizer_file), np.array([end_id], "<u4")
@@ -58,13 +59,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
     Sequences are numbered from 0 and filled without gaps. Sets of up to three pieces that provably
     belong together are fixed first; best fit decreasing places the rest. Pieces of one length are
-    ordered by a hash of their row, and repeated rows are all placed.
+    ordered by a hash of their row, and repeated rows are all placed. Other columns pass through
+    under any name, and an empty table gives no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
     stored = materialize(pieces.select("length", row_hash(pieces).alias("hash"), whole_row()))
     histogram = dict(stored.groupBy("length").count().take(capacity + 1))
     if not all(length and 0 < length <= capacity for length in histogram):
         raise ValueError(f"every length must lie between 1 and {capacity}")
+    # The plan's size follows from the capacity: some thousand rows, however many pieces there are.
     plan = pieces.sparkSession.createDataFrame(_ranks_by_run(histogram, capacity))
     placed = with_rank(stored, "length", "hash").join(F.broadcast(plan), "length")
     return placed.where("low <= rank AND rank < high").selectExpr(

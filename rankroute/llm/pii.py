@@ -43,7 +43,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Spans are ordered by start, then by kind, and ``end`` is exclusive. Those of the plain text are
     the leftmost matches of each kind that pass its check; different kinds may overlap. Disguised
-    spans only add to them. A null or empty text has none.
+    spans only add to them. A null or empty text has none. Repeated rows and null ids are searched
+    like any others, other columns are ignored, and an empty table gives no rows.
     """
     bound_batches(docs.sparkSession)
     transducers = standard_transducers()
@@ -58,7 +59,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def redact_personal_data(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` with tags such as ``[EMAIL]`` in place of the spans in ``text``.
 
-    Spans that overlap become one tag, that of the first. A null text stays null.
+    Spans that overlap become one tag, that of the first. A null text stays null, and all
+    other columns stay as they are.
     """
     bound_batches(docs.sparkSession)
     transducers = standard_transducers()

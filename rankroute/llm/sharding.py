@@ -61,7 +61,8 @@ def assign_shards(
     A group stays in one shard, unless it alone exceeds a shard's share of some load. Null is a
     group like any other, a null load is 0, and repeated rows all count. Slots run from 0 without
     gaps, in pseudo-random order. ``weights`` say how much bytes, tokens and rows matter. Ties are
-    settled by hashes, so the order of the input has no effect.
+    settled by hashes, so the order of the input has no effect. Other columns pass through under
+    any name, and an empty table gives no rows.
     """
     if n_shards < 1:
         raise ValueError(f"n_shards must be positive, not {n_shards}")
@@ -84,8 +85,13 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, path: str, n_shards: int) -> None:
-    """Write the documents as Parquet, in one new folder ``shard=N`` per shard that has rows."""
-    placed = assign_shards(weigh_documents(docs), n_shards).drop("group")
+    """Write the documents as Parquet, in one new folder ``shard=N`` per shard that has rows.
+
+    All their columns are kept, except that ``shard`` and ``slot`` are replaced.
+    """
+    packed = docs.drop("shard", "slot").select("doc_id", "text", whole_row())
+    placed = assign_shards(weigh_documents(packed).drop("text"), n_shards)
+    placed = placed.select("row.*", "shard", "slot")
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 

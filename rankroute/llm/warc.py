@@ -45,7 +45,8 @@ def page_records(
     The payload is the html in UTF-8, and empty for a null. Of equal payloads with at least
     ``min_revisit_bytes``, the largest ``page_id`` is a response and the others are revisits of it,
     which store no payload. A null id is the smallest. Repeated rows give repeated records. The
-    id is kept in the header field ``page-id``, and a null id or url is left out.
+    id is kept in the header field ``page-id``, and a null id or url is left out. Pages of any
+    length are stored whole, other columns are ignored, and an empty table gives no records.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))

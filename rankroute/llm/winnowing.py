@@ -23,7 +23,10 @@ ROLL_STEPS = 16
 def fingerprint_documents(
     docs: DataFrame, k: int = K, window: int = WINDOW, token: str = WORDS
 ) -> DataFrame:
-    """``(doc_id, fingerprint)`` for every row; see ``winnow``."""
+    """``(doc_id, fingerprint)`` for every row, repeated ones too; see ``winnow``.
+
+    Ids may be null, other columns are ignored, and an empty table gives no rows.
+    """
     return docs.select("doc_id", winnow(F.col("text"), k, window, token).alias("fingerprint"))
 
 
@@ -51,15 +54,6 @@ def likeness(left: Column, right: Column) -> Column:
     return F.when(F.size(left) + F.size(right) == 0, 1.0).otherwise(F.try_divide(shared, either))
 
 
-def shared_marks(left: Column, right: Column) -> Column:
-    """The marks of ``left`` whose hash ``right`` has too, which tell where the texts overlap."""
-
-    def among(shared: Column) -> Column:
-        return F.filter(left, lambda mark: F.array_contains(shared, mark["hash"]))
-
-    return _let(F.array_intersect(left["hash"], right["hash"]), among)
-
-
 def as_text(fingerprint: Column) -> Column:
     """A fingerprint as ``HASH@position`` in hexadecimal and decimal, joined by spaces."""
     spelled = F.transform(

@@ -54,11 +54,11 @@ def test_lanes_balance_all_loads_despite_heavy_and_hot_groups(spark):
 
 
 def test_odd_rows(spark, tmp_path):
-    docs = documents(spark, ODD_DOCUMENTS)
+    docs = documents(spark, ODD_DOCUMENTS).selectExpr("*", "'mine' AS group", "'mine' AS size")
     write_shards(docs, str(tmp_path / "shards"), 3)
     stored = spark.read.parquet(str(tmp_path / "shards"))
-    assert_rows(stored.drop("size", "tokens", "shard", "slot"), rows_of(docs))
-    weighed = stored.where("doc_id IN (1, 5)").select("size", "tokens")
+    assert_rows(stored.drop("shard", "slot"), rows_of(docs))
+    weighed = weigh_documents(docs).where("doc_id IN (1, 5)").select("size", "tokens")
     assert_rows(weighed, [(16, 0), (40, 5), (40, 5)])
     assert_gapless(stored)
 

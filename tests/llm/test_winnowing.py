@@ -6,7 +6,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from rankroute.llm.winnowing import as_text, fingerprint_documents, likeness, shared_marks, winnow
+from rankroute.llm.winnowing import as_text, fingerprint_documents, likeness, winnow
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_DOCUMENTS, documents, is_native, physical_plan, prose
 
@@ -54,9 +54,10 @@ def test_a_shared_passage_of_twelve_words_is_always_located(spark):
         for n in range(1, 120)
         for passage in [prose(12, n, "cc")]
     ]
-    marks = shared_marks(winnow(F.col("text")), winnow(F.col("other")))["position"]
-    for start, positions in documents(spark, rows, "other").select("doc_id", marks).collect():
-        assert positions and all(start <= position <= start + 7 for position in positions)
+    docs = documents(spark, rows, "other")
+    for start, own, other in docs.select("doc_id", winnow(docs.text), winnow(docs.other)).collect():
+        places = [(a.position - start, b.position - 33) for a in own for b in other if a[1] == b[1]]
+        assert places and all(0 <= here == there <= 7 for here, there in places)
 
 
 def test_likeness(spark):
