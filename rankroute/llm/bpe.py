@@ -9,8 +9,9 @@ This suits tokenizers that drop white space and end a word before punctuation; o
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import wraps
 from pathlib import Path
 
 import numpy as np
@@ -33,8 +34,6 @@ from rankroute.plans.scratch import materialize
 CLOSING_PUNCTUATION = r"[.,;:!?](?<=\p{Ll}.)"
 BROADCAST_WORDS = 1_000_000
 BROADCAST_WORD_BYTES = 32
-# Words are counted and matched in this much text at a time, as each time builds a hash table.
-POOLED_BYTES = 14 << 20
 # Spark pays far more for a row than for a column, so ids meet their pieces so many to a row.
 IDS_PER_ROW = 8
 # Tasks put documents together again in batches of so many, or of so many rows of pieces.
@@ -52,11 +51,10 @@ def word_table(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     definition = _word_level_definition(tokenizer_file)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _pooled(batches):
+        for batch in batches:
             words = pc.ascii_split_whitespace(batch["text"]).flatten()
             yield pa.record_batch(words.value_counts().flatten(), ["word", "count"])
 
-    @F.arrow_udf("array<int>")
     def encode_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = load_tokenizer(definition)
         for words in batches:
@@ -65,11 +63,11 @@ def word_table(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     return (
         docs.select(_spaced_text())
-        .mapInArrow(count_words, "word STRING, count LONG")
+        .mapInArrow(_tidy(count_words), "word STRING, count LONG")
         .where("word != ''")
         .groupBy("word")
         .agg(F.sum("count").alias("count"))
-        .withColumn("ids", encode_words("word"))
+        .withColumn("ids", F.arrow_udf(_tidy(encode_words), "array<int>")("word"))
     )
 
 
@@ -79,7 +77,8 @@ def encode(
     """``(doc_id, ids)`` for every row, as ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     Nothing is truncated or padded. A null or blank text has no ids. Null and repeated ``doc_id``s
-    do not mix up their rows. At most ``broadcast_words`` short words are broadcast.
+    do not mix up their rows. Other columns are ignored, and an empty table gives no rows. At most
+    ``broadcast_words`` short words are broadcast.
     """
     with overridden(docs.sparkSession, _FREE_SHUFFLES):
         table = materialize(word_table(docs, tokenizer_file))
@@ -89,16 +88,16 @@ def encode(
         {"key": F.coalesce("doc_id", F.xxhash64("text")), "version": F.hash("text")}
     )
     rare_ids = (
-        texts.mapInArrow(common.missing, "key LONG, version INT, position LONG, word STRING")
+        texts.mapInArrow(_tidy(common.missing), "key LONG, version INT, position LONG, word STRING")
         .join(table.where(~is_common), "word")
         .repartition(*_KEYS)
         .groupBy(*_KEYS)
         .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare_ids"))
     )
     return (
-        texts.mapInArrow(common.number, "doc_id LONG, key LONG, version INT, numbers BINARY")
+        texts.mapInArrow(_tidy(common.number), "doc_id LONG, key LONG, version INT, numbers BINARY")
         .join(rare_ids, _KEYS, "left")
-        .mapInArrow(common.assemble, "doc_id LONG, ids ARRAY<INT>")
+        .mapInArrow(_tidy(common.assemble), "doc_id LONG, ids ARRAY<INT>")
     )
 
 
@@ -148,14 +147,21 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class _CommonWords:
-    """The broadcast part of the word table, as Parquet, numbered from 1 by falling count."""
+    """The broadcast part of the word table, as Parquet, numbered by falling count.
+
+    Number 0 stands for any other word, and 1 for the empty one that white space at either end of
+    a text leaves. Neither has ids.
+    """
 
     stored: Broadcast
 
     @classmethod
     def of(cls, table: DataFrame) -> "_CommonWords":
         ordered = table.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-        pq.write_table(ordered, file := pa.BufferOutputStream(), compression="zstd")
+        fields = {"word": pa.string(), "ids": pa.list_(pa.int32())}
+        reserved = pa.table({"word": [None, ""], "ids": [[], []]}, pa.schema(fields))
+        numbered = pa.concat_tables([reserved, ordered.select(list(fields)).cast(reserved.schema)])
+        pq.write_table(numbered, file := pa.BufferOutputStream(), compression="zstd")
         return cls(table.sparkSession.sparkContext.broadcast(file.getvalue().to_pybytes()))
 
     def missing(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +197,7 @@ class _CommonWords:
             of_texts = [one.reshape(4, -1).T.ravel().view("<u4") for one in planes]
             numbers = np.concatenate(of_texts)
             rare_ids = part["rare_ids"].flatten().cast(common_ids.type)
-            rare_first = pa.concat_arrays([rare_ids, common_ids.take(numbers[numbers > 0] - 1)])
+            rare_first = pa.concat_arrays([rare_ids, common_ids.take(numbers[numbers > 0])])
             places = np.empty(len(numbers), np.int64)
             places[np.argsort(numbers > 0, kind="stable")] = np.arange(len(numbers))
             by_word = rare_first.take(places)
@@ -203,31 +209,30 @@ class _CommonWords:
         self, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[tuple[pa.RecordBatch, pa.ListArray, np.ndarray]]:
         common_words = self._column("word")
-        for batch in _pooled(batches):
-            words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(batch["text"]))
-            # A text without words would otherwise have one, which is empty.
-            is_blank = pc.equal(pc.list_element(words, 0), "").to_numpy(zero_copy_only=False)
-            if is_blank.any():
-                words = words.take(pa.array(np.arange(len(words)), mask=is_blank))
-            found = pc.index_in(words.values, common_words).fill_null(-1).to_numpy()
-            yield batch, words, (found + 1).astype("<u4")
+        for batch in batches:
+            words = pc.ascii_split_whitespace(batch["text"])
+            # The batch has far fewer distinct words than the broadcast, so it is the hashed side.
+            distinct = words.values.dictionary_encode()
+            matches = pc.index_in(common_words, distinct.dictionary)
+            numbers = np.zeros(len(distinct.dictionary), "<u4")
+            numbers[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid())
+            yield batch, words, numbers[distinct.indices.to_numpy()]
 
     def _column(self, name: str) -> pa.Array:
         file = pq.ParquetFile(pa.BufferReader(self.stored.value))
         return file.read([name], use_threads=False)[name].combine_chunks()
 
 
-def _pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending = []
-    for batch in batches:
-        pending.append(batch)
-        if sum(one.nbytes for one in pending) >= POOLED_BYTES:
-            yield pa.concat_batches(pending)
-            pending = []
-    if pending:
-        yield pa.concat_batches(pending)
-    # The worker lives on for other tasks, which need far less.
-    pa.default_memory_pool().release_unused()
+def _tidy(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Return a task's memory to the system, as its worker lives on beside others."""
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return run
 
 
 def _spaced_text() -> Column:
