@@ -12,16 +12,19 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Tokens are words, but each kana or Chinese character is one. Use ``\S`` to winnow characters.
-WORDS = r"[^\s\u3040-\u9fff]+|\S"
+# What ends a word besides a space: other white space, or a kana or Chinese character (group 1).
+WORD_BREAKS = r"[\t-\r\u3040-\u9fff](?<=(\S)|\s)"
 K = 5
 WINDOW = 8
-# SQL can extend an array only by copying it, so the rolling starts afresh after this many steps.
-ROLL_STEPS = 16
+# A text is cut into stretches of 2 ** STRETCH_BITS k-grams, whose hashes roll side by side.
+STRETCH_BITS = 4
+# While hashes are compared, these low bits hold their inverted position. Only the upper 33 bits
+# decide which hash is least, and the rightmost wins a tie.
+POSITION_MASK = 2**31 - 1
 
 
 def fingerprint_documents(
-    docs: DataFrame, k: int = K, window: int = WINDOW, token: str = WORDS
+    docs: DataFrame, k: int = K, window: int = WINDOW, token: str | None = None
 ) -> DataFrame:
     """``(doc_id, fingerprint)`` for every row, repeated ones too; see ``winnow``.
 
@@ -30,18 +33,26 @@ def fingerprint_documents(
     return docs.select("doc_id", winnow(F.col("text"), k, window, token).alias("fingerprint"))
 
 
-def winnow(text: Column, k: int = K, window: int = WINDOW, token: str = WORDS) -> Column:
-    """The marks ``(position, hash)`` of a whole text, in order. Positions count tokens from 0.
+def winnow(text: Column, k: int = K, window: int = WINDOW, token: str | None = None) -> Column:
+    r"""The marks ``(position, hash)`` of a whole text, in order. Positions count tokens from 0.
+
+    Tokens are words, but each kana or Chinese character is one. If a pattern ``token`` is given,
+    they are its matches: ``\S`` winnows characters.
 
     Case and white space have no effect. A text with fewer than ``k`` tokens is one k-gram, and one
     with fewer k-grams than a window is one window. A null text or one without tokens has no marks.
     """
     if not 0 < k < 64 or window < 1:
         raise ValueError("k must lie between 1 and 63, and window must be positive")
-    tokens = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(token), 0)
+    text = F.lower(F.coalesce(text, F.lit("")))
+    tokens = F.regexp_extract_all(text, F.lit(token), 0) if token else _words(text)
 
     def marks(hashes: Column) -> Column:
-        chosen = _let(_rolling_hashes(hashes, k), lambda grams: _window_minima(grams, window))
+        n_grams = F.greatest(F.size(hashes) - k + 1, F.lit(1))
+        chosen = _let(
+            _rolling_hashes(hashes, n_grams, k),
+            lambda grams: _window_minima(grams, n_grams, window),
+        )
         return F.when(F.size(hashes) > 0, chosen).otherwise(F.array())
 
     return _let(F.transform(tokens, lambda one: F.xxhash64(one)), marks)
@@ -62,42 +73,63 @@ def as_text(fingerprint: Column) -> Column:
     return F.array_join(spelled, " ")
 
 
-def _rolling_hashes(tokens: Column, k: int) -> Column:
-    """The cyclic-polynomial hash of each k-gram of at least one token hash.
+def _words(text: Column) -> Column:
+    """Splitting at single spaces takes less than half the time of a pattern match per word."""
+    return F.array_remove(F.split(F.regexp_replace(text, WORD_BREAKS, " $1 "), " "), "")
+
+
+def _rolling_hashes(tokens: Column, n_grams: Column, k: int) -> Column:
+    """The cyclic-polynomial hashes of the k-grams, by step and then by stretch; see ``_gram_at``.
 
     A step rotates the last hash by one bit, takes out the token that leaves and puts in the next.
+    SQL can extend an array only by copying it, so all stretches take each step together.
     """
-    n_grams = F.greatest(F.size(tokens) - k + 1, F.lit(1))
-
-    def roll_from(first: Column) -> Column:
-        n_steps = F.least(n_grams - first, F.lit(ROLL_STEPS))
-        changes = F.zip_with(
-            F.slice(tokens, first, n_steps),
-            F.slice(tokens, first + k, n_steps),
-            lambda leaving, entering: _rotated(leaving, k).bitwiseXOR(entering),
-        )
-        seed = F.aggregate(F.slice(tokens, first, k), F.lit(0).cast("long"), _rolled)
-        return F.aggregate(
-            changes,
-            F.array(seed),
-            lambda done, change: F.array_append(done, _rolled(F.element_at(done, -1), change)),
-        )
+    seeds = F.transform(
+        F.sequence(F.lit(1), n_grams, F.lit(1 << STRETCH_BITS)),
+        lambda first: F.aggregate(F.slice(tokens, first, k), F.lit(0).cast("long"), _rolled),
+    )
 
-    return F.flatten(F.transform(F.sequence(F.lit(1), n_grams, F.lit(ROLL_STEPS + 1)), roll_from))
+    def roll(changes: Column) -> Column:
+        def advance(done: Column, step: Column) -> Column:
+            def next_hash(last: Column, stretch: Column) -> Column:
+                at = F.shiftleft(stretch, STRETCH_BITS).bitwiseOR(step)
+                return _rolled(last, F.get(changes, at))
 
+            return F.concat(done, F.array(F.transform(done[step], next_hash)))
 
-def _window_minima(grams: Column, window: int) -> Column:
-    def rightmost_least(start: Column) -> Column:
-        return start + _let(
-            F.reverse(F.slice(grams, start + 1, window)),
-            lambda mirror: F.size(mirror) - F.array_position(mirror, F.array_min(mirror)),
-        )
+        return F.aggregate(F.lit(list(range((1 << STRETCH_BITS) - 1))), F.array(seeds), advance)
+
+    return _let(_with_later(tokens, k, lambda old, new: _rotated(old, k).bitwiseXOR(new)), roll)
+
+
+def _gram_at(grams: Column, position: Column) -> Column:
+    step = position.bitwiseAND((1 << STRETCH_BITS) - 1)
+    return grams[step][F.shiftright(position, STRETCH_BITS)]
+
+
+def _window_minima(grams: Column, n_grams: Column, window: int) -> Column:
+    """Each pass joins the minima of two shorter windows, so a window costs its logarithm."""
+
+    def mark(key: Column) -> Column:
+        position = F.bitwise_not(key).bitwiseAND(POSITION_MASK).cast("int")
+        return F.struct(position.alias("position"), _gram_at(grams, position).alias("hash"))
 
-    starts = F.sequence(F.lit(0), F.greatest(F.size(grams) - window, F.lit(0)))
-    positions = F.array_distinct(F.transform(starts, rightmost_least))
-    return F.transform(
-        positions, lambda at: F.struct(at.alias("position"), grams[at].alias("hash"))
+    minima = F.transform(
+        F.sequence(F.lit(0), n_grams - 1),
+        lambda at: _gram_at(grams, at).bitwiseOR(POSITION_MASK).bitwiseXOR(at),
     )
+    covered = 1
+    while covered < window:
+        reach = min(covered, window - covered)
+        minima = _with_later(minima, reach, lambda here, later: F.least(here, later))
+        covered += reach
+    whole_windows = F.slice(minima, 1, F.greatest(n_grams - window + 1, F.lit(1)))
+    return F.transform(F.array_distinct(whole_windows), mark)
+
+
+def _with_later(values: Column, distance: int, merge: Callable[[Column, Column], Column]) -> Column:
+    """``merge`` of each value and the one ``distance`` places on, which is null beyond the end."""
+    return _let(values, lambda own: F.zip_with(own, F.slice(own, distance + 1, F.size(own)), merge))
 
 
 def _rolled(state: Column, change: Column) -> Column:
