@@ -41,8 +41,12 @@ BATCH_DOCUMENTS = 128
 REGROUP_ROWS = 50_000
 
 _KEYS = ["key", "version"]
+_NUMBERED = "doc_id LONG, key LONG, version INT, numbers BINARY, rare_words STRING"
 _PROBE = "Two  words, one Line.\nIt's 42: naïve?!"
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SAVE_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def word_table(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -80,25 +84,24 @@ def encode(
     do not mix up their rows. Other columns are ignored, and an empty table gives no rows. At most
     ``broadcast_words`` short words are broadcast.
     """
-    with overridden(docs.sparkSession, _FREE_SHUFFLES):
+    with overridden(docs.sparkSession, _SAVE_DISK):
         table = materialize(word_table(docs, tokenizer_file))
     is_common = _is_among_commonest(table, broadcast_words)
     common = _CommonWords.of(table.where(is_common))
     texts = docs.select(F.col("doc_id").cast("long"), _spaced_text()).withColumns(
         {"key": F.coalesce("doc_id", F.xxhash64("text")), "version": F.hash("text")}
     )
+    # Both branches read all of this, so they share one shuffle and the texts are matched once.
+    numbered = texts.mapInArrow(_tidy(common.number), _NUMBERED).repartition(*_KEYS)
     rare_ids = (
-        texts.mapInArrow(_tidy(common.missing), "key LONG, version INT, position LONG, word STRING")
+        numbered.mapInArrow(_rare_positions, "key LONG, version INT, position LONG, word STRING")
         .join(table.where(~is_common), "word")
         .repartition(*_KEYS)
         .groupBy(*_KEYS)
         .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare_ids"))
     )
-    return (
-        texts.mapInArrow(_tidy(common.number), "doc_id LONG, key LONG, version INT, numbers BINARY")
-        .join(rare_ids, _KEYS, "left")
-        .mapInArrow(_tidy(common.assemble), "doc_id LONG, ids ARRAY<INT>")
-    )
+    whole = numbered.join(rare_ids, _KEYS, "left")
+    return whole.mapInArrow(_tidy(common.assemble), "doc_id LONG, ids ARRAY<INT>")
 
 
 def piece_table(spark: SparkSession, tokenizer_file: str) -> DataFrame:
@@ -164,25 +167,25 @@ class _CommonWords:
         pq.write_table(numbered, file := pa.BufferOutputStream(), compression="zstd")
         return cls(table.sparkSession.sparkContext.broadcast(file.getvalue().to_pybytes()))
 
-    def missing(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each position of a word that is not common."""
-        for batch, words, numbers in self._matched(batches):
-            places, starts = np.flatnonzero(numbers == 0), words.offsets.to_numpy()
-            owners = np.searchsorted(starts, places, "right") - 1
-            keys = {name: batch[name].take(owners) for name in _KEYS}
-            rare = {"position": places - starts[owners], "word": words.values.take(places)}
-            yield pa.record_batch(keys | rare)
-
     def number(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text as the numbers of its words, with 0 for the missing ones.
+        """Each text as the ``numbers`` of its words, and the ``rare_words`` that got a 0.
 
         Most numbers are small, so with their bytes apart they shrink to a third of the text.
         """
-        compress = zstandard.ZstdCompressor().compress
-        for batch, words, numbers in self._matched(batches):
-            of_texts = np.split(numbers.view(np.uint8).reshape(-1, 4), words.offsets[1:-1])
-            packed = pa.array([compress(of_text.T.tobytes()) for of_text in of_texts])
-            yield batch.select(["doc_id", *_KEYS]).append_column("numbers", packed)
+        common_words, compress = self._column("word"), zstandard.ZstdCompressor().compress
+        for batch in batches:
+            words = pc.ascii_split_whitespace(batch["text"])
+            numbers, starts = _places_in(common_words, words.values), words.offsets.to_numpy()
+            of_texts = np.split(numbers.view(np.uint8).reshape(-1, 4), starts[1:-1])
+            places = np.flatnonzero(numbers == 0)
+            rare = pa.ListArray.from_arrays(places.searchsorted(starts), words.values.take(places))
+            yield pa.record_batch(
+                {name: batch[name] for name in ("doc_id", *_KEYS)}
+                | {
+                    "numbers": [compress(of_text.T.tobytes()) for of_text in of_texts],
+                    "rare_words": pc.binary_join(rare, " "),
+                }
+            )
 
     def assemble(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each text's ids, where its ``rare_ids`` take the places of the zeros in turn."""
@@ -205,24 +208,32 @@ class _CommonWords:
             ids = pa.ListArray.from_arrays(ends, by_word.values)
             yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids})
 
-    def _matched(
-        self, batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[tuple[pa.RecordBatch, pa.ListArray, np.ndarray]]:
-        common_words = self._column("word")
-        for batch in batches:
-            words = pc.ascii_split_whitespace(batch["text"])
-            # The batch has far fewer distinct words than the broadcast, so it is the hashed side.
-            distinct = words.values.dictionary_encode()
-            matches = pc.index_in(common_words, distinct.dictionary)
-            numbers = np.zeros(len(distinct.dictionary), "<u4")
-            numbers[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid())
-            yield batch, words, numbers[distinct.indices.to_numpy()]
-
     def _column(self, name: str) -> pa.Array:
         file = pq.ParquetFile(pa.BufferReader(self.stored.value))
         return file.read([name], use_threads=False)[name].combine_chunks()
 
 
+def _places_in(known: pa.Array, words: pa.Array) -> np.ndarray:
+    """The place of each of the ``words`` among the ``known`` ones, or 0 if it has none."""
+    # A batch has far fewer distinct words than the broadcast, so it is the hashed side.
+    distinct = words.dictionary_encode()
+    matches = pc.index_in(known, distinct.dictionary)
+    places = np.zeros(len(distinct.dictionary), "<u4")
+    places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid())
+    return places[distinct.indices.to_numpy()]
+
+
+def _rare_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each of a text's ``rare_words``, with its position among them."""
+    for batch in batches:
+        batch = batch.select([*_KEYS, "rare_words"]).filter(pc.not_equal(batch["rare_words"], ""))
+        words = pc.split_pattern(batch["rare_words"], " ")
+        owners = words.value_parent_indices().to_numpy()
+        positions = np.arange(len(owners)) - words.offsets.to_numpy()[owners]
+        keys = {name: batch[name].take(owners) for name in _KEYS}
+        yield pa.record_batch(keys | {"position": positions, "word": words.values})
+
+
 def _tidy(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
     """Return a task's memory to the system, as its worker lives on beside others."""
 

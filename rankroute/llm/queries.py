@@ -74,11 +74,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the text that they decode to."""
     tokenizer = tokenizer_path(WORD_TOKENIZER)
+    # The JSON writer prints numbers several times faster than a cast of each one to a string.
+    spelled = F.replace(F.btrim(F.to_json("ids"), F.lit("[]")), F.lit(","), F.lit(" "))
     encoded = bpe.encode(read_corpus(spark, data_dir), tokenizer).select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(spelled, 256).alias("ids_sha256"),
     )
     decoded = bpe.decode(encoded, tokenizer)
     return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")

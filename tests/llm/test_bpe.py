@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from rankroute.llm import bpe, queries
 from rankroute.llm.tokenizing import tokenizer_path
 from tests.compare import assert_rows, rows_of
-from tests.llm.corpus import ODD_DOCUMENTS, documents
+from tests.llm.corpus import ODD_DOCUMENTS, documents, physical_plan
 from tests.odd_tables import load
 
 WORD_FILE, BYTE_FILE = map(tokenizer_path, (queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER))
@@ -35,6 +35,13 @@ def test_ids_are_those_of_the_tokenizer(spark, monkeypatch, broadcast_words):
     assert_rows(encoded, [(doc_id, ids_of(text)) for doc_id, text in rows])
 
 
+def test_texts_are_read_once_after_the_word_table_is_made(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    encoded = bpe.encode(documents(spark, ODD_DOCUMENTS[:3]), WORD_FILE, broadcast_words=0)
+    assert "ReusedExchange" in physical_plan(encoded)
+
+
 def test_each_distinct_word_has_one_row(spark):
     table = bpe.word_table(documents(spark, [(1, "to be, to be."), (2, "To be")]), WORD_FILE)
     counts = {"to": 2, "be": 3, ",": 1, ".": 1, "To": 1}
