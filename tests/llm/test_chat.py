@@ -81,7 +81,7 @@ def test_no_text_can_imitate_the_template_and_long_chats_come_in_parts(spark):
 def test_no_rows_no_python_and_one_shuffle_per_fold(spark):
     assert_rows(chat.format_chats(log(spark, [])), [])
     events = spark.range(9).selectExpr(
-        "id % 2 AS conv_id", "id AS seq", "id AS turn", "'delta' AS kind", "'' role", "'' text"
+        "id % 2 AS conv_id", "id AS seq", "id % 3 AS turn", "'delta' AS kind", "'' role", "'' text"
     )
     formatted = chat.format_chats(events)
     assert is_native(formatted) and physical_plan(formatted).count("Exchange") == 2
