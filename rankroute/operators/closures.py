@@ -4,12 +4,19 @@ One tree from and one to each place bound the way round every edge of every best
 A walk that avoids leg i must enter the subtree below that leg by another edge, which gives a lower
 bound. A walk that leaves the route before leg i and returns after it gives an upper bound. The two
 agree wherever roads run both ways. Only the remaining closures get a search of their own.
+
+The vertices of the best routes are the stops. Of its way from or to a place, any other vertex
+knows only the nearest stop. An edge can be part of a bound only if the ways to its two ends differ
+in that stop, and such edges are reduced to the cheapest per group of stops before they meet pairs.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankroute.operators.graph import both_directions, weighted_edges
+from rankroute.operators.graph import weighted_edges
+from rankroute.operators.meeting import meeting_walks
+from rankroute.operators.multi_source import at_both_ends, distances_via_stops
+from rankroute.operators.pairs import ENDS
 from rankroute.operators.search import Search
 from rankroute.operators.trees import unroll_routes
 from rankroute.plans.edge_index import EdgeIndex
@@ -17,6 +24,10 @@ from rankroute.plans.scratch import frees_scratch, materialize, measure
 from rankroute.plans.skew import lookup_join, many_to_many_join
 
 _PAIR = ["from_id", "to_id"]
+_CLOSURE = [*_PAIR, "closed", "best"]
+_OPEN = "NOT low <=> high"
+# Only a way round that adds little confines a search from one end to a corridor along the route.
+_NEAR = "((high - best <= best DIV 2) IS TRUE)"
 
 
 @frees_scratch
@@ -28,32 +39,41 @@ def critical_edges(edges: DataFrame, places: DataFrame) -> DataFrame:
     with the square of the number of places.
     """
     edges = materialize(weighted_edges(edges, "edge_id").where("src != dst"))
-    outward, inward = _trees(edges, places)
-    ends = places.selectExpr("source_id AS id")
-    routes = outward.join(ends, "id", "left_semi").where("id != from_id")
-    routes = materialize(routes.selectExpr("from_id", "id to_id", "before best", "way route"))
+    routes = _best_routes(edges, places.select("source_id"))
+    stops = materialize(routes.selectExpr("explode(route) AS id").distinct())
+    searches = routes.selectExpr("stack(2, true, from_id, false, to_id) AS (forward, source_id)")
+    trees = distances_via_stops(edges, searches.distinct(), stops)
     legs = _legs(edges, routes)
+    ways_round = _bounds(_crossings(edges, trees, stops), _marks(routes, trees, stops), legs)
     bounds, figures = measure(
-        legs.join(_bounds(edges, _marks(routes, outward, inward), legs), [*_PAIR, "leg"], "left"),
-        n_open="count_if(NOT low <=> high)",
+        legs.join(ways_round, [*_PAIR, "leg"], "left"),
+        n_near=f"count_if({_OPEN} AND {_NEAR})",
+        n_far=f"count_if({_OPEN} AND NOT {_NEAR})",
     )
-    closures = bounds.where("low <=> high").selectExpr(*_PAIR, "closed", "best", "high AS distance")
-    if figures["n_open"]:
-        closures = closures.unionByName(_searched(edges, outward, bounds.where("NOT low <=> high")))
+    closures = bounds.where("low <=> high").selectExpr(*_CLOSURE, "high AS distance")
+    if figures["n_near"]:
+        near = bounds.where(f"{_OPEN} AND {_NEAR}")
+        closures = closures.unionByName(_searched_back(edges, trees.where("forward"), near))
+    if figures["n_far"]:
+        far = bounds.where(f"{_OPEN} AND NOT {_NEAR}")
+        closures = closures.unionByName(_searched_from_both_ends(edges, far))
     raising = closures.where("NOT distance <=> best")
     return raising.toDF(*_PAIR, "edge_id", "distance", "closed_distance")
 
 
-def _trees(edges: DataFrame, places: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each vertex's best ``way`` from each place, and its best ``way_on`` to each."""
-    starts = places.selectExpr("explode(array(true, false)) forward", "source_id", "source_id id")
-    with EdgeIndex.of(both_directions(edges.drop("edge_id")), ["forward"]) as index:
-        search = Search(index, ("source_id",))
-        trees = unroll_routes(search.converge(search.start(starts.distinct())), search.group)
-    return (
-        trees.where("forward").drop("forward").toDF("from_id", "id", "before", "way"),
-        trees.where("NOT forward").drop("forward").toDF("to_id", "id", "after", "way_on"),
-    )
+@frees_scratch
+def _best_routes(edges: DataFrame, places: DataFrame) -> DataFrame:
+    """``(from_id, to_id, best, route)``, traced back through the trees from their ends alone."""
+    searches = places.dropna().distinct().withColumn("forward", F.lit(True))
+    trees = distances_via_stops(edges, searches).where("id != source_id")
+    ends = trees.join(places.toDF("id"), "id", "left_semi")
+    starts = ends.selectExpr("source_id AS from_id", "id AS to_id", "distance AS best", "id")
+    upwards = trees.selectExpr("source_id AS from_id", "id AS src", "via AS dst", "1L AS weight")
+    with EdgeIndex.of(upwards, ["from_id"]) as index:
+        search = Search(index, ("to_id", "best"), ties=())
+        passed = search.converge(search.start(starts))
+    route = F.expr("sort_array(collect_list(struct(distance, id)), false).id AS route")
+    return materialize(passed.groupBy(*_PAIR, "best").agg(route))
 
 
 def _legs(edges: DataFrame, routes: DataFrame) -> DataFrame:
@@ -65,30 +85,67 @@ def _legs(edges: DataFrame, routes: DataFrame) -> DataFrame:
     return materialize(legs.select(*_PAIR, "best", "leg", "closed"))
 
 
-def _marks(routes: DataFrame, outward: DataFrame, inward: DataFrame) -> DataFrame:
-    """Per pair, where the way to each vertex ``leaves`` the route and the way on ``rejoins`` it."""
-    between = many_to_many_join(outward, routes, ["from_id"]).join(inward, ["to_id", "id"])
+def _marks(routes: DataFrame, trees: DataFrame, stops: DataFrame) -> DataFrame:
+    """Per pair, the ``place`` where the way to or on from each stop parts from its route."""
+    among_stops = trees.join(stops, "id").selectExpr(
+        "forward", "source_id", "id", "distance", "via AS prev", "int(id != source_id) AS hops"
+    )
+    ways = unroll_routes(among_stops, ["forward", "source_id"]).withColumnRenamed("route", "way")
+    sides = routes.selectExpr("*", "stack(2, true, from_id, false, to_id) AS (forward, source_id)")
+    place = "int(array_position(route, element_at(array_intersect(way, route), -1))) - 1 AS place"
+    between = many_to_many_join(ways, sides, ["forward", "source_id"])
+    return materialize(between.selectExpr(*_PAIR, "forward", "id", place))
+
+
+def _crossings(edges: DataFrame, trees: DataFrame, stops: DataFrame) -> DataFrame:
+    """Per pair, the least ``cost`` of a walk by an edge from one stop's subtree to another's.
+
+    The ways to the edge's ends last pass ``tail_stop`` and ``head_stop``, and the way on first
+    passes ``next_stop``. Only edges between stops can be closed, so only they keep their id.
+    """
+    ways = "collect_list(struct(source_id, struct(distance, via)))"
+    labels = materialize(
+        trees.groupBy("id")
+        .agg(
+            F.expr(f"map_from_entries({ways} FILTER (WHERE forward)) AS ways"),
+            F.expr(f"map_from_entries({ways} FILTER (WHERE NOT forward)) AS ways_on"),
+        )
+        .join(stops.selectExpr("id", "id AS stop"), "id", "left")
+    )
+    tails = labels.selectExpr("id AS src", "ways AS src_ways", "stop AS src_stop")
+    leaving = lookup_join(edges, tails, ["src"])
     return materialize(
-        between.selectExpr(
-            *_PAIR,
-            "id",
-            "before",
-            "after",
-            "size(array_intersect(route, way)) - 1 AS leaves",
-            "int(array_position(route, array_intersect(route, way_on)[0])) - 1 AS rejoins",
+        lookup_join(leaving, labels.withColumnRenamed("id", "dst"), ["dst"], counted=edges)
+        .selectExpr("*", "explode(src_ways) AS (from_id, way)")
+        .selectExpr(
+            "from_id",
+            "if(src_stop = src AND stop = dst, edge_id, NULL) AS edge_id",
+            "coalesce(src_stop, way.via) AS tail_stop",
+            "coalesce(stop, ways[from_id].via) AS head_stop",
+            "way.distance + weight AS before",
+            "stop",
+            "ways_on",
         )
+        .where("tail_stop != head_stop")
+        .selectExpr("*", "explode(ways_on) AS (to_id, way_on)")
+        .withColumn("next_stop", F.expr("coalesce(stop, way_on.via)"))
+        .groupBy(*_PAIR, "edge_id", "tail_stop", "head_stop", "next_stop")
+        .agg(F.expr("min(before + way_on.distance) AS cost"))
     )
 
 
-def _bounds(edges: DataFrame, marks: DataFrame, legs: DataFrame) -> DataFrame:
-    tails = marks.selectExpr(*_PAIR, "id AS src", "before", "leaves AS first_leg")
-    heads = marks.selectExpr(*_PAIR, "id AS dst", "after", "leaves", "rejoins")
+def _bounds(crossings: DataFrame, marks: DataFrame, legs: DataFrame) -> DataFrame:
+    def places(side: str, stop: str, name: str) -> DataFrame:
+        return marks.where(side).selectExpr(*_PAIR, f"id AS {stop}", f"place AS {name}")
+
     return (
-        lookup_join(materialize(many_to_many_join(edges, tails, ["src"])), heads, [*_PAIR, "dst"])
+        crossings.join(places("forward", "tail_stop", "first_leg"), [*_PAIR, "tail_stop"])
+        .join(places("forward", "head_stop", "leaves"), [*_PAIR, "head_stop"])
+        .join(places("NOT forward", "next_stop", "rejoins"), [*_PAIR, "next_stop"])
         .where("first_leg < greatest(leaves, rejoins)")
         .join(legs.withColumnRenamed("closed", "edge_id"), [*_PAIR, "edge_id"], "left_anti")
         .groupBy(*_PAIR, "first_leg", "leaves", "rejoins")
-        .agg(F.expr("min(before + weight + after) AS cost"))
+        .agg(F.expr("min(cost) AS cost"))
         .selectExpr("*", "explode(sequence(first_leg, greatest(leaves, rejoins) - 1)) AS leg")
         .groupBy(*_PAIR, "leg")
         .agg(
@@ -98,19 +155,27 @@ def _bounds(edges: DataFrame, marks: DataFrame, legs: DataFrame) -> DataFrame:
     )
 
 
-def _searched(edges: DataFrame, outward: DataFrame, closures: DataFrame) -> DataFrame:
+def _searched_back(edges: DataFrame, outward: DataFrame, closures: DataFrame) -> DataFrame:
     """Search back from each target, for as long as the detours stay within the upper bound."""
-    origins = closures.select("from_id").distinct()
-    known = materialize(lookup_join(outward.drop("way"), origins, ["from_id"]))
-    leaving = materialize(many_to_many_join(edges, known.toDF("from_id", "src", "before"), ["src"]))
-    priced = lookup_join(leaving, known.toDF("from_id", "dst", "reached"), ["from_id", "dst"])
-    detours = priced.selectExpr(
-        "from_id", "edge_id", "dst AS src", "src AS dst", "before + weight - reached AS weight"
+    origins = closures.groupBy("from_id").agg(F.expr("max(high - best) AS spare"))
+    distances = outward.selectExpr("source_id AS from_id", "id", "distance")
+    known = distances.join(F.broadcast(origins), "from_id", "left_semi")
+    detour = "src_distance + weight - dst_distance"
+    detours = (
+        at_both_ends(edges, known, "from_id")
+        .join(F.broadcast(origins), "from_id")
+        .where(f"{detour} <= spare")
+        .selectExpr("from_id", "edge_id", "dst AS src", "src AS dst", f"{detour} AS weight")
     )
-    keys = [*_PAIR, "closed", "best"]
     within = "NOT edge_id <=> closed AND distance <= spare"
-    starts = closures.selectExpr(*keys, f"coalesce(high - best, {2**63 - 1}) spare", "to_id id")
-    with EdgeIndex.for_many_searches(materialize(detours), ["from_id"]) as index:
-        search = Search(index, (*keys[1:], "spare"), ties=(), within=within)
+    starts = closures.selectExpr(*_CLOSURE, "high - best AS spare", "to_id AS id")
+    with EdgeIndex.of(materialize(detours), ["from_id"]) as index:
+        search = Search(index, (*_CLOSURE[1:], "spare"), ties=(), within=within)
         arrived = search.converge(search.start(starts)).where("id = from_id")
-    return closures.join(arrived, keys, "left").selectExpr(*keys, "best + distance AS distance")
+    return arrived.selectExpr(*_CLOSURE, "best + distance AS distance")
+
+
+def _searched_from_both_ends(edges: DataFrame, closures: DataFrame) -> DataFrame:
+    requests = closures.select(*_CLOSURE).toDF(*ENDS, "closed", "best")
+    found = meeting_walks(edges, requests.drop("best"), "NOT edge_id <=> closed", with_routes=False)
+    return requests.join(found, [*ENDS, "closed"], "left").toDF(*_CLOSURE, "distance")

@@ -29,13 +29,16 @@ def _search_each(
     edges: DataFrame, sources: DataFrame, ties: tuple[str, ...] = (), graph: Sequence[str] = ()
 ) -> DataFrame:
     """A few sources are searched in lanes. Any larger number gets a row per source and vertex."""
-    edges, starts = weighted_edges(edges, *graph), sources.selectExpr("*", "source_id AS id")
+    edges = weighted_edges(edges, *graph, *(["from_stop"] if "via" in ties else []))
+    starts = sources.selectExpr("*", "source_id AS id")
     if lanes := Lanes.of(sources, "source_id"):
         with EdgeIndex.of(edges, graph) as index:
             return LaneSearch(index, ties=ties, lanes=lanes).run(starts)
     with EdgeIndex.for_many_searches(edges, graph) as index:
-        search = Search(index, ("source_id",), ties)
-        return search.converge(search.start(starts))
+        # Counting hops keeps the vertices of a free cycle from naming each other as ``via``.
+        counted = ("hops",) if ties == ("via",) else ()
+        search = Search(index, ("source_id",), (*counted, *ties))
+        return search.converge(search.start(starts)).drop(*counted)
 
 
 def distances_from(edges: DataFrame, sources: DataFrame, with_hops: bool = False) -> DataFrame:
@@ -47,6 +50,28 @@ def distances_from(edges: DataFrame, sources: DataFrame, with_hops: bool = False
     return _search_each(edges, sources, ("hops",) if with_hops else ())
 
 
+def at_both_ends(edges: DataFrame, walks: DataFrame, key: str = "source_id") -> DataFrame:
+    """A row per edge and ``key`` that has ``walks (key, id, ...)`` to both of its ends.
+
+    The other columns of ``walks`` are added twice, as ``src_<name>`` and ``dst_<name>``. A few
+    keys travel in lanes, so that an edge is shuffled once and not once for each.
+    """
+    values = [name for name in walks.columns if name not in (key, "id")]
+    lanes = Lanes.of(walks, key)
+    ends = materialize(lanes.pack(walks, values)) if lanes else walks
+
+    def at(end: str) -> DataFrame:
+        names = {name: f"{end}_{name}" for name in ends.columns if name != key}
+        return ends.withColumnsRenamed(names | {"id": end})
+
+    if not lanes:
+        leaving = materialize(many_to_many_join(edges, at("src"), ["src"]))
+        return lookup_join(leaving, at("dst"), [key, "dst"])
+    both = lookup_join(lookup_join(edges, at("src"), ["src"]), at("dst"), ["dst"], counted=edges)
+    names = [f"{end}_{name}" for end in ("src", "dst") for name in values]
+    return lanes.unpack(both, names).where(f"dst_{values[0]} IS NOT NULL")
+
+
 def last_edges(edges: DataFrame, best: DataFrame) -> DataFrame:
     """``(source_id, id, distance, hops, prev)`` for each edge that ends one of the ``best`` walks.
 
@@ -67,6 +92,25 @@ def distances_both_ways(edges: DataFrame, sources: DataFrame) -> DataFrame:
     return _search_each(both_directions(weighted_edges(edges)), searches, graph=["forward"])
 
 
+@frees_scratch
+def distances_via_stops(
+    edges: DataFrame, searches: DataFrame, stops: DataFrame | None = None
+) -> DataFrame:
+    """``(forward, source_id, id, distance, via)`` for the ``searches (forward, source_id)``.
+
+    ``via`` is the last of the distinct ``stops (id)`` that a best walk of the search passes before
+    ``id``, or else its source. By default every vertex is a stop.
+    """
+    sides = F.broadcast(searches.select("forward").distinct())
+    edges = both_directions(weighted_edges(edges)).join(sides, "forward")
+    if stops is None:
+        marked = edges.withColumn("from_stop", F.lit(True))
+    else:
+        marks = stops.selectExpr("id AS src", "true AS from_stop")
+        marked = materialize(lookup_join(edges, marks, ["src"], "left"))
+    return _search_each(marked, searches, ("via",), ["forward"])
+
+
 def round_trip_distances(edges: DataFrame, source: int | None) -> DataFrame:
     """``(id, out_distance, back_distance, round_trip)`` for every vertex, null if no walk."""
     only = edges.sparkSession.range(1).select(F.lit(source).cast("long").alias("source_id"))
