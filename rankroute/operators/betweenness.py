@@ -67,20 +67,22 @@ def _sum_by_level(edges: DataFrame, amounts: DataFrame, depth: int) -> DataFrame
     for band, low in enumerate(range(0, depth, fused)):
         high = min(low + fused, depth)
         waiting = amounts.where(f"band = {band}").drop("band")
-        state = finished[-1].where(f"level = {low}").unionByName(waiting)
-        state = state.withColumn("turn", F.lit(low))
+        state = finished[-1].where(f"level = {low}").withColumn("turn", F.lit(low))
         between = edges.where(f"band = {band}").drop("level", "band")
         with EdgeIndex.of(between, ["source_id"], hubs=hubs) as index:
-            for _ in range(low, high):
-                state = _pass_on(index, state)
+            for level in range(low, high):
+                state = _pass_on(index, state, waiting.where(f"level = {level + 1}"))
             finished.append(materialize(state.drop("turn")).where(f"level > {low}"))
     return reduce(DataFrame.unionByName, finished)
 
 
-def _pass_on(index: EdgeIndex, state: DataFrame) -> DataFrame:
+def _pass_on(index: EdgeIndex, state: DataFrame, receivers: DataFrame) -> DataFrame:
+    """One turn. The next level's ``receivers`` join only now, and so miss the earlier shuffles."""
+    joining = receivers.selectExpr("*", "level - 1 AS turn", "false AS moved")
     arriving = "sum(if(moved, own + received, 0))"
     return (
         index.spread(state, "level = turn")
+        .unionByName(joining, allowMissingColumns=True)
         .groupBy("source_id", F.expr("if(moved, dst, id) AS id"))
         .agg(
             F.expr("max(level) AS level"),

@@ -77,11 +77,11 @@ def last_edges(edges: DataFrame, best: DataFrame) -> DataFrame:
 
     ``best`` is the result of ``distances_from`` on ``edges``, with hops.
     """
-    before = best.selectExpr("source_id", "id AS src", "distance", "hops")
-    offers = many_to_many_join(weighted_edges(edges), before, ["src"]).selectExpr(
-        "source_id", "dst AS id", "distance + weight AS distance", "hops + 1 AS hops", "src AS prev"
+    return (
+        at_both_ends(weighted_edges(edges), best)
+        .where("src_distance + weight = dst_distance AND src_hops + 1 = dst_hops")
+        .selectExpr("source_id", "dst id", "dst_distance distance", "dst_hops hops", "src prev")
     )
-    return lookup_join(materialize(offers), best, best.columns, "left_semi")
 
 
 def distances_both_ways(edges: DataFrame, sources: DataFrame) -> DataFrame:
