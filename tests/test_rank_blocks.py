@@ -41,3 +41,11 @@ def test_converged_ranks_keep_their_tolerance_without_a_row_per_iteration(spark,
     ranks, truth = dict(rows_of(found)), history(links, 150, 0.15)[-1]
     assert len(ranks) == SIZE and sum(abs(ranks[n] - truth[n]) for n in range(SIZE)) <= 1e-4
     assert 0 < traffic.rows < 15 * SIZE
+
+
+def test_damped_ranks_are_exact_without_a_row_per_iteration(spark, links):
+    with shuffled(spark) as traffic:
+        found = ranking.damped_pagerank(spark.createDataFrame(links, ["src", "dst"]), 17)
+    truth = dict(enumerate(history(links, 17, 0.15)[-1]))
+    assert dict(rows_of(found)) == pytest.approx(truth, rel=1e-12)
+    assert 0 < traffic.rows < 15 * SIZE
