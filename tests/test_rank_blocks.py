@@ -49,3 +49,11 @@ def test_damped_ranks_are_exact_without_a_row_per_iteration(spark, links):
     truth = dict(enumerate(history(links, 17, 0.15)[-1]))
     assert dict(rows_of(found)) == pytest.approx(truth, rel=1e-12)
     assert 0 < traffic.rows < 15 * SIZE
+
+
+def test_rounds_are_traced_without_a_row_per_iteration(spark, links):
+    with shuffled(spark) as traffic:
+        found = ranking.rank_by_round(spark.createDataFrame(links, ["src", "dst"]), 6)
+    highest = dict(enumerate(map(max, history(links, 6, 0.0)[1:]), start=1))
+    assert dict(rows_of(found.select("round", "max_rank"))) == pytest.approx(highest, rel=1e-12)
+    assert 0 < traffic.rows < 15 * SIZE
