@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankroute.functions.clock import utc_day
+from rankroute.operators.ball_blocks import grow_balls
 from rankroute.operators.graph import edge_ends, links, vertices
 from rankroute.plans.edge_index import EdgeIndex
 from rankroute.plans.scratch import LoopStore, frees_scratch, materialize, measure
+from rankroute.settings import LARGE_STATE_ROWS
 
 # A HyperLogLog sketch with 2^k registers has a standard error of about 1.04 / sqrt(2^k).
 DAILY_LOG_REGISTERS = 14
@@ -95,25 +97,33 @@ def rank_percentiles(ranks: DataFrame, percentiles: Sequence[int]) -> DataFrame:
 @frees_scratch
 def reach_counts(edges: DataFrame, max_hops: int) -> DataFrame:
     """``(id, reach)``: about how many vertices lie within ``max_hops``, the vertex included."""
-    *_, (balls, _) = _growing_balls(edges, max_hops)
+    balls, _ = _balls(edges, max_hops)
     return balls.select("id", "reach")
 
 
 @frees_scratch
 def hop_plot(edges: DataFrame, max_hops: int) -> DataFrame:
     """``(hops, n_pairs)``: about how many ordered pairs lie within 1 to ``max_hops`` hops."""
-    totals = [total for _, total in _growing_balls(edges, max_hops) if total]
-    report = list(enumerate(accumulate(totals, max), start=1))
+    _, totals = _balls(edges, max_hops)
+    report = list(enumerate(accumulate(filter(None, totals), max), start=1))
     return edges.sparkSession.createDataFrame(report, "hops INT, n_pairs DOUBLE")
 
 
-def _growing_balls(edges: DataFrame, max_hops: int) -> Iterator[tuple[DataFrame, float | None]]:
-    """For each number of hops, a sketch of what each vertex reaches, and the sum of the estimates.
+def _balls(edges: DataFrame, max_hops: int) -> tuple[DataFrame, Sequence[float | None]]:
+    """Each vertex's ``reach`` within ``max_hops``, and the sum of the estimates after each hop.
 
     A vertex reaches in k hops what it and its targets reach in k - 1 (HyperANF, Boldi et al.).
     """
     if max_hops < 1:
         raise ValueError(f"max_hops must be positive, but is {max_hops}")
+    if links(edges).count() > LARGE_STATE_ROWS.of(edges.sparkSession):
+        return grow_balls(links(edges), max_hops, REACH_LOG_REGISTERS)
+    states, totals = zip(*_growing_balls(edges, max_hops))
+    return states[-1], totals
+
+
+def _growing_balls(edges: DataFrame, max_hops: int) -> Iterator[tuple[DataFrame, float | None]]:
+    """For each number of hops, a row with a sketch per vertex, and the sum of the estimates."""
     store = LoopStore()
     backwards = materialize(links(edges).selectExpr("dst AS src", "src AS dst").distinct())
     near = backwards.selectExpr("dst AS id", "src AS member").unionByName(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rankroute.plans.scratch import materialize
 from rankroute.session import build_session
 from rankroute.settings import HOT_KEY_ROWS, LARGE_STATE_ROWS
+from tests.large_graph import EDGES
 from tests.odd_tables import parse_edges, write_odd_tables
 
 HAND_BUILT = "hand-built"
@@ -89,6 +90,14 @@ def graph(spark) -> Callable[[str], DataFrame]:
     return build
 
 
+@pytest.fixture
+def large_graph(spark, configure) -> DataFrame:
+    """The stored ``EDGES``, in a session in which they count as many and vertex 0 as a hub."""
+    configure(LARGE_STATE_ROWS.key, 1000)
+    configure(HOT_KEY_ROWS.key, 1000)
+    return materialize(spark.createDataFrame(EDGES, "src LONG, dst LONG, weight LONG").coalesce(2))
+
+
 @pytest.fixture(scope="session")
 def odd_tables(tmp_path_factory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("tables"))
