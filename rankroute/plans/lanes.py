@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -37,6 +37,10 @@ class Lanes:
         """The columns that hold ``name``, one per lane."""
         return [f"{name}_{lane}" for lane in range(len(self.values))]
 
+    def number(self) -> Column:
+        """The lane of a row that has the column ``key``."""
+        return F.array_position(self._keys(), F.col(self.key)) - 1
+
     def pack(self, frame: DataFrame, names: Sequence[str]) -> DataFrame:
         """Merge the rows that differ only in ``key`` and ``names``. Absent lanes are null."""
         others = [name for name in frame.columns if name not in (self.key, *names)]
@@ -53,9 +57,11 @@ class Lanes:
         lanes = list(zip(*map(self.columns, names)))
         others = [name for name in frame.columns if not any(name in lane for lane in lanes)]
         rows = ", ".join(f"{number}, {', '.join(lane)}" for number, lane in enumerate(lanes))
-        keys = F.array(*(F.lit(value).cast(self.key_type) for value in self.values))
         return (
             frame.selectExpr(*others, f"stack({len(lanes)}, {rows}) AS (lane, {', '.join(names)})")
             .where(f"{names[0]} IS NOT NULL")
-            .select(F.get(keys, "lane").alias(self.key), *others, *names)
+            .select(F.get(self._keys(), "lane").alias(self.key), *others, *names)
         )
+
+    def _keys(self) -> Column:
+        return F.array(*(F.lit(value).cast(self.key_type) for value in self.values))
