@@ -10,6 +10,10 @@ each times a learned, non-negative weight:
 Popularity rises with in-degree. The best k targets of a page are therefore among those that
 link to it, the k most linked ones open to it on its site and the k most linked ones open to it
 overall. Scoring these finds the exact top k without forming all pairs.
+
+The open ones are nearly always among the few leaders of the site or of all pages, so a page only
+notes in a bit mask which of those it links to. One that leaves too few of them open goes through
+the whole order of pages instead.
 """
 
 import math
@@ -20,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankroute.functions.clock import instant_literal
-from rankroute.operators.graph import degrees, links
+from rankroute.operators.graph import both_directions, degrees, links
 from rankroute.plans.numbering import with_position
 from rankroute.plans.scratch import frees_scratch, materialize, measure
 from rankroute.plans.skew import HotKeys, lookup_join
@@ -28,8 +32,12 @@ from rankroute.plans.skew import HotKeys, lookup_join
 SIGNALS = ("returned", "on_site", "anywhere")
 # The fit ends once no weight changes by more than this share of itself.
 FIT_TOLERANCE = 1e-3
+# The most linked pages of a site, and of all pages, each have a bit in a long.
+N_LEADERS = 64
 
 _PAIR = ["src", "dst"]
+# All that a score needs to know of its target.
+_TARGET = "struct(id, site, in_degree)"
 
 
 class LinkHistory:
@@ -45,18 +53,26 @@ class LinkHistory:
         ends = members.selectExpr("id", "out_degree + in_degree AS n_rows")
         hot_pages = HotKeys.from_counts(ends, ["id"])
         self._hot = {end: hot_pages.named(end) for end in _PAIR}
-        self._hot["site"] = HotKeys.of(members, ["site"])
-        site_totals = members.groupBy("site").agg(F.expr("sum(in_degree + 1) AS site_total"))
+        self._total = figures["total"]
+        # A site goes by the lowest id of its pages, which is shorter to shuffle than its name.
+        site_totals = members.groupBy("site").agg(
+            F.expr("sum(in_degree + 1) AS site_total"), F.expr("min(id) AS first_page")
+        )
         self.members, self.exposure = measure(
-            self._join(members, site_totals, "site", "left").selectExpr(
-                *members.columns,
+            lookup_join(members, site_totals, ["site"], "left").selectExpr(
+                "id",
+                "out_degree",
+                "in_degree",
+                "first_page AS site",
+                "site_total",
                 "(in_degree + 1) / site_total AS site_popularity",
-                f"(in_degree + 1) / {figures['total']} AS popularity",
+                f"(in_degree + 1) / {self._total} AS popularity",
             ),
             returned="sum(out_degree)",
             on_site="sum(if(site IS NULL, 0, out_degree))",
             anywhere="sum(out_degree)",
         )
+        self._hot["site"] = HotKeys.of(self.members, ["site"])
 
     def signals(self, pairs: DataFrame) -> DataFrame:
         """``(src, dst, *SIGNALS)`` for the stored, distinct ``pairs`` of known vertices."""
@@ -93,40 +109,153 @@ class LinkHistory:
 
     def propose(self, weights: Mapping[str, float], count: int) -> DataFrame:
         """``(src, position, dst, score)``: the ``count`` best new targets of each linking page."""
-        back = self.known.selectExpr("dst AS src", "src AS dst")
-        candidates = materialize(
-            back.join(self.known, _PAIR, "left_anti")
-            .unionByName(self._most_linked_open(["site"], count))
-            .unionByName(self._most_linked_open([], count))
-            .distinct()
-        )
-        scored = self.signals(candidates).where("anywhere > 0")
-        # Spark applies a filter on row_number before the shuffle too, so hubs arrive cut down.
-        best_first = Window.partitionBy("src").orderBy(F.desc("score"), "dst")
+        pages, leaders = self._with_places()
+        in_order = f"sort_array(collect_list(struct({{}}, {_TARGET} AS target))).target"
+        site_leaders = (
+            pages.where("site_place IS NOT NULL")
+            .groupBy("site")
+            .agg(F.expr(f"{in_order.format('site_place')} AS site_leaders"))
+        )
+        leaders = leaders.agg(F.expr(f"{in_order.format('place')} AS leaders"))
+        senders = self._surroundings(pages, weights, count)
+        further = self._beyond_the_leaders(senders, count)
+        senders = self._join(senders.join(further, "src", "left"), site_leaders, "site", "left")
+        enough = {
+            f"{scope}leaders": F.slice(f"{scope}leaders", 1, count + F.bit_count(f"{scope}closed"))
+            for scope in ("site_", "")
+        }
+        open_leaders = (
+            f"slice(filter(coalesce({scope}leaders, array()),"
+            f" (target, place) -> getbit({scope}closed, place) = 0), 1, {count})"
+            for scope in ("site_", "")
+        )
+        # A page that links to src without being among the best of those is scored as if it did
+        # not. That changes nothing, since it is behind all of them either way.
+        others = (
+            f"filter(concat({', '.join(open_leaders)}, coalesce(further, array())),"
+            " target -> NOT array_contains(returning.dst, target.id))"
+        )
+        scored = f"transform({others}, target -> {self._option(weights, returned=False)})"
+        best = f"slice(sort_array(array_distinct(concat(returning, {scored}))), 1, {count})"
         return (
-            scored.withColumn("score", F.expr(_rate(weights)))
-            .select("src", F.row_number().over(best_first).alias("position"), "dst", "score")
-            .where(F.col("position") <= count)
+            senders.crossJoin(F.broadcast(leaders))
+            .withColumns(enough)
+            .selectExpr("src", f"posexplode({best}) AS (place, best)")
+            .selectExpr("src", "place + 1 AS position", "best.dst", "-best.standing AS score")
         )
 
+    def _option(self, weights: Mapping[str, float], returned: bool) -> str:
+        """A page's ``target`` with its negated score, as a struct that sorts the best first."""
+        on_site = "out_degree * ((target.in_degree + 1) / site_total)"
+        signals = {
+            "returned": f"{int(returned)}D",
+            "on_site": f"if(target.site = site, {on_site}, 0)",
+            "anywhere": f"(out_degree * ((target.in_degree + 1) / {self._total}))",
+        }
+        score = " + ".join(f"{weights[name]}D * {signals[name]}" for name in SIGNALS)
+        return f"struct(-({score}) AS standing, target.id AS dst)"
+
+    def _with_places(self) -> tuple[DataFrame, DataFrame]:
+        """The pages with their ``place`` and ``site_place`` if they lead, and the leaders."""
+        pages = self.members.drop("site_popularity", "popularity")
+        pages, order = pages.withColumn("standing", -F.col("in_degree")), ["standing", "id"]
+        leaders = materialize(
+            pages.orderBy(*order)
+            .limit(N_LEADERS)
+            .agg(F.expr("sort_array(collect_list(struct(standing, id, site, in_degree))) AS top"))
+            .selectExpr("posexplode(top) AS (place, leader)")
+            .select("place", "leader.*")
+        )
+        sited = with_position(pages.dropna(subset="site"), order, ["site"], hot=self._hot["site"])
+        placed = (
+            sited.unionByName(pages.where("site IS NULL"), allowMissingColumns=True)
+            .withColumn("site_place", F.expr(f"if(position < {N_LEADERS}, int(position), NULL)"))
+            .join(F.broadcast(leaders.select("id", "place")), "id", "left")
+        )
+        return materialize(placed.drop("standing", "position")), leaders
+
+    def _surroundings(
+        self, pages: DataFrame, weights: Mapping[str, float], count: int
+    ) -> DataFrame:
+        """Each linking page with masks of the leaders closed to it, and its best ``returning``."""
+        hot = self._hot["dst"]
+        at_target = ["dst", *hot.slice_columns]
+        targets = pages.selectExpr("id AS dst", "site", "in_degree", "place", "site_place")
+        # Partitioned by target first, a link meets its reverse and its target in one shuffle.
+        neighbors = (
+            hot.scatter(both_directions(self.known), by=["src"])
+            .repartition(*at_target)
+            .groupBy(*at_target, "src")
+            .agg(F.expr("bool_or(forward) AS linked"))
+            .join(hot.replicate(targets), at_target)
+            .where("NOT linked OR place IS NOT NULL OR site_place IS NOT NULL")
+            .selectExpr(
+                "src",
+                "site AS dst_site",
+                *(f"if(linked, NULL, {name}) AS {name}" for name in ("dst", "in_degree")),
+                *(f"if(linked, {name}, NULL) AS {name}" for name in ("place", "site_place")),
+            )
+        )
+        own = ["out_degree", "site", "site_total"]
+        senders = pages.where("out_degree > 0").selectExpr(
+            "id AS src", *own, "place AS own_place", "site_place AS own_site_place"
+        )
+        hot = self._hot["src"]
+        at_sender = ["src", *hot.slice_columns]
+        best_first = Window.partitionBy(*at_sender).orderBy(F.asc_nulls_last("standing"), "dst")
+        masks = {
+            f"{scope}closed": " | ".join(
+                f"coalesce(shiftleft(1L, {whose}{scope}place), 0)" for whose in ("", "own_")
+            )
+            for scope in ("", "site_")
+        }
+        kept = f"if(dst IS NOT NULL AND position <= {count}, struct(standing, dst), NULL)"
+        best = f"slice(sort_array(flatten(collect_list(returning))), 1, {count}) AS returning"
+        return materialize(
+            hot.scatter(neighbors, by=neighbors.columns)
+            .join(hot.replicate(senders), at_sender, "right")
+            .withColumn("target", F.expr("struct(dst AS id, dst_site AS site, in_degree)"))
+            .withColumn("standing", F.expr(f"{self._option(weights, returned=True)}.standing"))
+            .withColumn("site_place", F.expr("if(dst_site = site, site_place, NULL)"))
+            .withColumns({name: F.expr(mask) for name, mask in masks.items()})
+            .withColumn("position", F.row_number().over(best_first))
+            .groupBy(*at_sender, *own)
+            .agg(F.expr(f"collect_list({kept}) returning"), *(F.bit_or(n).alias(n) for n in masks))
+            .groupBy("src", *own)
+            .agg(F.expr(best), *(F.bit_or(name).alias(name) for name in masks))
+        )
+
+    def _beyond_the_leaders(self, senders: DataFrame, count: int) -> DataFrame:
+        """``(src, further)``: the most linked open targets of pages with too few open leaders."""
+        found = self.members.limit(0).selectExpr("id AS src", f"{_TARGET} AS target")
+        for scope, mask in ((["site"], "site_closed"), ([], "closed")):
+            crowded = senders.where(f"{N_LEADERS} - bit_count({mask}) < {count}")
+            crowded, figures = measure(crowded.select("src", *scope).dropna(), n="count(*)")
+            if figures["n"]:
+                found = found.unionByName(self._most_linked_open(crowded, scope, count))
+        return materialize(found.groupBy("src").agg(F.expr("collect_list(target) AS further")))
+
     def _join(self, facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
         return lookup_join(facts, lookup, [key], how, self._hot[key])
 
-    def _most_linked_open(self, scope: Sequence[str], count: int) -> DataFrame:
-        """For each page, the ``count`` most linked others in its ``scope`` that it lacks."""
+    def _most_linked_open(self, senders: DataFrame, scope: Sequence[str], count: int) -> DataFrame:
+        """For each of ``senders (src, *scope)``, the most linked others in scope that it lacks."""
         members = self.members.dropna(subset=[*scope, "id"]).selectExpr(
-            *scope, "id", "-in_degree AS standing"
+            "id", "site", "in_degree", "-in_degree AS standing"
         )
+        if scope:
+            sites = materialize(senders.select("site").distinct())
+            members = self._join(members, sites, "site", "left_semi")
         league = materialize(
             with_position(members, ["standing", "id"], scope, hot=self._hot["site"]).selectExpr(
-                *scope, "id AS dst", "position AS place"
+                *scope, f"{_TARGET} AS target", "position AS place"
             )
         )
-        closed = self.known.unionByName(members.selectExpr("id AS src", "id AS dst"))
-        places = self._join(closed, league, "dst")
-        if scope:
-            own_scope = members.selectExpr("id AS src", f"struct({', '.join(scope)}) AS own")
-            places = self._join(places, own_scope, "src").where(f"own = struct({', '.join(scope)})")
+        closed = self._join(self.known, senders, "src").unionByName(
+            senders.withColumn("dst", F.col("src"))
+        )
+        listed = league.selectExpr(*scope, "target.id AS dst", "place")
+        places = lookup_join(closed, listed, [*scope, "dst"], counted=self._hot["dst"])
         # The closed place at some position has (place - position) open places before it. So the
         # n-th open place is n plus the closed places that have at most n open ones before them.
         nth_open = ", ".join(f"{n} + count_if(place - position <= {n})" for n in range(count))
@@ -137,7 +266,7 @@ class LinkHistory:
             .agg(F.expr(f"array({nth_open}) AS places"))
             .selectExpr("src", *scope, "explode(places) AS place")
         )
-        return lookup_join(wanted, league, [*scope, "place"]).select(*_PAIR)
+        return lookup_join(wanted, league, [*scope, "place"]).select("src", "target")
 
 
 def _rate(weights: Mapping[str, float]) -> str:
