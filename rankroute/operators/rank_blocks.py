@@ -1,37 +1,19 @@
-"""Rank iterations that shuffle packed values instead of a row per edge.
-
-Vertices are hashed into blocks, each with its out-edges. Which vertices one block sends to in
-another never changes, so their ids are exchanged once. From then on a block sends only one array
-of sums to each other block. A hub has a copy in every block, and its edges lie with their targets,
-so that no block grows with a vertex's degree.
-"""
+"""Rank iterations that shuffle packed sums instead of a row per edge."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rankroute.plans.edge_index import EDGES_WORTH_A_CORE, LOOP_SETTINGS
-from rankroute.plans.overrides import overridden
+from rankroute.functions.arrays import Arrays, travels_by_value
+from rankroute.plans.blocks import Block, BlockGraph
 from rankroute.plans.scratch import LoopStore, materialize
-from rankroute.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
-
-# A task holds one block in memory, as a few arrays of this length.
-EDGES_PER_BLOCK = 4_000_000
-# A vertex is a hub if this many like it would fill a block. That bounds the number of hubs.
-HUBS_PER_BLOCK = 8
-# Spare partitions make it rare for two blocks to hash into one task.
-PARTITIONS_PER_BLOCK = 3
 
-_VALUES = "block INT, sender INT, values BINARY"
-_ARRAYS = ("ids", "owned", "degrees", "start", "sources", "targets", "picks", "bounds")
+travels_by_value(__name__)
 
 
 @contextmanager
@@ -43,176 +25,68 @@ def rank_blocks(
     A dangling vertex must have a self-loop. All columns of ``start`` but ``id`` are ranks, which
     are 0 where they are missing.
     """
-    spark, lanes = edges.sparkSession, [name for name in start.columns if name != "id"]
-    cores = min(spark.sparkContext.defaultParallelism, 2 + n_edges // EDGES_WORTH_A_CORE)
-    n_blocks = max(cores, math.ceil(n_edges / EDGES_PER_BLOCK))
-    hub_degree = max(HOT_KEY_ROWS.of(spark), n_edges // (n_blocks * HUBS_PER_BLOCK))
-    hubs = F.broadcast(vertices.where(f"out_degree > {hub_degree}").selectExpr("id", "true AS hub"))
-
-    def home(vertex: str) -> str:
-        return f"int(pmod(xxhash64({vertex}), {n_blocks}))"
-
-    id_type = dict(vertices.dtypes)["id"]
-    placed = (
-        edges.select(*(F.col(end).cast(id_type) for end in ("src", "dst")))
-        .join(hubs.toDF("src", "from_hub"), "src", "left")
-        .join(hubs.toDF("dst", "to_hub"), "dst", "left")
-        .selectExpr(
-            f"{home('if(from_hub, dst, src)')} AS block",
-            "src",
-            "dst",
-            f"if(to_hub, {n_blocks}, {home('dst')}) AS receiver",
-        )
-    )
-    blocks = f"if(out_degree > {hub_degree}, sequence(0, {n_blocks - 1}), array({home('id')}))"
-    members = (
-        vertices.join(start, "id", "left")
-        .selectExpr("id", "out_degree", *lanes, f"explode({blocks}) AS block")
-        .withColumn("owned", F.expr(f"block = {home('id')}"))
-        .withColumns({name: F.expr(f"coalesce(double({name}), 0D)") for name in lanes})
-    )
-    partitions = n_blocks * PARTITIONS_PER_BLOCK
-    settings = {"spark.sql.adaptive.enabled": False, SHUFFLE_PARTITIONS.key: partitions}
-    with overridden(spark, LOOP_SETTINGS | settings):
-        layout = _layout(placed, members, lanes, n_blocks)
-        layout = layout.repartition(partitions, "block").sortWithinPartitions("block").persist()
-        try:
-            yield RankBlocks(layout, lanes, id_type)
-        finally:
-            layout.unpersist()
-
-
-def _layout(edges: DataFrame, members: DataFrame, lanes: list[str], n_blocks: int) -> DataFrame:
-    """Per block, a row of ``_ARRAYS`` and the ``slots`` of the vertices that its input is for."""
-    names = ["block", "sender", "values", *_ARRAYS]
-    schema = pa.schema((name, pa.int32() if name in names[:2] else pa.binary()) for name in names)
-
-    # Nested functions travel to the workers by value, so they need not import this package.
-    def as_bytes(ids: pa.Array) -> bytes:
-        sink, table = pa.BufferOutputStream(), pa.table({"id": ids})
-        with pa.ipc.new_stream(sink, table.schema) as writer:
-            writer.write(table)
-        return sink.getvalue().to_pybytes()
-
-    def pack(key: tuple, links: pa.Table, vertices: pa.Table) -> pa.Table:
-        block, vertices = key[0].as_py(), vertices.sort_by("id")
-        ids, listed = vertices["id"].combine_chunks(), links["dst"].unique().sort()
-        targets = pc.index_in(links["dst"], listed).to_numpy()
-        receivers = np.empty(len(listed), np.int32)
-        receivers[targets] = links["receiver"].to_numpy()
-        order = np.argsort(receivers, kind="stable")
-        *parts, hubs = np.split(order, np.searchsorted(receivers[order], range(1, n_blocks + 1)))
-        picks = [np.concatenate([part, hubs]) for part in parts]
-        arrays = {
-            "owned": vertices["owned"].to_numpy(),
-            "degrees": vertices["out_degree"].to_numpy(),
-            "start": np.stack([vertices[name].to_numpy() for name in lanes]),
-            "sources": pc.index_in(links["src"], ids).to_numpy(),
-            "targets": targets,
-            "picks": np.concatenate(picks).astype(np.int32),
-            "bounds": np.cumsum([len(part) for part in picks[:-1]], dtype=np.int32),
-        }
-        own = {name: array.tobytes() for name, array in arrays.items()}
-        rows = [own | {"block": block, "ids": as_bytes(ids)}] + [
-            {"block": receiver, "sender": block, "values": as_bytes(listed.take(part))}
-            for receiver, part in enumerate(picks)
-            if len(part)
-        ]
-        return pa.Table.from_pylist(rows, schema)
-
-    def address(rows: pa.Table) -> pa.Table:
-        own, lists = rows.filter(rows["sender"].is_null()), rows.select(["sender", "values"])
-        packed = own["ids"].to_pylist() + lists.drop_null().sort_by("sender")["values"].to_pylist()
-        ids, *listed = (pa.ipc.open_stream(one).read_all() for one in packed)
-        slots = pc.index_in(pa.concat_tables([ids[:0], *listed])["id"], ids["id"]).to_numpy()
-        return own.drop(["sender", "values"]).append_column("slots", [[slots.tobytes()]])
-
-    arrays = ", ".join(f"{name} BINARY" for name in _ARRAYS)
-    return (
-        edges.groupBy("block")
-        .cogroup(members.groupBy("block"))
-        .applyInArrow(pack, f"{_VALUES}, {arrays}")
-        .groupBy("block")
-        .applyInArrow(address, f"block INT, {arrays}, slots BINARY")
+    lanes = [name for name in start.columns if name != "id"]
+    members = vertices.join(start, "id", "left").selectExpr(
+        "id", "out_degree", *(f"coalesce(double({name}), 0D) AS {name}" for name in lanes)
     )
+    with BlockGraph(edges.selectExpr("src", "dst", "1L AS copies"), n_edges, members) as graph:
+        yield RankBlocks(graph, lanes)
 
 
 class RankBlocks:
     """A ranking in progress. Its stored state is one array of ranks per block."""
 
-    def __init__(self, layout: DataFrame, lanes: list[str], id_type: str):
-        self._layout, self._lanes, self._id_type = layout, lanes, id_type
+    def __init__(self, graph: BlockGraph, lanes: list[str]):
+        self._graph, self._lanes = graph, lanes
         self._stores = [LoopStore(), LoopStore()]
-        start = layout.selectExpr("block", "0 AS sender", "start AS values")
-        self._before = self._ranks = self._stores[0](start)
+        self._before = self._ranks = None
 
     def advance(self, iterations: int, alpha: float = 0.0, precision: type = np.float64) -> None:
         """Run one or more ``iterations`` as one query. Sums travel with the given ``precision``."""
-        state = self._ranks
-        for done in range(iterations + 1):
-            state = self._pass(state, alpha, precision, receives=done > 0, sends=done < iterations)
+        passes = (
+            partial(_pass, self._lanes, alpha, precision, done > 0, done < iterations)
+            for done in range(iterations + 1)
+        )
+        state = self._graph.exchange(passes, self._ranks)
         self._stores.reverse()
         self._before, self._ranks = self._ranks, self._stores[0](state)
 
     def ranks(self) -> DataFrame:
         """The stored ranks, with one row per vertex."""
-        return materialize(self.changes().select("id", *self._lanes))
+        return materialize(self._rows(before=None).select("id", *self._lanes))
 
     def changes(self) -> DataFrame:
         """``id``, ``out_degree``, the ranks, and the first of them ``before`` the last advance."""
-        lanes = self._lanes
-
-        def unpack(layout: pa.Table, states: pa.Table) -> pa.Table:
-            def array(name: str, kind: type) -> np.ndarray:
-                return np.frombuffer(layout[name][0].as_py(), kind)
-
-            both = b"".join(states.sort_by("sender")["values"].to_pylist())
-            ranks = np.frombuffer(both).reshape(2 * len(lanes), -1)
-            ids = pa.ipc.open_stream(layout["ids"][0].as_py()).read_all()["id"]
-            columns = {"id": ids, "out_degree": array("degrees", np.int64)}
-            table = pa.table(columns | dict(zip([*lanes, "before"], ranks)))
-            return table.filter(array("owned", np.bool))
-
-        states = self._ranks.unionByName(self._before.withColumn("sender", F.lit(1)))
-        doubles = ", ".join(f"{name} DOUBLE" for name in (*lanes, "before"))
-        return (
-            self._layout.select("block", "ids", "owned", "degrees")
-            .groupBy("block")
-            .cogroup(states.groupBy("block"))
-            .applyInArrow(unpack, f"id {self._id_type}, out_degree LONG, {doubles}")
-        )
-
-    def _pass(
-        self, state: DataFrame, alpha: float, precision: type, receives: bool, sends: bool
-    ) -> DataFrame:
-        """End one iteration if a block ``receives`` sums, and begin one if it ``sends`` any."""
-        n_lanes = len(self._lanes)
-        schema = pa.schema({"block": pa.int32(), "sender": pa.int32(), "values": pa.binary()})
-
-        def run(key: tuple, layout: pa.Table, inbox: pa.Table) -> pa.Table:
-            def array(name: str, kind: type = np.int32) -> np.ndarray:
-                return np.frombuffer(layout[name][0].as_buffer(), kind)
-
-            block, parts = key[0].as_py(), inbox.sort_by("sender")["values"].to_pylist()
-            if receives:
-                ranks = alpha * array("start", np.float64).reshape(n_lanes, -1)
-                sums = [np.frombuffer(part, precision).reshape(n_lanes, -1) for part in parts]
-                for lane, arriving in zip(ranks, np.hstack(sums) if sums else []):
-                    lane += (1 - alpha) * np.bincount(array("slots"), arriving, len(lane))
-            else:
-                ranks = np.frombuffer(parts[0]).reshape(n_lanes, -1)
-            if not sends:
-                return pa.table([[block], [0], [ranks.tobytes()]], schema=schema)
-            shares = ranks / np.maximum(array("degrees", np.int64), 1)
-            sums = [np.bincount(array("targets"), lane[array("sources")]) for lane in shares]
-            outbox = np.stack(sums).astype(precision)[:, array("picks")]
-            rows = [
-                {"block": receiver, "sender": block, "values": part.tobytes()}
-                for receiver, part in enumerate(np.hsplit(outbox, array("bounds")))
-                if part.size
-            ]
-            return pa.Table.from_pylist(rows, schema)
-
-        # Fresh column ids, since the layout is also part of the state's own plan.
-        layout = self._layout.toDF(*self._layout.columns)
-        return layout.groupBy("block").cogroup(state.groupBy("block")).applyInArrow(run, _VALUES)
+        return self._rows(self._before)
+
+    def _rows(self, before: DataFrame | None) -> DataFrame:
+        doubles = ", ".join(f"{name} DOUBLE" for name in (*self._lanes, "before"))
+        columns = partial(_columns, self._lanes)
+        return self._graph.rows(columns, f"out_degree LONG, {doubles}", self._ranks, before)
+
+
+def _ranks_in(state: Arrays, block: Block, lanes: list[str]) -> np.ndarray:
+    return state["ranks"] if state else block.columns(*lanes)
+
+
+def _pass(
+    lanes: list[str], alpha: float, precision: type, receives: bool, sends: bool, block: Block
+) -> None:
+    """End one iteration if a block ``receives`` sums, and begin one if it ``sends`` any."""
+    if receives:
+        arriving = block.received_sums(len(lanes), "copies")
+        ranks = alpha * block.columns(*lanes) + (1 - alpha) * arriving
+    else:
+        ranks = _ranks_in(block.stored, block, lanes)
+    if sends:
+        shares = ranks / np.maximum(block.columns("out_degree"), 1)
+        block.send_sums(shares, "copies", precision=precision)
+    else:
+        block.keep({"ranks": ranks})
+
+
+def _columns(lanes: list[str], block: Block) -> Arrays:
+    return dict(zip(lanes, _ranks_in(block.stored, block, lanes))) | {
+        "out_degree": block.columns("out_degree")[0].astype(np.int64),
+        "before": _ranks_in(block.kept, block, lanes)[0],
+    }
