@@ -4,16 +4,22 @@ Link farms gather much rank, but little of it comes from trusted pages (TrustRan
 al.). The features therefore set the two ranks side by side, for a vertex and its neighbours.
 """
 
+from functools import partial
+
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankroute.operators.graph import both_directions, degrees, links
+from rankroute.functions.arrays import Arrays, travels_by_value
+from rankroute.operators.graph import links
 from rankroute.operators.multi_source import hop_distances
 from rankroute.operators.ranking import RankGraph
+from rankroute.plans.blocks import Block, BlockGraph
 from rankroute.plans.scratch import frees_scratch, materialize, measure
-from rankroute.plans.skew import lookup_join
+
+travels_by_value(__name__)
 
 ALPHA = 0.15
 RANK_ITERATIONS = 10
@@ -29,8 +35,7 @@ def link_features(edges: DataFrame, trusted: DataFrame) -> DataFrame:
     """``id`` and numeric features for every vertex. ``trusted`` has the column ``source_id``."""
     edges = links(edges)
     own = materialize(
-        degrees(edges)
-        .join(_rank_and_trust(edges, trusted), "id")
+        _rank_and_trust(edges, trusted)
         .join(hop_distances(edges, trusted), "id")
         .selectExpr(
             "id",
@@ -43,30 +48,39 @@ def link_features(edges: DataFrame, trusted: DataFrame) -> DataFrame:
             "double(in_degree = 0) AS unlinked",
         )
     )
-    pairs = both_directions(edges.where("src != dst"))
-    means = {
-        f"{side}_{name}": (name, f"avg({name}) FILTER (WHERE {condition})")
-        for side, condition in (("targets", "forward"), ("backers", "NOT forward"))
-        for name in _OWN_FEATURES
-    }
-    around = (
-        lookup_join(pairs, own.withColumnRenamed("id", "dst"), ["dst"])
-        .groupBy(F.col("src").alias("id"))
-        .agg(*(F.expr(mean).alias(alias) for alias, (_, mean) in means.items()))
-    )
-    return own.join(around, "id", "left").withColumns(
-        {alias: F.coalesce(alias, name) for alias, (name, _) in means.items()}
-    )
+    names = own.columns[1:]
+    means = [f"{side}_{name}" for side in ("targets", "backers") for name in _OWN_FEATURES]
+    pairs = edges.where("src != dst").selectExpr("*", "1L AS copies")
+    graph = BlockGraph(pairs, pairs.count(), own)
+    schema = ", ".join(f"{name} DOUBLE" for name in (*names, *means))
+    return graph.rows(partial(_with_means, names), schema, mail=graph.exchange([_tell_neighbors]))
+
+
+def _tell_neighbors(block: Block) -> None:
+    counted = np.vstack([np.ones(block.size), block.columns(*_OWN_FEATURES)])
+    for forward in (True, False):
+        block.send_sums(counted, "copies", forward)
+
+
+def _with_means(names: list[str], block: Block) -> Arrays:
+    """A vertex's own features and their means on either side, or its own where it has no edge."""
+    features = dict(zip(names, block.columns(*names)))
+    for side, forward in (("targets", False), ("backers", True)):
+        count, *totals = block.received_sums(1 + len(_OWN_FEATURES), "copies", forward)
+        for name, total in zip(_OWN_FEATURES, totals):
+            mean = total / np.maximum(count, 1)
+            features[f"{side}_{name}"] = np.where(count > 0, mean, features[name])
+    return features
 
 
 def _rank_and_trust(edges: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Damped ranks with jumps to any vertex, and with jumps to the trusted ones only."""
+    """Degrees, and damped ranks with jumps to any vertex and with jumps to trusted ones only."""
     seeds = trusted.selectExpr("source_id AS id", "true AS trusted").distinct()
     with RankGraph(edges) as graph:
         marked, figures = measure(graph.vertices.join(seeds, "id", "left"), n="count(trusted)")
         trust = graph.size / max(figures["n"], 1)
         start = marked.selectExpr("id", "1D AS rank", f"if(trusted, {trust}D, 0) AS rank_trusted")
-        return graph.iterate(start, RANK_ITERATIONS, ALPHA)
+        return graph.vertices.join(graph.iterate(start, RANK_ITERATIONS, ALPHA), "id")
 
 
 @frees_scratch

@@ -157,11 +157,18 @@ def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     per vertex however many they are.
     """
     edges = weighted_edges(edges)
-    with EdgeIndex.of(edges) as index:
-        search = Search(index, ties=("origin",))
-        starts = index.senders().join(sources.selectExpr("source_id AS id"), "id", "left_semi")
-        nearest = search.converge(search.start(starts))
-    every = vertices(edges).join(nearest, "id", "left")
+    index = EdgeIndex.of(edges)
+    search, sources = Search(index, ties=("origin",)), sources.selectExpr("source_id AS id")
+    if suits_blocks(edges, index):
+        senders = edges.selectExpr("src AS id").distinct()
+        start = search.start(senders.join(sources, "id", "left_semi"))
+        with block_search(edges, index.hubs.total_rows, start, search.ties) as blocks:
+            every = blocks.run()
+    else:
+        with index:
+            starts = index.senders().join(sources, "id", "left_semi")
+            nearest = search.converge(search.start(starts))
+        every = vertices(edges).join(nearest, "id", "left")
     return every.selectExpr("id", "origin AS source_id", "distance")
 
 
