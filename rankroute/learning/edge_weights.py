@@ -6,16 +6,20 @@ which is too large for one machine. It is solved by back-projection: trips compa
 with the sum over their roads, and each road moves by the mean relative error of its trips.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankroute.functions.arrays import travels_by_value
 from rankroute.learning.travel_time import BLOCKED_WEIGHT, time_slot, typical_weight
 from rankroute.operators.graph import links
 from rankroute.operators.trips import trip_legs
-from rankroute.plans.edge_index import EdgeIndex
+from rankroute.plans.blocks import Block, BlockGraph
 from rankroute.plans.scratch import LoopStore, frees_scratch, materialize, measure
 from rankroute.plans.skew import lookup_join
 
+travels_by_value(__name__)
+
 # A road's free-flow time counts as much as this many trips, and likewise the general pace in a
 # time slot.
 ROAD_PRIOR_TRIPS = 1.0
@@ -104,34 +108,49 @@ def _observed_factors(legs: DataFrame, trips: DataFrame) -> tuple[DataFrame, flo
 
 def _road_factors(usage: DataFrame, tolerance: float) -> DataFrame:
     """``(edge_id, factor, n_trips)`` from the ``share`` that each road has in each trip."""
-    store = LoopStore()
-    factors = usage.groupBy(F.col("edge_id").alias("id")).agg(
-        F.lit(1.0).alias("factor"), F.expr("count(*) AS n_trips")
-    )
-    to_trips = usage.selectExpr("edge_id AS src", "trip_id AS dst", "share", "observed")
-    to_roads = usage.selectExpr("trip_id AS src", "edge_id AS dst")
-    with EdgeIndex.of(to_trips) as trips_of, EdgeIndex.of(to_roads) as roads_of:
+    road_type, trip_type = (usage.schema[name].dataType for name in ("edge_id", "trip_id"))
+    # Roads are the sources and trips the targets. One vertex may be both, with separate values.
+    id_type = road_type if road_type == trip_type else "string"
+    road, trip = (F.col(name).cast(id_type) for name in ("edge_id", "trip_id"))
+    uses = usage.select(road.alias("src"), trip.alias("dst"), "share", F.expr("1L AS copies"))
+    roads = usage.groupBy(road.alias("id")).agg(F.expr("count(*) AS n_trips"))
+    trips = usage.groupBy(trip.alias("id")).agg(F.expr("max(observed) AS observed"))
+    members = roads.unionByName(trips, True).fillna(0, ["n_trips", "observed"])
+    store, factors = LoopStore(), None
+    with BlockGraph(uses, usage.count(), members) as graph:
         while True:
-            errors = (
-                trips_of.follow(factors)
-                .groupBy(F.col("dst").alias("id"))
-                .agg(F.expr("max(observed) - 1 - sum(share * (factor - 1)) AS error"))
-            )
-            pulls = (
-                roads_of.follow(errors)
-                .groupBy(F.col("dst").alias("id"))
-                .agg(F.expr(f"sum(greatest(least(error, {MAX_ERROR}), -{MAX_ERROR})) AS pull"))
-            )
-            moved = (
-                f"(n_trips * factor + pull + {ROAD_PRIOR_TRIPS}D) / (n_trips + {ROAD_PRIOR_TRIPS}D)"
-            )
             factors, figures = measure(
-                factors.join(pulls, "id").selectExpr(
-                    "id", f"greatest({moved}, {MIN_FACTOR}D) AS factor", "n_trips", "factor AS old"
-                ),
+                graph.exchange([_price_trips, _return_errors, _move_factors], factors),
                 store,
-                change="coalesce(sqrt(avg(pow(factor - old, 2))), 0)",
+                change="coalesce(sqrt(try_divide(sum(figures[0]), sum(figures[1]))), 0)",
             )
-            factors = factors.drop("old")
             if figures["change"] < tolerance:
-                return factors.withColumnRenamed("id", "edge_id")
+                break
+        found = graph.rows(
+            lambda block: block.stored | {"n_trips": block.columns("n_trips")[0].astype(np.int64)},
+            "factor DOUBLE, n_trips LONG",
+            factors,
+        )
+        edge_id = F.col("id").cast(road_type).alias("edge_id")
+        return materialize(found.where("n_trips > 0").select(edge_id, "factor", "n_trips"))
+
+
+def _factors(block: Block) -> np.ndarray:
+    return block.stored["factor"] if block.stored else np.ones(block.size)
+
+
+def _price_trips(block: Block) -> None:
+    block.send_sums(_factors(block)[None] - 1, "share")
+
+
+def _return_errors(block: Block) -> None:
+    errors = block.columns("observed") - 1 - block.received_sums(1, "share")
+    block.send_sums(errors.clip(-MAX_ERROR, MAX_ERROR), "copies", forward=False)
+
+
+def _move_factors(block: Block) -> None:
+    old, (n_trips,) = _factors(block), block.columns("n_trips")
+    (pull,) = block.received_sums(1, "copies", forward=False)
+    moved = (n_trips * old + pull + ROAD_PRIOR_TRIPS) / (n_trips + ROAD_PRIOR_TRIPS)
+    factor = np.maximum(moved, MIN_FACTOR)
+    block.keep({"factor": factor}, [np.square(factor - old).sum(), np.count_nonzero(n_trips)])
