@@ -10,7 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankroute.operators.graph import both_directions, links, relabel_edges, vertices
+from rankroute.operators.block_search import block_search, suits_blocks
+from rankroute.operators.graph import both_directions, degrees, links, relabel_edges, vertices
 from rankroute.operators.search import Search
 from rankroute.plans.edge_index import EdgeIndex
 from rankroute.plans.scratch import LoopStore, frees_scratch, materialize, measure
@@ -99,9 +100,13 @@ def _describe(members: DataFrame) -> DataFrame:
 @frees_scratch
 def _lowest_labels(edges: DataFrame) -> DataFrame:
     two_way = _free(both_directions(edges))
-    with EdgeIndex.of(two_way, ["forward"]) as index:
-        search = Search(index, ties=())
-        labels = search.converge(search.start(_labelled(vertices(two_way, "forward"))))
+    index = EdgeIndex.of(two_way, ["forward"])
+    search = Search(index, ties=())
+    if suits_blocks(two_way, index):
+        labels = _labels_in_blocks(edges, search)
+    else:
+        with index:
+            labels = search.converge(search.start(_labelled(vertices(two_way, "forward"))))
     return materialize(
         labels.groupBy("id").agg(
             F.expr("min(distance) FILTER (WHERE forward) AS upstream"),
@@ -110,6 +115,27 @@ def _lowest_labels(edges: DataFrame) -> DataFrame:
     )
 
 
+def _labels_in_blocks(edges: DataFrame, search: Search) -> DataFrame:
+    """Spread labels both ways, in an order that puts the best connected vertex first.
+
+    A giant component then goes in one phase, even if a lower label lies just outside it. Flipping
+    the same bits in all labels gives that order and keeps them distinct.
+    """
+    members, figures = measure(
+        degrees(edges),
+        n_edges="sum(out_degree)",
+        flip=f"xxhash64(max(struct(least(out_degree, in_degree), id)).id) ^ {-(1 << 63)}L",
+    )
+    flipped = {"distance": F.col("distance").bitwiseXOR(figures["flip"])}
+    start = search.start(_labelled(members).withColumns(flipped))
+    with block_search(_free(edges), figures["n_edges"], start) as blocks:
+        along, against = (
+            way.run().withColumn("forward", F.lit(way.forward))
+            for way in (blocks, blocks.backwards())
+        )
+    return along.unionByName(against).withColumns(flipped)
+
+
 def _between_equals(edges: DataFrame, marks: DataFrame, store: LoopStore) -> DataFrame:
     """The distinct edges whose ends are both in ``marks``, with the same labels."""
     leaving = store(lookup_join(edges, marks.withColumnRenamed("id", "src"), ["src"]))
