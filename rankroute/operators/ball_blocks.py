@@ -1,7 +1,7 @@
 """HyperLogLog sketches of what each vertex of a large graph reaches, grown block by block.
 
-A block holds one row of registers per vertex. Only the rows that just grew are sent, once per
-channel, and compressed together: small balls are mostly empty and large ones much alike.
+A block holds one row of registers per vertex. Only the registers that just rose are sent, once
+per channel, and compressed together: small balls are mostly empty and large ones much alike.
 """
 
 import math
@@ -26,6 +26,8 @@ REGISTERS_PER_EDGE = 64
 SKETCHES_AT_A_TIME = 512
 # Up to this many sketches are merged in turns, side by side with those of other unions.
 SMALL_UNION = 16
+# While no more than this share of the registers is set, their gaps take less room than a bitmap.
+SPARSE_SHARE = 1 / 16
 
 
 def grow_balls(
@@ -56,28 +58,46 @@ def _set_out(log_registers: int, block: Block) -> None:
 def _hop(log_registers: int, sends: bool, goes_on: bool, block: Block) -> None:
     state = block.kept or block.stored
     sketches = _sketches(block, state, log_registers)
-    before = sketches.sum(axis=1, dtype=np.uint32)
-    for port, message in block.received(forward=False):
-        used, rows = message["used"][port.channels], np.cumsum(message["used"]) - 1
-        _unite(sketches, port.slots[used], _filled(message), rows[port.channels[used]])
-    grown = sketches.sum(axis=1, dtype=np.uint32) > before
+    grown = _grow(block, sketches, sends)
     reach = state["reach"] if state else np.ones(block.size, np.int64)
     for rows in _portions(np.flatnonzero(grown)):
         reach[rows] = _estimate(sketches[rows])
     totals = np.append(block.kept.get("totals", []), reach.sum(dtype=np.float64))
     kept = _thinned(sketches) | {"grown": grown} if goes_on else {}
     block.keep(kept | {"reach": reach, "totals": totals}, totals)
+
+
+def _grow(block: Block, sketches: np.ndarray, sends: bool) -> np.ndarray:
+    """Merge what arrives into ``sketches``, pass on what is new, and tell which of them grew."""
+    before = sketches.sum(axis=1, dtype=np.uint32)
+    news = sketches.copy() if sends else None
+    for port, message in block.received(forward=False):
+        order, rows = _fullest_last(message["fullness"]), np.zeros(port.size, np.int64)
+        rows[order] = np.arange(len(order))
+        used = message["fullness"][port.channels] > 0
+        _unite(sketches, port.slots[used], _filled(message), rows[port.channels[used]])
+    grown = sketches.sum(axis=1, dtype=np.uint32) > before
     if sends:
-        _send(block, sketches, grown)
+        # A register that did not rise has reached all neighbours in an earlier hop.
+        np.multiply(sketches, news < sketches, out=news)
+        _send(block, news, grown)
+    return grown
 
 
 def _send(block: Block, sketches: np.ndarray, grown: np.ndarray) -> None:
     for port in block.ports(forward=False):
         if (fresh := grown[port.slots]).any():
-            used = np.bincount(port.channels[fresh], minlength=port.size) > 0
-            unions = np.zeros((used.sum(), sketches.shape[1]), np.uint8)
-            _unite(unions, np.cumsum(used)[port.channels[fresh]] - 1, sketches, port.slots[fresh])
-            block.send(port, _thinned(unions) | {"used": used})
+            unions = np.zeros((port.size, sketches.shape[1]), np.uint8)
+            _unite(unions, port.channels[fresh], sketches, port.slots[fresh])
+            _, fullness = np.frexp((unions > 0).sum(axis=1, dtype=np.uint32))
+            unions = unions[_fullest_last(fullness)]
+            block.send(port, _thinned(unions) | {"fullness": fullness})
+
+
+def _fullest_last(fullness: np.ndarray) -> np.ndarray:
+    """The channels that carry a sketch. Those about as full compress better next to each other."""
+    used = np.flatnonzero(fullness)
+    return used[np.argsort(fullness[used].astype(np.uint8), kind="stable")]
 
 
 def _sketches(block: Block, state: Arrays, log_registers: int) -> np.ndarray:
@@ -92,11 +112,18 @@ def _sketches(block: Block, state: Arrays, log_registers: int) -> np.ndarray:
 
 def _thinned(sketches: np.ndarray) -> Arrays:
     is_set = sketches > 0
-    return {"is_set": is_set, "levels": sketches[is_set]}
+    if np.count_nonzero(is_set) > SPARSE_SHARE * is_set.size:
+        return {"is_set": is_set, "levels": sketches[is_set]}
+    places, shape = np.flatnonzero(is_set), np.array(sketches.shape)
+    return {"gaps": np.diff(places, prepend=0), "levels": sketches.take(places), "shape": shape}
 
 
 def _filled(thinned: Arrays) -> np.ndarray:
     """The reverse of ``_thinned``, which frees the arrays that it reads."""
+    if "gaps" in thinned:
+        sketches = np.zeros(thinned["shape"], np.uint8)
+        sketches.put(np.cumsum(thinned.pop("gaps")), thinned.pop("levels"))
+        return sketches
     is_set = thinned.pop("is_set")
     sketches = np.zeros(is_set.shape, np.uint8)
     sketches[is_set] = thinned.pop("levels")

@@ -1,6 +1,13 @@
 """The reach counts of a large graph shuffle packed sketches."""
 
-from rankroute.operators.sketches import reach_counts
+from types import SimpleNamespace
+
+import numpy as np
+
+from rankroute.operators import ball_blocks
+from rankroute.operators.sketches import REACH_LOG_REGISTERS, reach_counts
+from rankroute.plans.blocks import Port
+from rankroute.settings import FUSED_ITERATIONS
 from tests import brute_force
 from tests.compare import rows_of
 from tests.large_graph import LINKS, without_a_row_per_edge
@@ -14,3 +21,28 @@ def test_reach_is_estimated_without_a_sketch_per_edge(spark, large_graph):
         assert found.keys() == truth.keys() and min(found.values()) == 1
         close = sum(abs(found[vertex] - n) <= max(1, 0.15 * n) for vertex, n in truth.items())
         assert close >= 0.95 * len(truth)
+
+
+def test_registers_that_have_travelled_once_stay_at_home():
+    """On a chain, a ball gains one vertex per hop, so no edge need carry more than one register."""
+    ids, sent = np.arange(50), []
+    sources, targets = (
+        Port(side, 0, {"slots": slots, "opens": np.ones(len(slots), bool)})
+        for side, slots in (("out", ids[:-1]), ("in", ids[1:]))
+    )
+    block = SimpleNamespace(size=len(ids), ids=ids, stored={}, kept={})
+    block.ports = lambda forward: [targets]
+    block.received = lambda forward: [(sources, dict(sent[-1]))]
+    block.send = lambda port, arrays: sent.append(arrays)
+    block.keep = lambda arrays, figures: setattr(block, "kept", arrays)
+    ball_blocks._set_out(REACH_LOG_REGISTERS, block)
+    for _ in range(3):
+        ball_blocks._hop(REACH_LOG_REGISTERS, True, True, block)
+    assert np.median(block.kept["reach"]) == 4
+    assert len(sent) == 4 and all(len(message["levels"]) < len(ids) for message in sent)
+
+
+def test_risen_registers_give_the_same_reach_as_whole_sketches(large_graph, configure):
+    found = dict(rows_of(reach_counts(large_graph, 3)))
+    configure(FUSED_ITERATIONS.key, 1)
+    assert found == dict(rows_of(reach_counts(large_graph, 3)))
