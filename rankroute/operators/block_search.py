@@ -75,15 +75,19 @@ class BlockSearch(Relaxation):
         return replace(self, edges=edges, forward=not self.forward)
 
     @frees_scratch
-    def run(self, max_iterations: int | None = None) -> DataFrame:
-        """``id`` and the columns of the best walks for every vertex, null where there is none."""
+    def run(self, max_iterations: int | None = None, keep: str = "true") -> DataFrame:
+        """``id`` and the columns of the best walks for every vertex, null where there is none.
+
+        Only the rows that meet the SQL condition ``keep`` are stored. It may name ``improved``,
+        which tells whether a vertex has a better walk than it started with.
+        """
         try:
             final = self.converge(self.graph.exchange([self.cells.start]), max_iterations)
         except PythonException as error:
             if _OVERFLOW in str(error):
                 raise ArithmeticException(_OVERFLOW) from error
             raise
-        return self._rows(final).drop("active")
+        return self._rows(final, keep).drop("active")
 
     def _run_fused(self, progress: Progress, steps: int, store: Store) -> Progress:
         passes = (
@@ -105,13 +109,14 @@ class BlockSearch(Relaxation):
         rows = self._rows(state).where("prev IS NOT NULL" if "prev" in ties else "active")
         return Search(EdgeIndex.of(self.edges), ties=ties)._has_cycle(rows)
 
-    def _rows(self, state: DataFrame) -> DataFrame:
+    def _rows(self, state: DataFrame, keep: str = "true") -> DataFrame:
         columns = {
             name: self.lanes.columns(name) if self.lanes else [name] for name in self.cells.names
         }
         typed = (f"{one} {'INT' if n == 'hops' else 'LONG'}" for n in columns for one in columns[n])
-        schema = ", ".join([*typed, "active BOOLEAN"])
-        return materialize(self.graph.rows(partial(self.cells.columns, columns), schema, state))
+        schema = ", ".join([*typed, "active BOOLEAN", "improved BOOLEAN"])
+        rows = self.graph.rows(partial(self.cells.columns, columns), schema, state)
+        return materialize(rows.where(keep).drop("improved"))
 
 
 class _Cells:
@@ -121,13 +126,7 @@ class _Cells:
         self.names, self.n_lanes = names, n_lanes
 
     def start(self, block: Block) -> None:
-        walks = self._blank(block.size)
-        if first := block.members:
-            cells = first["slots"] * self.n_lanes + first["lane"]
-            self._improve(walks, cells, first)
-            walks["active"][:] = False
-            walks["active"][cells[first["active"]]] = True
-        block.keep(walks)
+        block.keep(self._at_the_start(block))
 
     def relax(self, forward: bool, receives: bool, sends: bool, block: Block) -> None:
         """End one iteration if the block ``receives`` offers, and begin one if it ``sends`` any."""
@@ -161,11 +160,23 @@ class _Cells:
 
     def columns(self, columns: dict[str, list[str]], block: Block) -> Arrays:
         walks = {name: flat.reshape(block.size, -1).T for name, flat in block.stored.items()}
+        first = self._at_the_start(block)
+        differs = np.any([first[n] != block.stored[n] for n in ("reached", *self.names)], axis=0)
+        improved = differs.reshape(block.size, -1).any(axis=1)
         return {
             column: np.ma.array(walks[name][lane], mask=~walks["reached"][lane], copy=True)
             for name in self.names
             for lane, column in enumerate(columns[name])
-        } | {"active": walks["active"].any(axis=0)}
+        } | {"active": walks["active"].any(axis=0), "improved": improved}
+
+    def _at_the_start(self, block: Block) -> Arrays:
+        walks = self._blank(block.size)
+        if first := block.members:
+            cells = first["slots"] * self.n_lanes + first["lane"]
+            self._improve(walks, cells, first)
+            walks["active"][:] = False
+            walks["active"][cells[first["active"]]] = True
+        return walks
 
     def _blank(self, size: int) -> Arrays:
         kinds = dict.fromkeys(self.names, np.int64) | {"reached": np.bool, "active": np.bool}

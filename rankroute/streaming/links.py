@@ -8,7 +8,7 @@ from rankroute.operators.graph import edge_ends, links, weighted_edges
 from rankroute.operators.paths import STATE_SCHEMA, improve_paths
 from rankroute.operators.ranking import pagerank
 from rankroute.operators.repair import repair_tree
-from rankroute.plans.scratch import materialize, measure
+from rankroute.plans.scratch import measure
 from rankroute.sources.batch_tables import AppendTable, UpsertTable
 from rankroute.sources.edge_text import malformed_lines, parse_lines, sound_edges
 from rankroute.sources.snapshots import Snapshots
@@ -171,9 +171,7 @@ class GrowingPaths(StreamJob):
             edges.where, known.where, self.source, size, added=arrived, removed=arrived.limit(0)
         )
         if changed is None:
-            known = materialize(known)
-            best = improve_paths(edges, self.source, known, arrived)
-            changed = best.join(known, best.columns, "left_anti")
+            changed = improve_paths(edges, self.source, known, arrived, only_changes=True)
         self.distances.upsert(batch, changed)
 
     def result(self) -> DataFrame:

@@ -1,9 +1,11 @@
 """Distances on a large, growing graph are searched on in blocks."""
 
+from rankroute.settings import LARGE_STATE_ROWS
 from rankroute.streaming.links import GrowingPaths
 from tests import brute_force
 from tests.compare import assert_rows
 from tests.large_graph import EDGES, without_a_row_per_edge
+from tests.traffic import shuffled
 
 
 def test_wide_batches_are_searched_without_a_row_per_edge(spark, large_graph, tmp_path):
@@ -13,3 +15,16 @@ def test_wide_batches_are_searched_without_a_row_per_edge(spark, large_graph, tm
         job.process(large_graph.where("weight <= 2"), 1)
     walks = brute_force.best_walks(EDGES, 3)
     assert_rows(job.distances.read(), [(vertex, *walk) for vertex, walk in walks.items()])
+
+
+def test_changes_are_found_without_shuffling_both_trees(spark, configure, graph, tmp_path):
+    configure(LARGE_STATE_ROWS.key, 1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    job, size = GrowingPaths(spark, str(tmp_path), 0), 20_000
+    job.process(spark.range(1, size).selectExpr("0L AS src", "id AS dst", "9L AS weight"), 0)
+    useless = spark.range(1, 500).selectExpr("id AS src", "id + 1 AS dst", "1L AS weight")
+    with shuffled(spark) as traffic:
+        job.process(useless.union(graph("0 1 7; 5 -1 2")), 1)
+    changed = spark.read.parquet(f"{tmp_path}/distances/batch=1/*")
+    assert_rows(changed.select("id", "distance", "prev"), [(1, 7, 0), (2, 8, 1), (-1, 11, 5)])
+    assert traffic.rows < 2 * size
