@@ -46,11 +46,16 @@ def concatenate(tables: Iterable[Arrays]) -> Arrays:
 def split(columns: Arrays, key: str) -> Iterator[tuple[int, Arrays]]:
     """Each value of the integer column ``key``, with the other columns of its rows in order."""
     others = {name: column for name, column in columns.items() if name != key}
-    order = np.argsort(columns[key], kind="stable")
+    # Keys of up to 16 bits are sorted in linear time.
+    order = np.argsort(_narrowed(columns[key]), kind="stable")
     for rows in np.split(order, np.flatnonzero(np.diff(columns[key][order])) + 1):
         yield int(columns[key][rows[0]]), take(others, rows)
 
 
+def _narrowed(integers: np.ndarray) -> np.ndarray:
+    return integers.astype(np.min_scalar_type(min(int(integers.min()), ~int(integers.max()), -1)))
+
+
 def _compress(array: np.ndarray) -> tuple:
     flat, planes = array.ravel(), 1
     if array.dtype.kind not in "biuf" or not array.size:
@@ -58,7 +63,7 @@ def _compress(array: np.ndarray) -> tuple:
     if array.dtype.kind == "b":
         flat = np.packbits(flat)
     elif array.dtype.kind == "i":
-        flat = flat.astype(np.min_scalar_type(min(int(flat.min()), ~int(flat.max()), -1)))
+        flat = _narrowed(flat)
         planes = flat.itemsize
     elif len(np.unique(probe := flat[-PROBE_VALUES:])) > len(probe) / 2:
         planes = flat.itemsize

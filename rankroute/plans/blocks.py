@@ -48,6 +48,7 @@ ROWS_PER_PACKING = 1_000_000
 _PARCELS = "block INT, part STRING, peer INT, content BINARY, figures ARRAY<DOUBLE>"
 # The weight at the end of a channel that all of its edges share.
 _NEUTRAL = {"min": 0, "sum": 1}
+_COMBINE = {"min": np.minimum, "sum": np.add}
 
 
 class BlockGraph:
@@ -127,17 +128,12 @@ class BlockGraph:
         edges = edges.select(*(F.col(end).cast(self._id_type) for end in ends), *weights)
         src, dst = map(self._home, ends)
         # A route is twice the block at the other end, plus 1 if that end is a hub.
-        at_source = "*", f"{src} AS block", f"2 * {dst} AS route"
-        if hubs := HotKeys.of(edges, ["src"], self.n_blocks * HUBS_PER_BLOCK):
-            ordinary, hot = hubs.separate(edges)
-            merged = [F.expr(f"{merge}({name}) AS {name}") for name in weights]
-            hot = hot.groupBy(*ends).agg(*merged) if merged else hot.distinct()
-            hot = hot.selectExpr("*", f"{dst} AS block", f"2 * {src} + 1 AS route")
-            routed = ordinary.selectExpr(*at_source).unionByName(hot)
-        else:
-            routed = edges.selectExpr(*at_source)
-        parcels = self._placed(_packed(routed, "edges", "src"))
-        return _each_block(parcels, lambda block, own: _bundle(block, own, _NEUTRAL[merge]))
+        block, route = f"if(is_hot, {dst}, {src})", f"if(is_hot, 2 * {src} + 1, 2 * {dst})"
+        hubs = HotKeys.of(edges, ["src"], self.n_blocks * HUBS_PER_BLOCK)
+        marked = hubs.mark(edges) if hubs else edges.withColumn("is_hot", F.lit(False))
+        routed = marked.selectExpr(*edges.columns, f"{block} AS block", f"{route} AS route")
+        parcels = _packed(routed, "edges", "src", lambda links: _merge_hub_edges(links, merge))
+        return _each_block(self._placed(parcels), lambda block, own: _bundle(block, own, merge))
 
     def _home(self, vertex: str) -> str:
         return f"int(pmod(xxhash64({vertex}), {self.n_blocks}))"
@@ -266,8 +262,13 @@ def _each_block(
     return parcels.groupBy("block").cogroup(mail.groupBy("block")).applyInArrow(with_mail, schema)
 
 
-def _packed(rows: DataFrame, part: str, order: str) -> DataFrame:
-    """``rows`` as a few parcels for each ``block``. They compress better in some ``order``."""
+def _packed(
+    rows: DataFrame, part: str, order: str, condense: Callable[[Arrays], Arrays] = dict
+) -> DataFrame:
+    """``rows`` as a few parcels for each ``block``. They compress better in some ``order``.
+
+    ``condense`` may merge the rows that a task holds at a time.
+    """
     in_arrow = to_arrow_schema(StructType.fromDDL(_PARCELS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,7 +278,7 @@ def _packed(rows: DataFrame, part: str, order: str) -> DataFrame:
             while sum(map(len, held)) < ROWS_PER_PACKING and (more := next(batches, None)):
                 held.append(more)
             table = pa.Table.from_batches(held)
-            columns = {name: table[name].to_numpy() for name in table.column_names}
+            columns = condense({name: table[name].to_numpy() for name in table.column_names})
             shares = split(take(columns, np.argsort(columns[order])), "block")
             parcels = [(block, part, 0, pack(share), None) for block, share in shares]
             yield pa.RecordBatch.from_pydict(_parcels(parcels), in_arrow)
@@ -285,12 +286,29 @@ def _packed(rows: DataFrame, part: str, order: str) -> DataFrame:
     return rows.mapInArrow(run, _PARCELS)
 
 
-def _bundle(block: int, parcels: pa.Table, neutral: int) -> dict[str, list]:
+def _merge_hub_edges(edges: Arrays, merge: str) -> Arrays:
+    """Merge the parallel edges that leave a hub, as any number of them could meet in one block."""
+    from_hub = edges["route"] % 2 == 1
+    if not from_hub.any():
+        return edges
+    hot = take(edges, np.flatnonzero(from_hub))
+    source, target = (np.unique(hot[end], return_inverse=True)[1] for end in ("src", "dst"))
+    pairs = source * len(target) + target
+    order = np.argsort(pairs)
+    firsts = np.flatnonzero(np.diff(pairs[order], prepend=-1))
+    merged = take(hot, order[firsts])
+    for weight in hot.keys() - {"src", "dst", "block", "route"}:
+        merged[weight] = _COMBINE[merge].reduceat(hot[weight][order], firsts)
+    return concatenate([take(edges, np.flatnonzero(~from_hub)), merged])
+
+
+def _bundle(block: int, parcels: pa.Table, merge: str) -> dict[str, list]:
     """Put each edge on the channel of its busier end, and tell both blocks their entries.
 
     Channels are numbered by the ids alone, so a recomputed task agrees with its first attempt.
     """
     edges, outbox = concatenate(map(unpack, parcels["content"].to_pylist())), []
+    edges, neutral = _merge_hub_edges(edges, merge), _NEUTRAL[merge]
     for route, links in split(edges, "route"):
         other, from_hub = divmod(route, 2)
         sender, receiver = (other, block) if from_hub else (block, other)

@@ -1,9 +1,12 @@
 """Ranks and distances of one large graph, both from blocks."""
 
+from rankroute.operators.paths import shortest_paths
 from rankroute.queries.ranks import ITERATIONS, rank_and_distance_report
+from rankroute.settings import HOT_KEY_ROWS, LARGE_STATE_ROWS
 from tests import brute_force
 from tests.compare import assert_rows
 from tests.large_graph import EDGES, LINKS, without_a_row_per_edge
+from tests.traffic import shuffled
 
 
 def test_both_jobs_run_without_a_row_per_edge(spark, large_graph, tmp_path):
@@ -14,3 +17,14 @@ def test_both_jobs_run_without_a_row_per_edge(spark, large_graph, tmp_path):
     with without_a_row_per_edge(spark):
         found = rank_and_distance_report(spark, str(tmp_path))
         assert_rows(found, [(page, rank, distances.get(page)) for page, rank in ranks.items()])
+
+
+def test_parallel_edges_of_a_hub_are_merged_without_shuffling_them_as_rows(spark, configure):
+    configure(LARGE_STATE_ROWS.key, 1)
+    configure(HOT_KEY_ROWS.key, 1000)
+    size = 20_000
+    edges = spark.range(3 * size).selectExpr("-1L AS src", f"id % {size} AS dst", "id AS weight")
+    with shuffled(spark) as traffic:
+        found = shortest_paths(edges, -1)
+    assert_rows(found, [(-1, 0, -1), *((page, page, -1) for page in range(size))])
+    assert traffic.rows < size
