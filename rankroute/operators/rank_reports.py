@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rankroute.functions.numeric import rounded_order
 from rankroute.operators.graph import edge_ends, links, relabel_edges
-from rankroute.operators.ranking import RankGraph, pagerank, weighted_pagerank
+from rankroute.operators.ranking import pagerank, weighted_pagerank
 from rankroute.plans.scratch import frees_scratch, materialize
 from rankroute.plans.skew import lookup_join
 
@@ -87,9 +87,8 @@ def rank_shift(
     """
 
     def scores(edges: DataFrame, name: str) -> DataFrame:
-        with RankGraph(edges) as graph:
-            ranks = graph.iterate(graph.uniform(), iterations)
-        return ranks.selectExpr("id", f"rank * {graph.size} AS {name}")
+        ranks = pagerank(edges, iterations)
+        return ranks.selectExpr("id", f"rank * {ranks.count()} AS {name}")
 
     trend = f"""CASE WHEN old_score IS NULL THEN 'new'
         WHEN new_score - old_score > {margin}D THEN 'up'

@@ -1,9 +1,11 @@
 """Two large crawls are ranked in blocks."""
 
 from rankroute.operators.rank_reports import rank_shift
+from rankroute.settings import LARGE_STATE_ROWS
 from tests import brute_force
 from tests.compare import assert_rows
 from tests.large_graph import LINKS, without_a_row_per_edge
+from tests.traffic import shuffled
 
 
 def test_crawls_are_compared_without_a_row_per_edge(spark, large_graph):
@@ -15,3 +17,14 @@ def test_crawls_are_compared_without_a_row_per_edge(spark, large_graph):
     with without_a_row_per_edge(spark):
         found = rank_shift(large_graph.where("src < dst"), large_graph, 6, 0.1).drop("trend")
         assert_rows(found, [(page, old.get(page), score) for page, score in new.items()])
+
+
+def test_crawls_are_ranked_without_a_row_per_vertex(spark, configure):
+    configure(LARGE_STATE_ROWS.key, 1)
+    size = 20_000
+    pairs = spark.range(0, size, 2).selectExpr("id AS src", "id + 1 AS dst")
+    with shuffled(spark) as traffic:
+        found = rank_shift(pairs.where("src < 100"), pairs, 6, 0.1).drop("trend")
+    scores = [2.0 * (page % 2) for page in range(size)]
+    assert_rows(found, [(n, score if n < 100 else None, score) for n, score in enumerate(scores)])
+    assert traffic.rows < size
