@@ -12,6 +12,8 @@ Arrays = dict[str, np.ndarray]
 
 # This many floats tell whether an array repeats its values.
 PROBE_VALUES = 1024
+# If more than this share of some floats is zero, a bitmap stands in for the zeros.
+ZERO_SHARE = 0.01
 
 
 def travels_by_value(module: str) -> None:
@@ -60,6 +62,10 @@ def _compress(array: np.ndarray) -> tuple:
     flat, planes = array.ravel(), 1
     if array.dtype.kind not in "biuf" or not array.size:
         return (array,)
+    if array.dtype.kind == "f":
+        is_set = (array != 0) | np.signbit(array)
+        if np.count_nonzero(is_set) < (1 - ZERO_SHARE) * array.size:
+            return _compress(array[is_set]), _compress(is_set)
     if array.dtype.kind == "b":
         flat = np.packbits(flat)
     elif array.dtype.kind == "i":
@@ -73,9 +79,14 @@ def _compress(array: np.ndarray) -> tuple:
     return compressed, len(raw), planes, flat.dtype.str, array.dtype.str, array.shape
 
 
-def _expand(content: bytes | np.ndarray, *form) -> np.ndarray:
+def _expand(content: bytes | np.ndarray | tuple, *form) -> np.ndarray:
     if not form:
         return content
+    if isinstance(content, tuple):
+        values, is_set = _expand(*content), _expand(*form[0])
+        array = np.zeros(is_set.shape, values.dtype)
+        array[is_set] = values
+        return array
     size, planes, stored_as, kind, shape = form
     raw = np.frombuffer(pa.decompress(content, size, "zstd"), np.uint8)
     flat = np.stack(raw.reshape(planes, -1), axis=1).ravel().view(stored_as)

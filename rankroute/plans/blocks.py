@@ -212,18 +212,19 @@ class Block:
         self, lanes: np.ndarray, weight: str, forward: bool = True, precision: type = np.float64
     ) -> None:
         """Send each vertex's value in all ``lanes`` over its edges, times their ``weight``."""
-        for port in self.ports(forward):
-            sent = (lane[port.slots] * port.weights[weight] for lane in lanes)
+        filled = {str(number): lane for number, lane in enumerate(lanes) if lane.any()}
+        for port in self.ports(forward) if filled else ():
+            sent = (lane[port.slots] * port.weights[weight] for lane in filled.values())
             sums = (np.bincount(port.channels, values).astype(precision) for values in sent)
-            self.send(port, {str(lane): values for lane, values in enumerate(sums)})
+            self.send(port, dict(zip(filled, sums)))
 
     def received_sums(self, n_lanes: int, weight: str, forward: bool = True) -> np.ndarray:
         """Per lane and vertex, the total that arrives from ``send_sums``."""
         lanes = np.zeros((n_lanes, self.size))
         for port, sums in self.received(forward):
-            for lane, values in zip(lanes, sums.values()):
+            for number, values in sums.items():
                 arriving = values.astype(np.float64)[port.channels] * port.weights[weight]
-                np.add.at(lane, port.slots, arriving)
+                np.add.at(lanes[int(number)], port.slots, arriving)
         return lanes
 
     def run(self, work: Callable[[Block], None]) -> dict[str, list]:

@@ -1,9 +1,14 @@
 """The topics of a large graph share their blocks."""
 
+import numpy as np
+
+from rankroute.functions.arrays import pack, unpack
 from rankroute.operators.ranking import topic_pagerank
+from rankroute.settings import LARGE_STATE_ROWS
 from tests import brute_force
 from tests.compare import assert_rows
 from tests.large_graph import LINKS, without_a_row_per_edge
+from tests.traffic import shuffled
 
 
 def test_topics_are_ranked_without_a_row_per_edge(spark, large_graph):
@@ -15,3 +20,23 @@ def test_topics_are_ranked_without_a_row_per_edge(spark, large_graph):
     with without_a_row_per_edge(spark):
         found = topic_pagerank(large_graph, spark.createDataFrame(starts, ["topic", "id"]), 6)
         assert_rows(found, expected)
+
+
+def test_start_pages_are_found_without_a_row_per_vertex(spark, configure):
+    configure(LARGE_STATE_ROWS.key, 1)
+    size = 20_000
+    pairs = spark.range(0, size, 2).selectExpr("int(id) AS src", "int(id + 1) AS dst")
+    starts = [("a", 0), ("a", 0), ("a", 3), ("a", 2**40), ("a", None), ("b", -5), (None, 4)]
+    with shuffled(spark) as traffic:
+        found = topic_pagerank(pairs, spark.createDataFrame(starts, ["topic", "id"]), 6)
+    assert_rows(found, [("a", 0, 0.075), ("a", 1, 0.425), ("a", 3, 0.5)])
+    assert traffic.rows < size
+
+
+def test_ranks_that_are_still_zero_take_next_to_no_room():
+    chance = np.random.default_rng(5)
+    ranks = chance.random((4, 50_000)) * (chance.random((4, 50_000)) < 0.2)
+    ranks[0, :2] = -0.0, np.nan
+    packed = pack({"ranks": ranks})
+    assert unpack(packed)["ranks"].tobytes() == ranks.tobytes()
+    assert len(packed) < 8 * np.count_nonzero(ranks)
