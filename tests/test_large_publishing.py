@@ -1,9 +1,11 @@
 """The published paths of a large graph come from blocks, with the same predecessors."""
 
 from rankroute.queries.link_paths import paths_publish_job
+from rankroute.sources.result_text import read_numbered_lines
 from tests import brute_force
 from tests.compare import assert_rows
 from tests.large_graph import EDGES, without_a_row_per_edge
+from tests.traffic import shuffled
 
 
 def test_paths_are_published_without_a_row_per_edge(spark, large_graph, tmp_path):
@@ -13,3 +15,14 @@ def test_paths_are_published_without_a_row_per_edge(spark, large_graph, tmp_path
     lines = [f"{page}\t{distance} {prev}" for page, (distance, _, prev) in walks]
     with without_a_row_per_edge(spark):
         assert_rows(paths_publish_job(spark, str(tmp_path)), list(enumerate(lines, start=1)))
+
+
+def test_lines_are_numbered_without_being_shuffled(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 4000)
+    configure("spark.sql.files.openCostInBytes", 1)
+    lines = [f"{page}\t{page % 7} 0" for page in range(3000)]
+    for number, part in enumerate([lines[:5], lines[5:2000], [], lines[2000:]]):
+        (tmp_path / f"part-{number}.txt").write_text("".join(f"{line}\n" for line in part))
+    with shuffled(spark) as traffic:
+        assert_rows(read_numbered_lines(spark, str(tmp_path)), list(enumerate(lines, start=1)))
+    assert traffic.rows < len(lines) / 10
