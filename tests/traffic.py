@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -26,7 +27,13 @@ def shuffled(spark: SparkSession) -> Iterator[Traffic]:
     context._jsc.sc().listenerBus().waitUntilEmpty(120_000)
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)))
-    for stage in filter(tracker.getStageInfo, {one for job in jobs for one in job.stageIds}):
-        metrics = store.lastStageAttempt(stage)
+    for stage in {one for job in jobs for one in job.stageIds}:
+        try:
+            metrics = store.lastStageAttempt(stage)
+        except Py4JJavaError as error:
+            # While other threads run queries, Spark may forget a stage at any moment.
+            if error.java_exception.getClass().getSimpleName() != "NoSuchElementException":
+                raise
+            continue
         traffic.rows += metrics.shuffleWriteRecords()
         traffic.size += metrics.shuffleWriteBytes()
